@@ -130,3 +130,81 @@ def states_by_step(stored: DataFrame, collapsed: DataFrame, order: DataFrame) ->
         *STATE_COLUMNS,
     )
     return stored_rows.unionByName(incoming_rows)
+
+
+def _numbered_rows(stored: DataFrame, collapsed: DataFrame, order: DataFrame) -> DataFrame:
+    """Every source row of a deal's state with its apply step: stored rows at step 0."""
+    steps = collapsed.join(F.broadcast(order), "snapshot_id").select("snapshot_id", "step", "deal_id", *STATE_COLUMNS)
+    base = stored.select(
+        F.lit(None).cast("long").alias("snapshot_id"), F.lit(0).cast("long").alias("step"), "deal_id", *STATE_COLUMNS
+    )
+    return base.unionByName(steps)
+
+
+def state_versions(stored: DataFrame, collapsed: DataFrame, order: DataFrame) -> DataFrame:
+    """Versions of each deal's state: (deal_id, valid_from, valid_to, state columns).
+
+    Between its rows a deal's state is constant, so a version can only start
+    at a step that holds a row for it.  A row opens a version when it is the
+    deal's first or when its state differs from the row before; both windows
+    are partitioned by deal, so each deal's few rows are handled together.
+    """
+    rows = _numbered_rows(stored, collapsed, order)
+    w = Window.partitionBy("deal_id").orderBy("step")
+    prev = [F.lag(c).over(w) for c in STATE_COLUMNS]
+    changed = F.lit(False)
+    for c, p in zip(STATE_COLUMNS, prev):
+        changed = changed | p.isNull() | (F.col(c) != p)
+    versions = rows.withColumn("_opens", changed).filter("_opens")
+    return versions.select(
+        "deal_id",
+        F.col("step").cast("int").alias("valid_from"),
+        F.lead("step").over(w).cast("int").alias("valid_to"),
+        *STATE_COLUMNS,
+    )
+
+
+def state_regressions(stored: DataFrame, collapsed: DataFrame, order: DataFrame) -> DataFrame:
+    """Merges that lower a deal's last_updated_epoch below its value just before."""
+    rows = _numbered_rows(stored, collapsed, order)
+    w = Window.partitionBy("deal_id").orderBy("step")
+    with_prev = rows.withColumn("_before", F.lag("last_updated_epoch").over(w))
+    return with_prev.filter((F.col("step") > 0) & (F.col("last_updated_epoch") < F.col("_before"))).select(
+        "snapshot_id",
+        "deal_id",
+        F.col("_before").alias("before_last_updated_epoch"),
+        F.col("last_updated_epoch").alias("after_last_updated_epoch"),
+    )
+
+
+def snapshot_state_changes(collapsed: DataFrame, snapshot_ids: DataFrame) -> DataFrame:
+    """Deals added, removed or changed between snapshot k-1 and k.
+
+    Each snapshot is joined to the one before by shifting its id by one, so
+    one full outer join on (snapshot_id, deal_id) compares every pair of
+    neighbours at once.  ``snapshot_ids`` lists the snapshots (one row per
+    file); only k whose predecessor k-1 is also listed are compared.
+    """
+    cur = collapsed.select("snapshot_id", "deal_id", *[F.col(c).alias(f"new_{c}") for c in STATE_COLUMNS])
+    prev = collapsed.select(
+        (F.col("snapshot_id") + 1).alias("snapshot_id"), "deal_id", *[F.col(c).alias(f"old_{c}") for c in STATE_COLUMNS]
+    )
+    ids = snapshot_ids.select("snapshot_id")
+    pairs = ids.join(ids.select((F.col("snapshot_id") + 1).alias("snapshot_id")), "snapshot_id")
+    joined = cur.join(prev, ["snapshot_id", "deal_id"], "full").join(F.broadcast(pairs), "snapshot_id", "left_semi")
+    differs = F.lit(False)
+    for c in STATE_COLUMNS:
+        differs = differs | (F.col(f"new_{c}") != F.col(f"old_{c}"))
+    change = (
+        F.when(F.col("old_slash_epoch").isNull(), "added")
+        .when(F.col("new_slash_epoch").isNull(), "removed")
+        .when(differs, "changed")
+    )
+    out = joined.withColumn("change", change).filter(F.col("change").isNotNull())
+    return out.select(
+        "snapshot_id",
+        "deal_id",
+        "change",
+        *[f"old_{c}" for c in STATE_COLUMNS],
+        *[f"new_{c}" for c in STATE_COLUMNS],
+    )
