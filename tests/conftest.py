@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -59,6 +60,8 @@ def normalize(rows) -> list[tuple]:
     for r in rows:
         vals = []
         for x in r:
+            if isinstance(x, dt.datetime) and x.tzinfo is not None:
+                x = x.astimezone(dt.timezone.utc).replace(tzinfo=None)
             if isinstance(x, float):
                 vals.append(round(x, 9))
             elif x is None or isinstance(x, (bool, int, str)):
