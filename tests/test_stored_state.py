@@ -8,11 +8,11 @@ import pytest
 from conftest import duckdb_over, normalize
 
 from pieceledger.operators import filters, reports
-from pieceledger.plans import snapshot_members, stored_state
+from pieceledger.plans import snapshot_history, snapshot_members, stored_state
 
 CHECKED = [
     (mod, name[: -len("_SQL")].lower(), getattr(mod, name))
-    for mod in (stored_state, snapshot_members)
+    for mod in (stored_state, snapshot_members, snapshot_history)
     for name in dir(mod)
     if name.endswith("_SQL") and name != "ACTIVE_SQL"
 ]
