@@ -82,8 +82,14 @@ def _reject_reason() -> Column:
 
 
 def classify_members(members: DataFrame) -> DataFrame:
-    """Flattened members with a ``reject_reason`` (null for accepted ones)."""
-    return flatten_members(members).withColumn("reject_reason", _reject_reason())
+    """Flattened members with a ``reject_reason`` (null for accepted ones).
+
+    The row is passed through a one-element ``inline``: a filter on the
+    reason then stays above it, instead of being pushed down and inlined,
+    which would parse each body once per field it tests.
+    """
+    classified = flatten_members(members).withColumn("reject_reason", _reject_reason())
+    return classified.select(F.inline(F.array(F.struct(*classified.columns))))
 
 
 def validate_deals(members: DataFrame) -> DataFrame:
