@@ -14,8 +14,8 @@ Steps, each safe to run again after a stop at any point:
 
 Command line::
 
-    spark-submit -m pieceledger.plans.import_job --members <parquet> \
-        --store <folder> --snapshot-id <k> [--endpoint <url>]
+    spark-submit --py-files pieceledger.zip pieceledger/plans/import_job.py \
+        --members <parquet> --store <folder> --snapshot-id <k> [--endpoint <url>]
 """
 
 from __future__ import annotations
