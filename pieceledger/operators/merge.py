@@ -49,87 +49,103 @@ def apply_order_by_arrival(files: DataFrame) -> DataFrame:
     return files.select("snapshot_id", F.row_number().over(w).cast("long").alias("step"))
 
 
-def merge_through(stored: DataFrame, collapsed: DataFrame, order: DataFrame, last_step: int | None) -> DataFrame:
+def _apply_key(rows: DataFrame) -> F.Column:
+    """Order of incoming rows: apply step, then position in the file when present."""
+    return F.struct("step", "seq") if "seq" in rows.columns else F.struct("step")
+
+
+def merge_through(stored: DataFrame, incoming: DataFrame, order: DataFrame, last_step: int | None) -> DataFrame:
     """State after applying, in ``order``, every snapshot with step <= ``last_step``.
 
-    ``collapsed`` holds one row per (snapshot_id, deal_id).  ``order`` maps
-    each snapshot to its apply step; it has one row per snapshot file, so it
-    is broadcast.  With ``last_step`` None, all snapshots are applied.
+    ``incoming`` holds deal rows tagged with ``snapshot_id``: either one row
+    per (snapshot_id, deal_id), or the accepted members themselves with
+    their ``seq``.  Given members, one aggregation keyed by deal_id takes the
+    proposal with the smallest (step, seq) and the state with the largest,
+    which is what collapsing each snapshot and applying them in turn would
+    give, with one shuffle instead of two.  ``order`` maps each snapshot to
+    its apply step; it has one row per snapshot file, so it is broadcast.
+    With ``last_step`` None, all snapshots are applied.
     """
-    steps = collapsed.join(F.broadcast(order), "snapshot_id")
+    steps = incoming.join(F.broadcast(order), "snapshot_id")
     if last_step is not None:
         steps = steps.filter(F.col("step") <= F.lit(int(last_step)))
-    proposal = F.struct(*PROPOSAL_COLUMNS)
-    state = F.struct(*STATE_COLUMNS)
-    incoming = steps.groupBy("deal_id").agg(
-        F.min_by(proposal, "step").alias("_p"),
-        F.max_by(state, "step").alias("_s"),
+    key = _apply_key(steps)
+    latest = steps.groupBy("deal_id").agg(
+        F.min_by(F.struct(*PROPOSAL_COLUMNS), key).alias("_p"),
+        F.max_by(F.struct(*STATE_COLUMNS), key).alias("_s"),
     )
-    incoming = incoming.select(
+    latest = latest.select(
         "deal_id",
         *[F.col(f"_p.{c}").alias(c) for c in PROPOSAL_COLUMNS],
         *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS],
     )
-    return upsert_deals(stored, incoming)
+    return upsert_deals(stored, latest)
+
+
+def _no_steps() -> F.Column:
+    """An empty list of (step, state) entries."""
+    state = ",".join(f"{c}:int" for c in STATE_COLUMNS)
+    return F.array().cast(f"array<struct<k:bigint,st:struct<{state}>>>")
+
 
+def _held(first: F.Column, last: F.Column, state: F.Column) -> F.Column:
+    """(step, state) for every step from ``first`` to ``last``."""
+    return F.transform(F.sequence(first, F.greatest(last, first)), lambda k: F.struct(k.alias("k"), state.alias("st")))
 
-def states_by_step(stored: DataFrame, collapsed: DataFrame, order: DataFrame) -> DataFrame:
+
+def states_by_step(stored: DataFrame, incoming: DataFrame, order: DataFrame) -> DataFrame:
     """The state after every apply step, as rows (step, fifteen deal columns).
 
-    Step 0 is the stored state.  A deal's row at step k is its stored row
-    before its first appearance, then the state of the latest applied
-    snapshot holding it; proposals never change after the first row.  The
-    rows of a deal at every step come from one window over that deal's own
-    snapshot rows, so the work is linear in (deals x steps).
+    Step 0 is the stored state.  ``incoming`` is as for ``merge_through``.
+    A deal's incoming rows, ordered by (step, seq), each hold from their step
+    until the step of the next row; rows followed by another of the same step
+    hold for no step.  One window over each deal's rows gives those spans and
+    the deal's first proposal, and one outer join with the stored row adds
+    the stored values (kept for the proposal; used for the state until the
+    deal first appears), so the work is one shuffle of each side and linear
+    in deals x steps.
     """
-    steps = collapsed.join(F.broadcast(order), "snapshot_id")
+    steps = incoming.join(F.broadcast(order), "snapshot_id")
     # One row per snapshot file: reading its largest step is a tiny action.
     last = order.agg(F.max("step")).first()[0]
     max_step = F.lit(int(last or 0)).cast("long")
 
-    w = Window.partitionBy("deal_id").orderBy("step")
-    firsts = steps.groupBy("deal_id").agg(
-        F.min_by(F.struct(*PROPOSAL_COLUMNS), "step").alias("_p"),
-        F.min("step").alias("_first"),
-    )
-    # Each snapshot row holds from its step until the next step holding the deal.
+    key = _apply_key(steps)
+    w = Window.partitionBy("deal_id").orderBy(key)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     spans = steps.select(
         "deal_id",
         "step",
-        *STATE_COLUMNS,
+        F.struct(*STATE_COLUMNS).alias("_state"),
         F.lead("step").over(w).alias("_next"),
+        F.first(F.struct(*PROPOSAL_COLUMNS)).over(whole).alias("_p"),
+        F.min("step").over(whole).alias("_first"),
+        (F.row_number().over(w) == 1).alias("_is_first"),
     )
-    incoming_rows = spans.select(
-        "deal_id",
-        F.explode(
-            F.sequence(F.col("step"), F.coalesce(F.col("_next") - 1, max_step))
-        ).alias("step"),
-        *STATE_COLUMNS,
-    )
-    incoming_rows = incoming_rows.join(firsts, "deal_id").select(
-        "deal_id",
-        "step",
-        *[F.col(f"_p.{c}").alias(c) for c in PROPOSAL_COLUMNS],
-        *STATE_COLUMNS,
+    s = stored.select(
+        "deal_id", F.struct(*PROPOSAL_COLUMNS).alias("_sp"), F.struct(*STATE_COLUMNS).alias("_ss")
     )
-
-    # Stored rows hold from step 0 until the deal first appears (or forever).
-    s = stored.select(*DEAL_COLUMNS).join(firsts.select("deal_id", "_first"), "deal_id", "left")
-    stored_rows = s.select(
+    joined = s.join(spans, "deal_id", "full")
+    end = F.coalesce(F.col("_next") - 1, max_step)
+    span_steps = F.when(
+        F.col("step").isNotNull() & (end >= F.col("step")), _held(F.col("step"), end, F.col("_state"))
+    ).otherwise(_no_steps())
+    stored_end = F.coalesce(F.col("_first") - 1, max_step)
+    stored_steps = F.when(
+        F.col("_sp").isNotNull() & (F.col("_is_first") | F.col("step").isNull()) & (stored_end >= 0),
+        _held(F.lit(0).cast("long"), stored_end, F.col("_ss")),
+    ).otherwise(_no_steps())
+    rows = joined.select(
         "deal_id",
-        F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("_first") - 1, max_step))).alias("step"),
-        *PROPOSAL_COLUMNS,
-        *STATE_COLUMNS,
+        F.coalesce(F.col("_sp"), F.col("_p")).alias("_prop"),
+        F.explode(F.concat(stored_steps, span_steps)).alias("_r"),
     )
-    # A stored deal keeps its own proposal columns after it appears.
-    stored_props = stored.select("deal_id", *[F.col(c).alias(f"_s_{c}") for c in PROPOSAL_COLUMNS])
-    incoming_rows = incoming_rows.join(stored_props, "deal_id", "left").select(
+    return rows.select(
         "deal_id",
-        "step",
-        *[F.coalesce(F.col(f"_s_{c}"), F.col(c)).alias(c) for c in PROPOSAL_COLUMNS],
-        *STATE_COLUMNS,
+        F.col("_r.k").alias("step"),
+        *[F.col(f"_prop.{c}").alias(c) for c in PROPOSAL_COLUMNS],
+        *[F.col(f"_r.st.{c}").alias(c) for c in STATE_COLUMNS],
     )
-    return stored_rows.unionByName(incoming_rows)
 
 
 def _numbered_rows(stored: DataFrame, collapsed: DataFrame, order: DataFrame) -> DataFrame:

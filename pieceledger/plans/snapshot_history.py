@@ -57,17 +57,17 @@ def deal_state_as_of(spark: SparkSession, base: str, last_snapshot: int = 3) ->
     stored = tables.deal_state(spark, base)
     if int(last_snapshot) == 0:
         return stored
-    return merge.merge_through(stored, _collapsed(spark, base), _order_by_id(spark, base), int(last_snapshot))
+    return merge.merge_through(stored, _accepted(spark, base), _order_by_id(spark, base), int(last_snapshot))
 
 
 def merged_state_final(spark: SparkSession, base: str) -> DataFrame:
     """The state after every snapshot, applied in the order the files landed."""
-    return merge.merge_through(tables.deal_state(spark, base), _collapsed(spark, base), _order_by_arrival(spark, base), None)
+    return merge.merge_through(tables.deal_state(spark, base), _accepted(spark, base), _order_by_arrival(spark, base), None)
 
 
 def _active_by_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """(snapshot_id, deal row) for every deal active in the state after that snapshot."""
-    states = merge.states_by_step(tables.deal_state(spark, base), _collapsed(spark, base), _order_by_id(spark, base))
+    states = merge.states_by_step(tables.deal_state(spark, base), _accepted(spark, base), _order_by_id(spark, base))
     order = _order_by_id(spark, base).join(_taken_epochs(spark, base), "snapshot_id")
     tagged = states.join(F.broadcast(order), "step")
     return tagged.filter(filters.is_active(F.col("as_of_epoch")))
