@@ -16,7 +16,9 @@ from pieceledger.sources import tables
 
 
 def _snapshot(spark: SparkSession, base: str, snapshot_id: int) -> DataFrame:
-    return tables.snapshot_members(spark, base).filter(F.col("snapshot_id") == F.lit(int(snapshot_id)))
+    # Distinct client names only: repeated member rows cannot change the result.
+    members = tables.snapshot_members(spark, base, dedupe=False)
+    return members.filter(F.col("snapshot_id") == F.lit(int(snapshot_id)))
 
 
 def filter_resolved(spark: SparkSession, base: str) -> DataFrame:

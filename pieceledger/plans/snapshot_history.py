@@ -20,17 +20,23 @@ from pieceledger.sources import tables
 SUM_TYPE = "decimal(38,0)"
 
 
+# Every job here keeps, per deal, the member with the smallest or largest seq,
+# or works with distinct deal ids, so exact repeated member rows cannot change
+# its result: the members are read without the de-duplicating shuffle.
+
+
 def _collapsed(spark: SparkSession, base: str) -> DataFrame:
-    return deals.collapse_repeated_keys(deals.validate_deals(tables.snapshot_members(spark, base)))
+    return deals.collapse_repeated_keys(deals.validate_deals(tables.snapshot_members(spark, base, dedupe=False)))
 
 
 def _collapsed_one(spark: SparkSession, base: str, snapshot_id: int) -> DataFrame:
-    members = tables.snapshot_members(spark, base).filter(F.col("snapshot_id") == F.lit(int(snapshot_id)))
+    members = tables.snapshot_members(spark, base, dedupe=False)
+    members = members.filter(F.col("snapshot_id") == F.lit(int(snapshot_id)))
     return deals.collapse_repeated_keys(deals.validate_deals(members))
 
 
 def _accepted(spark: SparkSession, base: str) -> DataFrame:
-    return deals.validate_deals(tables.snapshot_members(spark, base))
+    return deals.validate_deals(tables.snapshot_members(spark, base, dedupe=False))
 
 
 def _order_by_id(spark: SparkSession, base: str) -> DataFrame:

@@ -29,14 +29,30 @@ def client_mapping(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "client_mapping").select("client", "client_address")
 
 
-def snapshot_members(spark: SparkSession, base: str) -> DataFrame:
+def snapshot_members(spark: SparkSession, base: str, dedupe: bool = True) -> DataFrame:
     """Raw snapshot members, one row per (snapshot_id, seq).
 
     Rows repeated with the same (snapshot_id, seq) are copies of one member;
-    the shuffle keyed on both columns spreads every snapshot evenly.
+    the shuffle keyed on both columns spreads every snapshot evenly.  Jobs
+    whose result cannot change with exact copies (first/last by seq, distinct
+    ids, joins on ids) pass ``dedupe=False`` and skip that shuffle of the
+    whole member table.
     """
     members = read_table(spark, base, "market_snapshot").select("snapshot_id", "seq", "deal_key", "body")
-    return members.dropDuplicates(["snapshot_id", "seq"])
+    if dedupe:
+        return members.dropDuplicates(["snapshot_id", "seq"])
+    return spread_for_parsing(members)
+
+
+def spread_for_parsing(df: DataFrame) -> DataFrame:
+    """``df`` spread over at least as many tasks as the cluster has cores.
+
+    Parsing JSON bodies is CPU-bound.  A large input already arrives in many
+    splits and is left as it is; an input of fewer splits than cores (one
+    big row group, a compressed file) is spread round-robin first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
 
 
 def address_lookups(spark: SparkSession, base: str) -> DataFrame:
