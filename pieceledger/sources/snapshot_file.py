@@ -57,10 +57,18 @@ def _depth_change(outside: Column) -> Column:
     return _count(code, r"\{\[") - _count(code, r"\}\]")
 
 
-def _prefix(df: DataFrame, value: str, name: str) -> DataFrame:
-    """Add ``name``: sum of ``value`` over all earlier records of the same file."""
+def _prefix(df: DataFrame, value: str, name: str, cached: list[DataFrame]) -> DataFrame:
+    """Add ``name``: sum of ``value`` over all earlier records of the same file.
+
+    The windowed records are cached (and added to ``cached``) because both
+    the split totals and the final rows are computed from them; the cache
+    keeps the hash partitioning on (file, split), so the next pass's window
+    needs no new shuffle.
+    """
     within = Window.partitionBy(*_FILE).orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_in_block", F.coalesce(F.sum(value).over(within), F.lit(0)))
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    cached.append(df)
     totals = df.groupBy(*_FILE).agg(F.sum(value).alias("_t"))
     earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*_FILE, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_offset"))
@@ -96,11 +104,12 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
         .otherwise(F.lit(0))
         .alias("_d_in"),
     )
-    stats = _prefix(stats, "_quotes", "_q_before")
+    cached: list[DataFrame] = []
+    stats = _prefix(stats, "_quotes", "_q_before", cached)
     stats = stats.withColumn("_in_string", F.pmod(F.col("_q_before"), F.lit(2)) == 1).withColumn(
         "_delta", F.when(F.col("_in_string"), F.col("_d_in")).otherwise(F.col("_d_out"))
     )
-    stats = _prefix(stats, "_delta", "_depth")
+    stats = _prefix(stats, "_delta", "_depth", cached)
     in_block = Window.partitionBy(*_FILE).orderBy("_id")
     first_block = stats.groupBy("_file").agg(F.min("_block").alias("_first_block"))
     stats = stats.join(F.broadcast(first_block), "_file").withColumn(
@@ -109,15 +118,21 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     stats = stats.withColumn(
         "_starts", (F.col("_first") | ((F.col("_depth") == 1) & ~F.col("_in_string"))).cast("int")
     )
-    stats = _prefix(stats, "_starts", "_members_before")
+    stats = _prefix(stats, "_starts", "_members_before", cached)
     stats = stats.withColumn("_member", F.col("_members_before") + F.col("_starts") - 1).persist(
         StorageLevel.MEMORY_AND_DISK
     )
 
+    cached.append(stats)
+
+    def release() -> None:
+        for df in cached:
+            df.unpersist()
+
     try:
         _check_structure(stats, files)
     except ValueError:
-        stats.unpersist()
+        release()
         raise
 
     members = stats.groupBy("_file", "_member").agg(
@@ -148,7 +163,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     # Saved as a checkpoint: the result outlives the cached records, which are released.
     checkpoint_root(spark)
     parsed = parsed.checkpoint(eager=True)
-    stats.unpersist()
+    release()
 
     bad = parsed.filter(
         ~F.col("_shaped") | F.col("deal_key").isNull() | F.try_parse_json(F.col("value")).isNull()
