@@ -128,9 +128,11 @@ def share_components(active: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     The graph is kept bipartite (client - piece), so no pair of clients is
     ever emitted.  Each round gives every piece the smallest label among its
-    clients and every client the smallest label among its pieces; labels
-    only decrease, and the loop stops when a round changes none.  Each
-    round's labels are checkpointed to cut the lineage.
+    clients and every client the smallest label among its pieces, then lets
+    every client jump to its label's own label (pointer jumping), which
+    halves long chains, so the rounds grow with the logarithm of the
+    component diameter.  Labels only decrease; the loop stops when a round
+    changes none.  Each round's labels are checkpointed to cut the lineage.
     """
     checkpoint_root(active.sparkSession)
     nodes = active.select("client").distinct()
@@ -140,11 +142,17 @@ def share_components(active: DataFrame, max_rounds: int = 100) -> DataFrame:
     labels = edges.select("client").distinct().withColumn("label", F.col("client")).checkpoint()
     for _ in range(max_rounds):
         piece_label = edges.join(labels, "client").groupBy("piece_cid").agg(F.min("label").alias("label"))
-        new = (
+        spread = (
             edges.join(piece_label, "piece_cid")
             .groupBy("client")
             .agg(F.min("label").alias("label"))
-            .join(labels.withColumnRenamed("label", "_old"), "client")
+        )
+        parent = spread.select(F.col("client").alias("label"), F.col("label").alias("_grand"))
+        jumped = spread.join(parent, "label", "left").select(
+            "client", F.least("label", F.coalesce("_grand", "label")).alias("label")
+        )
+        new = (
+            jumped.join(labels.withColumnRenamed("label", "_old"), "client")
             .select("client", F.least("label", "_old").alias("label"), "_old")
             .checkpoint()
         )

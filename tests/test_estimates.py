@@ -142,3 +142,12 @@ def test_components_on_a_chain(spark):
     active = spark.createDataFrame(rows, "client string, piece_cid string")
     got = sorted(tuple(r) for r in estimates.share_components(active).collect())
     assert got == [(f"c{i}", "c0", 6) for i in range(6)] + [("z", "z", 1)]
+
+
+def test_components_on_a_long_chain(spark):
+    # Made-up chain of 40 clients, listed so labels must travel the whole chain.
+    n = 40
+    rows = [(f"c{i:02d}", f"p{i}") for i in range(n - 1)] + [(f"c{i + 1:02d}", f"p{i}") for i in range(n - 1)]
+    active = spark.createDataFrame(rows, "client string, piece_cid string")
+    got = {tuple(r) for r in estimates.share_components(active, max_rounds=12).collect()}
+    assert got == {(f"c{i:02d}", "c00", n) for i in range(n)}
