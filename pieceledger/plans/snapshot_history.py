@@ -104,6 +104,19 @@ def client_active_bytes_by_snapshot(spark: SparkSession, base: str) -> DataFrame
     )
 
 
+def provider_active_bytes_by_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Each provider's active verified storage in the state after every snapshot.
+
+    The provider-side twin of ``client_active_bytes_by_snapshot``: it shows
+    which providers gain or lose active storage as snapshots are applied.
+    """
+    return _active_by_snapshot(spark, base).groupBy("snapshot_id", "provider").agg(
+        F.count(F.lit(1)).alias("active_deals"),
+        F.sum(F.col("piece_size").cast(SUM_TYPE)).cast(SUM_TYPE).alias("active_bytes"),
+        F.count_distinct("client").alias("distinct_clients"),
+    )
+
+
 def duplicate_pieces_by_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """The per-piece duplicate report as of each snapshot, keyed by snapshot."""
     active = _active_by_snapshot(spark, base)

@@ -135,3 +135,20 @@ def test_deal_state_versions_on_odd_rows(spark):
     order = spark.createDataFrame([(1, 1), (2, 2)], "snapshot_id bigint, step bigint")
     got = sorted(tuple(r) for r in merge.state_versions(stored, collapsed, order).collect())
     assert got == [(1, 0, 2, 5, 5, -1), (1, 2, None, 5, 6, -1), (2, 2, None, 1, 1, -1)]
+
+
+def test_provider_active_bytes_by_snapshot(spark, tables_dir, sequential):
+    idx = {c: i for i, c in enumerate(DEAL_COLUMNS)}
+    want = {}
+    for step, k in enumerate(sequential["ids"], start=1):
+        t = sequential["taken"][k]
+        for r in sequential["by_id"][step].values():
+            if r[idx["verified_deal"]] and r[idx["sector_start_epoch"]] > 0 and r[idx["slash_epoch"]] < 0 \
+                    and r[idx["end_epoch"]] > t:
+                e = want.setdefault((k, r[idx["provider"]]), [0, 0, set()])
+                e[0] += 1
+                e[1] += r[idx["piece_size"]]
+                e[2].add(r[idx["client"]])
+    got = {(r.snapshot_id, r.provider): (r.active_deals, int(r.active_bytes), r.distinct_clients)
+           for r in h.provider_active_bytes_by_snapshot(spark, tables_dir).collect()}
+    assert got == {k: (e[0], e[1], len(e[2])) for k, e in want.items()}
