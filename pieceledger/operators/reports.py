@@ -198,3 +198,26 @@ def cross_client_matches(active: DataFrame) -> DataFrame:
     )
     pairs = left.join(right, ["piece_cid", "_salt"]).filter(F.col("client1") != F.col("client2"))
     return pairs.select("piece_cid", "deal_id1", "client1", "deal_id2", "client2", "piece_size2")
+
+
+def client_pair_containment(active: DataFrame) -> DataFrame:
+    """For each ordered client pair sharing pieces: how much of client1's content client2 also holds.
+
+    Deals are reduced to distinct (piece, client) first, so the salted self
+    join emits one row per pair of clients on a piece.
+    """
+    held = active.select("piece_cid", "client").distinct().select(
+        "piece_cid", "client", F.lit(1).cast("long").alias("n"), F.lit(0).cast(SUM_TYPE).alias("s")
+    )
+    pairs = _salted_pairs(held, "client")
+    shared = pairs.groupBy(F.col("p1").alias("client1"), F.col("p2").alias("client2")).agg(
+        F.count(F.lit(1)).alias("shared_pieces")
+    )
+    own = held.groupBy(F.col("client").alias("client1")).agg(F.count(F.lit(1)).alias("client1_pieces"))
+    return shared.join(own, "client1").select(
+        "client1",
+        "client2",
+        "shared_pieces",
+        "client1_pieces",
+        (F.col("shared_pieces").cast("double") / F.col("client1_pieces").cast("double")).alias("containment"),
+    )

@@ -198,6 +198,21 @@ GROUP BY x.account, y.account
 """
 
 
+def client_pair_containment(spark: SparkSession, base: str, as_of_epoch: int = DEFAULT_AS_OF_EPOCH) -> DataFrame:
+    """Per ordered client pair: the share of client1's active pieces that client2 also stores actively."""
+    return reports.client_pair_containment(_active(spark, base, as_of_epoch))
+
+
+CLIENT_PAIR_CONTAINMENT_SQL = f"""
+WITH h AS (SELECT DISTINCT piece_cid, client FROM deal_state WHERE {ACTIVE_SQL.format(t=DEFAULT_AS_OF_EPOCH)}),
+o AS (SELECT client, COUNT(*) AS n FROM h GROUP BY client)
+SELECT x.client AS client1, y.client AS client2, COUNT(*) AS shared_pieces, o.n AS client1_pieces,
+       CAST(COUNT(*) AS DOUBLE) / CAST(o.n AS DOUBLE) AS containment
+FROM h x JOIN h y ON x.piece_cid = y.piece_cid AND x.client <> y.client JOIN o ON o.client = x.client
+GROUP BY x.client, y.client, o.n
+"""
+
+
 def piece_replication(spark: SparkSession, base: str, as_of_epoch: int = DEFAULT_AS_OF_EPOCH) -> DataFrame:
     return storage.piece_replication(_active(spark, base, as_of_epoch))
 
