@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pieceledger.config import SUM_TYPE
+from pieceledger.operators.reports import salted_self_join
 from pieceledger.session import checkpoint_root
 
 # Relative standard deviation asked of HyperLogLog++; 5% is well outside it.
@@ -108,11 +109,14 @@ def approx_client_overlap(active: DataFrame) -> DataFrame:
             F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda j: F.slice("sig", j * ROWS + 1, ROWS))
         ).alias("band", "values"),
     ).select("client", "band", F.xxhash64("values").alias("bucket"))
-    left = bands.select(F.col("client").alias("client1"), "band", "bucket")
-    right = bands.select(F.col("client").alias("client2"), "band", "bucket")
+    # Clients with equal band values meet in one bucket; a crowded bucket
+    # (many near-identical clients) is split by the salted join.
     candidates = (
-        left.join(right, ["band", "bucket"]).filter(F.col("client1") < F.col("client2")).select("client1", "client2")
-    ).distinct()
+        salted_self_join(bands, ["band", "bucket"], [("client", "client1")], [("client", "client2")], "client")
+        .filter(F.col("client1") < F.col("client2"))
+        .select("client1", "client2")
+        .distinct()
+    )
     s1 = sigs.select(F.col("client").alias("client1"), F.col("sig").alias("s1"))
     s2 = sigs.select(F.col("client").alias("client2"), F.col("sig").alias("s2"))
     scored = candidates.join(s1, "client1").join(s2, "client2")

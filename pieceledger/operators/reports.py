@@ -105,34 +105,41 @@ def duplicate_deals_per_sp(active: DataFrame) -> DataFrame:
     )
 
 
-def _salted_pairs(totals: DataFrame, party: str) -> DataFrame:
-    """Join (piece, party) totals with themselves on piece, parties different.
-
-    Pieces with more than ``HOT_PIECE_PARTIES`` parties are split: the left
-    rows go to one of ``b`` buckets by hash and the right rows are copied into
-    every bucket, so the quadratic pair output of a hot piece is spread over
-    ``b`` tasks instead of one.
+def salted_self_join(
+    rows: DataFrame,
+    keys: list[str],
+    left: list[tuple[str, str]],
+    right: list[tuple[str, str]],
+    salt_by: str,
+    hot_size: int | None = None,
+) -> DataFrame:
+    """``rows`` joined with themselves on ``keys``, with large groups split.
+
+    ``left`` and ``right`` name the (column, alias) pairs each side keeps.  A
+    group with more than ``hot_size`` rows is cut into ``b`` buckets: each
+    left row goes to one bucket (by a hash of ``salt_by``) and each right
+    row is copied into every bucket, so the pairs of a hot group are made by
+    ``b`` tasks instead of one, and every pair still appears exactly once.
     """
-    parties = totals.groupBy("piece_cid").agg(F.count(F.lit(1)).alias("_k"))
-    buckets = parties.select(
-        "piece_cid",
-        F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(HOT_PIECE_PARTIES))).cast("int").alias("_b"),
+    hot = int(hot_size or HOT_PIECE_PARTIES)
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
+    buckets = sizes.select(*keys, F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(hot))).cast("int").alias("_b"))
+    sized = rows.join(buckets, keys)
+    lhs = sized.select(
+        *keys, *[F.col(c).alias(a) for c, a in left], F.pmod(F.xxhash64(salt_by), F.col("_b")).cast("int").alias("_salt")
     )
-    sized = totals.join(buckets, "piece_cid")
-    left = sized.select(
-        "piece_cid",
-        F.col(party).alias("p1"),
-        F.col("n").alias("n1"),
-        F.pmod(F.xxhash64(party), F.col("_b")).cast("int").alias("_salt"),
+    rhs = sized.select(
+        *keys, *[F.col(c).alias(a) for c, a in right], F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_salt")
     )
-    right = sized.select(
-        "piece_cid",
-        F.col(party).alias("p2"),
-        F.col("n").alias("n2"),
-        F.col("s").alias("s2"),
-        F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_salt"),
+    return lhs.join(rhs, [*keys, "_salt"])
+
+
+def _salted_pairs(totals: DataFrame, party: str) -> DataFrame:
+    """(piece, party) totals joined with themselves on piece, parties different."""
+    pairs = salted_self_join(
+        totals, ["piece_cid"], [(party, "p1"), ("n", "n1")], [(party, "p2"), ("n", "n2"), ("s", "s2")], party
     )
-    return left.join(right, ["piece_cid", "_salt"]).filter(F.col("p1") != F.col("p2"))
+    return pairs.filter(F.col("p1") != F.col("p2"))
 
 
 def pair_report(active: DataFrame, party: str, first: str, second: str) -> DataFrame:
@@ -174,29 +181,16 @@ def cross_client_matches(active: DataFrame) -> DataFrame:
     """Every ordered pair of active deals of different clients on one piece.
 
     The output is the pair list itself; a hot piece is split as in
-    ``pair_report`` so its pairs are produced by several tasks.
+    ``salted_self_join`` so its pairs are produced by several tasks.
     """
     deals = active.select("piece_cid", "deal_id", "client", "piece_size")
-    parties = deals.groupBy("piece_cid").agg(F.count(F.lit(1)).alias("_k"))
-    buckets = parties.select(
-        "piece_cid",
-        F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(HOT_PIECE_PARTIES))).cast("int").alias("_b"),
-    )
-    sized = deals.join(buckets, "piece_cid")
-    left = sized.select(
-        "piece_cid",
-        F.col("deal_id").alias("deal_id1"),
-        F.col("client").alias("client1"),
-        F.pmod(F.xxhash64("deal_id"), F.col("_b")).cast("int").alias("_salt"),
-    )
-    right = sized.select(
-        "piece_cid",
-        F.col("deal_id").alias("deal_id2"),
-        F.col("client").alias("client2"),
-        F.col("piece_size").alias("piece_size2"),
-        F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_salt"),
-    )
-    pairs = left.join(right, ["piece_cid", "_salt"]).filter(F.col("client1") != F.col("client2"))
+    pairs = salted_self_join(
+        deals,
+        ["piece_cid"],
+        [("deal_id", "deal_id1"), ("client", "client1")],
+        [("deal_id", "deal_id2"), ("client", "client2"), ("piece_size", "piece_size2")],
+        "deal_id",
+    ).filter(F.col("client1") != F.col("client2"))
     return pairs.select("piece_cid", "deal_id1", "client1", "deal_id2", "client2", "piece_size2")
 
 

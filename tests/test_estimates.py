@@ -151,3 +151,15 @@ def test_components_on_a_long_chain(spark):
     active = spark.createDataFrame(rows, "client string, piece_cid string")
     got = {tuple(r) for r in estimates.share_components(active, max_rounds=12).collect()}
     assert got == {(f"c{i:02d}", "c00", n) for i in range(n)}
+
+
+def test_overlap_with_crowded_bucket_is_split(spark, monkeypatch):
+    from pieceledger.operators import reports
+
+    # Made-up: twelve clients holding the same three pieces all meet in one bucket per band.
+    rows = [(f"c{i:02d}", p) for i in range(12) for p in ("a", "b", "c")] + [("z", "q")]
+    active = spark.createDataFrame(rows, "client string, piece_cid string")
+    monkeypatch.setattr(reports, "HOT_PIECE_PARTIES", 3)
+    got = {(r.client1, r.client2): r.est_similarity for r in estimates.approx_client_overlap(active).collect()}
+    assert set(got) == {(f"c{i:02d}", f"c{j:02d}") for i in range(12) for j in range(i + 1, 12)}
+    assert set(got.values()) == {1.0}
