@@ -152,3 +152,12 @@ def test_provider_active_bytes_by_snapshot(spark, tables_dir, sequential):
     got = {(r.snapshot_id, r.provider): (r.active_deals, int(r.active_bytes), r.distinct_clients)
            for r in h.provider_active_bytes_by_snapshot(spark, tables_dir).collect()}
     assert got == {k: (e[0], e[1], len(e[2])) for k, e in want.items()}
+
+
+def test_upsert_never_changes_stored_proposals(spark, tables_dir):
+    stored = tables.deal_state(spark, tables_dir)
+    merged = h.upsert_deals(spark, tables_dir, 6)
+    proposal = [c for c in DEAL_COLUMNS if c not in STATE_COLUMNS]
+    before = {r[0]: tuple(r[1:]) for r in stored.select(*proposal).collect()}
+    after = {r[0]: tuple(r[1:]) for r in merged.select(*proposal).collect()}
+    assert all(after[d] == p for d, p in before.items())

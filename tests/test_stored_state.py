@@ -121,3 +121,16 @@ def test_epoch_conversions(spark):
         "t timestamp",
     )
     assert [r[0] for r in ts.select(timestamp_to_epoch("t")).collect()] == [0, 1, -1]
+
+
+def test_pair_report_equals_aggregated_deal_pairs(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    pairs = stored_state.cross_client_matches(spark, tables_dir)
+    direct = pairs.groupBy("client1", "client2").agg(
+        F.sum(F.col("piece_size2").cast("decimal(38,0)")).alias("total_piece_size"),
+        F.count(F.lit(1)).alias("num_deals"),
+        F.count_distinct("piece_cid").alias("distinct_piece_cids"),
+    )
+    report = stored_state.duplicate_deals_across_clients(spark, tables_dir)
+    assert normalize(report.collect()) == normalize(direct.collect())
