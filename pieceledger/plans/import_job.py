@@ -15,7 +15,8 @@ Steps, each safe to run again after a stop at any point:
 Command line::
 
     spark-submit --py-files pieceledger.zip pieceledger/plans/import_job.py \
-        --members <parquet> --store <folder> --snapshot-id <k> [--endpoint <url>]
+        (--snapshot-file <json or json.zst> | --members <parquet>) \
+        --store <folder> --snapshot-id <k> [--endpoint <url>]
 """
 
 from __future__ import annotations
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 
 from pieceledger.operators import clients, deals, merge
 from pieceledger.plans.client_addresses import append_to_mapping
+from pieceledger.sources.snapshot_file import read_members
 from pieceledger.sources.store import Store
 
 # The account-key service tolerates this many concurrent callers.
@@ -125,7 +127,9 @@ def import_snapshot(
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Import one market-deal snapshot into a table store.")
-    parser.add_argument("--members", required=True, help="Parquet of snapshot members (snapshot_id, seq, deal_key, body)")
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--members", help="Parquet of snapshot members (snapshot_id, seq, deal_key, body)")
+    source.add_argument("--snapshot-file", help="The snapshot's JSON file (one object of deal id -> deal; .zst allowed)")
     parser.add_argument("--store", required=True, help="Root folder of the table store")
     parser.add_argument("--snapshot-id", type=int, required=True)
     parser.add_argument("--endpoint", help="JSON-RPC endpoint of the account-key service")
@@ -134,7 +138,10 @@ def main(argv: list[str] | None = None) -> None:
     from pieceledger.session import build_session
 
     spark = build_session("pieceledger-import")
-    members = spark.read.parquet(args.members).filter(F.col("snapshot_id") == args.snapshot_id)
+    if args.snapshot_file:
+        members = read_members(spark, args.snapshot_file, args.snapshot_id)
+    else:
+        members = spark.read.parquet(args.members).filter(F.col("snapshot_id") == args.snapshot_id)
     resolver = clients.json_rpc_resolver(args.endpoint, args.timeout) if args.endpoint else None
     print(import_snapshot(Store(spark, args.store), members, args.snapshot_id, resolver))
 

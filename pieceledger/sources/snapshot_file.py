@@ -199,3 +199,18 @@ def _check_structure(stats: DataFrame, files: list[str]) -> None:
         raise ValueError(f"snapshot file {missing[0]} is empty")
     if broken:
         raise ValueError(f"snapshot file {broken[0]['_file']} is truncated or not one JSON object")
+
+
+def read_members(spark: SparkSession, path: str, snapshot_id: int) -> DataFrame:
+    """A snapshot file's members shaped like the member table: (snapshot_id, seq, deal_key, body).
+
+    ``seq`` is the member's position in the file, so "first" and "last" by
+    seq keep their file-order meaning for the merge.
+    """
+    rows = read_snapshot(spark, path)
+    return rows.select(
+        F.lit(int(snapshot_id)).cast("long").alias("snapshot_id"),
+        F.col("position").alias("seq"),
+        "deal_key",
+        F.col("value").alias("body"),
+    )
