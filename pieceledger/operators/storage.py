@@ -15,10 +15,7 @@ from pyspark.sql.window import Window
 from pieceledger.config import SUM_TYPE
 from pieceledger.functions.epochs import epoch_to_date
 from pieceledger.operators.filters import is_started_unslashed, is_unexpired
-
-
-def exact_sum(column: str) -> F.Column:
-    return F.sum(F.col(column).cast(SUM_TYPE))
+from pieceledger.operators.reports import exact_sum
 
 
 def piece_replication(active: DataFrame) -> DataFrame:
@@ -73,14 +70,13 @@ def provider_client_bytes(active: DataFrame) -> DataFrame:
 def provider_client_concentration(active: DataFrame) -> DataFrame:
     """Per provider: its bytes, clients, and the share of its largest client."""
     pairs = active.groupBy("provider", "client").agg(exact_sum("piece_size").alias("b"))
-    # Largest bytes first; among equal bytes the smallest client id wins.
-    ranked = pairs.select("provider", "client", "b")
-    per_provider = ranked.groupBy("provider").agg(
+    per_provider = pairs.groupBy("provider").agg(
         F.sum("b").cast(SUM_TYPE).alias("active_bytes"),
         F.count(F.lit(1)).alias("distinct_clients"),
         F.max("b").alias("top_client_bytes"),
     )
-    top = ranked.join(per_provider.select("provider", "top_client_bytes"), "provider").filter(
+    # The largest client; among equal bytes the smallest client id wins.
+    top = pairs.join(per_provider.select("provider", "top_client_bytes"), "provider").filter(
         F.col("b") == F.col("top_client_bytes")
     )
     top = top.groupBy("provider").agg(F.min("client").alias("top_client"))

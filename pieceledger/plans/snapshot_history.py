@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from pieceledger.config import PROPOSAL_COLUMNS
+from pieceledger.config import PROPOSAL_COLUMNS, SUM_TYPE
 from pieceledger.functions.epochs import timestamp_to_epoch as ts_to_epoch
 from pieceledger.operators import deals, filters, merge
 from pieceledger.sources import tables
 
-SUM_TYPE = "decimal(38,0)"
-
 
 # Every job here keeps, per deal, the member with the smallest or largest seq,
 # or works with distinct deal ids, so exact repeated member rows cannot change
