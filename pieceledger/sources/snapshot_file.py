@@ -57,23 +57,33 @@ def _depth_change(outside: Column) -> Column:
     return _count(code, r"\{\[") - _count(code, r"\}\]")
 
 
-def _prefix(df: DataFrame, value: str, name: str, cached: list[DataFrame]) -> DataFrame:
+def _prefix(
+    df: DataFrame, value: str, name: str, cached: list[DataFrame], split_facts: list[Column] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Add ``name``: sum of ``value`` over all earlier records of the same file.
 
     The windowed records are cached (and added to ``cached``) because both
     the split totals and the final rows are computed from them; the cache
     keeps the hash partitioning on (file, split), so the next pass's window
-    needs no new shuffle.
+    needs no new shuffle.  Returns the records and the split table (one row
+    per file split: ``_t`` total, ``_offset``, ``_split_rank`` and any
+    ``split_facts`` aggregated in the same pass).
     """
     within = Window.partitionBy(*_FILE).orderBy("_id").rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_in_block", F.coalesce(F.sum(value).over(within), F.lit(0)))
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
     cached.append(df)
-    totals = df.groupBy(*_FILE).agg(F.sum(value).alias("_t"))
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*_FILE, F.coalesce(F.sum("_t").over(earlier), F.lit(0)).alias("_offset"))
-    joined = df.join(F.broadcast(offsets), _FILE)
-    return joined.withColumn(name, F.col("_in_block") + F.col("_offset")).drop("_in_block", "_offset")
+    totals = df.groupBy(*_FILE).agg(F.sum(value).alias("_t"), *(split_facts or []))
+    by_split = Window.partitionBy("_file").orderBy("_block")
+    splits = totals.select(
+        "*",
+        F.coalesce(F.sum("_t").over(by_split.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.row_number().over(by_split).alias("_split_rank"),
+        F.count(F.lit(1)).over(Window.partitionBy("_file")).alias("_splits"),
+    )
+    joined = df.join(F.broadcast(splits.select(*_FILE, "_offset", "_split_rank")), _FILE)
+    joined = joined.withColumn(name, F.col("_in_block") + F.col("_offset")).drop("_in_block", "_offset")
+    return joined, splits
 
 
 def _records(spark: SparkSession, path: str) -> tuple[DataFrame, list[str]]:
@@ -98,6 +108,8 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     cleaned = F.regexp_replace("value", _ESCAPE, "")
     stats = records.select(
         "*",
+        F.col("value").rlike(r"\A\s*\{").alias("_opens"),
+        F.col("value").rlike(r"\}\s*\z").alias("_closes"),
         _count(cleaned, '"').alias("_quotes"),
         _depth_change(cleaned).alias("_d_out"),
         F.when(F.instr(cleaned, '"') > 0, _depth_change(F.regexp_replace(cleaned, r'\A[^"]*"', "")))
@@ -105,32 +117,28 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
         .alias("_d_in"),
     )
     cached: list[DataFrame] = []
-    stats = _prefix(stats, "_quotes", "_q_before", cached)
+    stats = stats.withColumn("_first_in_split", F.row_number().over(Window.partitionBy(*_FILE).orderBy("_id")) == 1)
+    stats, _ = _prefix(stats, "_quotes", "_q_before", cached)
     stats = stats.withColumn("_in_string", F.pmod(F.col("_q_before"), F.lit(2)) == 1).withColumn(
         "_delta", F.when(F.col("_in_string"), F.col("_d_in")).otherwise(F.col("_d_out"))
     )
-    stats = _prefix(stats, "_delta", "_depth", cached)
-    in_block = Window.partitionBy(*_FILE).orderBy("_id")
-    first_block = stats.groupBy("_file").agg(F.min("_block").alias("_first_block"))
-    stats = stats.join(F.broadcast(first_block), "_file").withColumn(
-        "_first", (F.col("_block") == F.col("_first_block")) & (F.row_number().over(in_block) == 1)
-    ).drop("_first_block")
-    stats = stats.withColumn(
-        "_starts", (F.col("_first") | ((F.col("_depth") == 1) & ~F.col("_in_string"))).cast("int")
-    )
-    stats = _prefix(stats, "_starts", "_members_before", cached)
-    stats = stats.withColumn("_member", F.col("_members_before") + F.col("_starts") - 1).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
-
-    cached.append(stats)
+    stats, _ = _prefix(stats.drop("_split_rank"), "_delta", "_depth", cached)
+    first = (F.col("_split_rank") == 1) & F.col("_first_in_split")
+    stats = stats.withColumn("_starts", (first | ((F.col("_depth") == 1) & ~F.col("_in_string"))).cast("int"))
+    # The first and last record of each split, for the whole-file checks.
+    ends = [
+        F.min_by("_opens", "_id").alias("_a_opens"),
+        F.max_by(F.struct("_closes", "_depth", "_delta", "_q_before", "_quotes"), "_id").alias("_z"),
+    ]
+    stats, splits = _prefix(stats.drop("_split_rank"), "_starts", "_members_before", cached, ends)
+    stats = stats.withColumn("_member", F.col("_members_before") + F.col("_starts") - 1)
 
     def release() -> None:
         for df in cached:
             df.unpersist()
 
     try:
-        _check_structure(stats, files)
+        _check_structure(splits, files)
     except ValueError:
         release()
         raise
@@ -180,25 +188,24 @@ def _same_file(uri: str) -> str:
     return re.sub(r"\Afile:/+", "/", uri)
 
 
-def _check_structure(stats: DataFrame, files: list[str]) -> None:
-    """Raise unless every file opens with ``{``, ends with ``}`` and closes every string and brace."""
-    ends = stats.groupBy("_file").agg(
-        F.max_by(F.struct("value", "_depth", "_delta", "_q_before", "_quotes"), F.struct("_block", "_id")).alias("_z"),
-        F.min_by("value", F.struct("_block", "_id")).alias("_a"),
-    )
-    bad = ends.filter(
-        ~F.col("_a").rlike(r"\A\s*\{")
-        | ~F.col("_z.value").rlike(r"\}\s*\z")
-        | ((F.col("_z._depth") + F.col("_z._delta")) != 0)
-        | (F.pmod(F.col("_z._q_before") + F.col("_z._quotes"), F.lit(2)) != 0)
-    )
-    seen = {_same_file(r["_file"]) for r in ends.select("_file").collect()}
+def _check_structure(splits: DataFrame, files: list[str]) -> None:
+    """Raise unless every file opens with ``{``, ends with ``}`` and closes every string and brace.
+
+    Works on the split table (one row per file split): the first split's
+    first record and the last split's last record of every file.
+    """
+    firsts = splits.filter(F.col("_split_rank") == 1).select("_file", "_a_opens")
+    lasts = splits.filter(F.col("_split_rank") == F.col("_splits")).select("_file", "_z")
+    ends = firsts.join(lasts, "_file").collect()
+    seen = {_same_file(r["_file"]) for r in ends}
     missing = [f for f in files if _same_file(f) not in seen]
-    broken = bad.select("_file").limit(1).collect()
     if missing:
         raise ValueError(f"snapshot file {missing[0]} is empty")
-    if broken:
-        raise ValueError(f"snapshot file {broken[0]['_file']} is truncated or not one JSON object")
+    for r in ends:
+        z = r["_z"]
+        closed = z["_closes"] and z["_depth"] + z["_delta"] == 0 and (z["_q_before"] + z["_quotes"]) % 2 == 0
+        if not (r["_a_opens"] and closed):
+            raise ValueError(f"snapshot file {r['_file']} is truncated or not one JSON object")
 
 
 def read_members(spark: SparkSession, path: str, snapshot_id: int) -> DataFrame:
