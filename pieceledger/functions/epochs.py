@@ -46,3 +46,11 @@ def truncating_div(numerator: Column, divisor: int) -> Column:
     """Integer division rounding toward zero, like SQL ``div``."""
     q = F.floor(F.abs(numerator) / F.lit(divisor)).cast("long")
     return F.when(numerator < 0, -q).otherwise(q)
+
+
+def current_epoch(now_seconds: float | None = None) -> int:
+    """The chain epoch at ``now_seconds`` (default: the clock, read once), truncated."""
+    import time
+
+    seconds = int(time.time() if now_seconds is None else now_seconds)
+    return (seconds - GENESIS_UNIX_SECONDS) // EPOCH_SECONDS

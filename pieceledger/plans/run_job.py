@@ -45,11 +45,23 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(available))
     parser.add_argument("--tables", required=True, help="Folder holding the input tables")
     parser.add_argument("--out", required=True, help="Folder to write the result to (must not exist)")
+    parser.add_argument(
+        "--as-of",
+        default=None,
+        help="As-of epoch for jobs that take one: a number, or 'now' for the current epoch",
+    )
     args = parser.parse_args(argv)
+    from pieceledger.functions.epochs import current_epoch
     from pieceledger.session import build_session
 
+    job = available[args.job]
+    kwargs = {}
+    if args.as_of is not None:
+        if "as_of_epoch" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no as-of epoch")
+        kwargs["as_of_epoch"] = current_epoch() if args.as_of == "now" else int(args.as_of)
     spark = build_session(f"pieceledger-{args.job}")
-    available[args.job](spark, args.tables).write.mode("errorifexists").parquet(args.out)
+    job(spark, args.tables, **kwargs).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

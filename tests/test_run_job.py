@@ -23,3 +23,16 @@ def test_runner_lists_only_jobs():
     names = set(run_job.jobs())
     assert {"duplicate_deals_per_cid", "deal_state_history", "approx_client_overlap"} <= names
     assert "append_to_mapping" not in names and "copy_mapping" not in names
+
+
+def test_runner_passes_as_of(spark, data_root, tmp_path):
+    base = os.path.join(data_root, "sf0.01")
+    out = str(tmp_path / "out")
+    run_job.main(["active_deals", "--tables", base, "--out", out, "--as-of", "2990000"])
+    assert spark.read.parquet(out).count() == stored_state.active_deals(spark, base, 2_990_000).count()
+
+
+def test_current_epoch():
+    from pieceledger.functions.epochs import current_epoch
+
+    assert current_epoch(1598306400 + 30 * 7 + 29) == 7
