@@ -12,9 +12,8 @@ EPOCH_SECONDS = 30
 # (2023-07-02 14:00:00 UTC).
 DEFAULT_AS_OF_EPOCH = 3_000_000
 
-# Largest values of the two integer widths the deal columns use.
+# Largest deal id: ids are 32-bit integers.
 INT32_MAX = 2_147_483_647
-INT64_MAX = 9_223_372_036_854_775_807
 
 # The eleven columns a re-import never changes, in table order.
 PROPOSAL_COLUMNS = [

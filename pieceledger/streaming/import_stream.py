@@ -16,6 +16,7 @@ it applied again, the merge would still give the same state.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,26 @@ from pieceledger.sources.store import Store, committed
 MANIFEST_SCHEMA = "snapshot_id bigint, path string"
 
 
+def announce_snapshot(
+    spark: SparkSession, manifest_dir: str, snapshot_id: int, path: str, arrived_at_ms: int | None = None
+) -> str:
+    """Drop the manifest announcing one snapshot; returns the manifest's path.
+
+    The file is created whole (never appended to), so the stream never sees
+    a partial manifest.  ``arrived_at_ms`` sets its modification time, which
+    is the order the stream applies snapshots in; by default it is now.
+    """
+    jvm = spark.sparkContext._jvm
+    note = jvm.org.apache.hadoop.fs.Path(f"{manifest_dir.rstrip('/')}/snapshot-{int(snapshot_id)}.json")
+    fs = note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(note, False)
+    out.write(bytearray(json.dumps({"snapshot_id": int(snapshot_id), "path": path}).encode() + b"\n"))
+    out.close()
+    if arrived_at_ms is not None:
+        fs.setTimes(note, int(arrived_at_ms), -1)
+    return str(note)
+
+
 def _done_marker(store: Store, batch_id: int) -> str:
     return f"{store.root}/stream_batches/batch={batch_id}"
 
