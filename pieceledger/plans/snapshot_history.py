@@ -15,6 +15,7 @@ from pyspark.sql.window import Window
 from pieceledger.config import PROPOSAL_COLUMNS, SUM_TYPE
 from pieceledger.functions.epochs import timestamp_to_epoch as ts_to_epoch
 from pieceledger.operators import deals, filters, merge
+from pieceledger.plans import snapshot_members
 from pieceledger.sources import tables
 
 
@@ -225,3 +226,58 @@ SELECT a.snapshot_id, row_number() OVER (ORDER BY a.arrived_at, a.snapshot_id) A
 FROM snapshot_files a
 """
 
+
+
+# SQL statements of the same results, for DuckDB over the same tables.
+_STORED = "deal_id, piece_cid, piece_size, verified_deal, client, provider, label, start_epoch, end_epoch, " \
+    "storage_price_per_epoch, provider_collateral, client_collateral"
+_STATE = ["sector_start_epoch", "last_updated_epoch", "slash_epoch"]
+
+UPSERT_DEALS_SQL = f"""
+WITH i AS (SELECT * FROM ({snapshot_members.COLLAPSE_REPEATED_KEYS_SQL}) c WHERE snapshot_id = 6)
+SELECT COALESCE(s.deal_id, i.deal_id) AS deal_id,
+       {', '.join(f'COALESCE(s.{c}, i.{c}) AS {c}' for c in _STORED.split(', ')[1:])},
+       {', '.join(f'COALESCE(i.{c}, s.{c}) AS {c}' for c in _STATE)}
+FROM deal_state s FULL OUTER JOIN i ON s.deal_id = i.deal_id
+"""
+
+DEALS_MISSING_FROM_SNAPSHOT_SQL = f"""
+SELECT deal_id, client, provider, end_epoch, slash_epoch FROM deal_state
+WHERE deal_id NOT IN (SELECT deal_id FROM ({snapshot_members.VALIDATE_DEALS_SQL}) v WHERE snapshot_id = 6)
+"""
+
+NEW_CLIENTS_PER_SNAPSHOT_SQL = f"""
+WITH v AS ({snapshot_members.VALIDATE_DEALS_SQL}),
+f AS (SELECT client, MIN(snapshot_id) AS snapshot_id FROM v
+      WHERE client NOT IN (SELECT client FROM deal_state) GROUP BY client)
+SELECT v.snapshot_id, v.client, COUNT(DISTINCT v.deal_id) AS deals
+FROM v JOIN f ON v.client = f.client AND v.snapshot_id = f.snapshot_id
+GROUP BY v.snapshot_id, v.client
+"""
+
+PROVIDER_ONBOARDING_BY_SNAPSHOT_SQL = f"""
+WITH c AS ({snapshot_members.COLLAPSE_REPEATED_KEYS_SQL}),
+f AS (SELECT deal_id, MIN(snapshot_id) AS snapshot_id FROM c
+      WHERE deal_id NOT IN (SELECT deal_id FROM deal_state) GROUP BY deal_id)
+SELECT c.snapshot_id, c.provider, COUNT(*) AS new_deals,
+       SUM(CAST(c.piece_size AS DECIMAL(38,0))) AS new_bytes, COUNT(*) FILTER (WHERE c.verified_deal) AS new_verified
+FROM c JOIN f ON c.deal_id = f.deal_id AND c.snapshot_id = f.snapshot_id
+GROUP BY c.snapshot_id, c.provider
+"""
+
+SNAPSHOT_STATE_CHANGES_SQL = f"""
+WITH c AS ({snapshot_members.COLLAPSE_REPEATED_KEYS_SQL}),
+p AS (SELECT snapshot_id + 1 AS snapshot_id, deal_id, {', '.join(_STATE)} FROM c),
+j AS (SELECT COALESCE(c.snapshot_id, p.snapshot_id) AS snapshot_id, COALESCE(c.deal_id, p.deal_id) AS deal_id,
+             {', '.join(f'p.{x} AS old_{x}' for x in _STATE)}, {', '.join(f'c.{x} AS new_{x}' for x in _STATE)}
+      FROM c FULL OUTER JOIN p ON c.snapshot_id = p.snapshot_id AND c.deal_id = p.deal_id)
+SELECT snapshot_id, deal_id,
+       CASE WHEN old_slash_epoch IS NULL THEN 'added' WHEN new_slash_epoch IS NULL THEN 'removed' ELSE 'changed' END
+         AS change,
+       {', '.join(f'old_{x}' for x in _STATE)}, {', '.join(f'new_{x}' for x in _STATE)}
+FROM j
+WHERE snapshot_id IN (SELECT snapshot_id FROM snapshot_files)
+  AND snapshot_id - 1 IN (SELECT snapshot_id FROM snapshot_files)
+  AND (old_slash_epoch IS NULL OR new_slash_epoch IS NULL
+       OR {' OR '.join(f'old_{x} <> new_{x}' for x in _STATE)})
+"""
