@@ -281,3 +281,26 @@ WHERE snapshot_id IN (SELECT snapshot_id FROM snapshot_files)
   AND (old_slash_epoch IS NULL OR new_slash_epoch IS NULL
        OR {' OR '.join(f'old_{x} <> new_{x}' for x in _STATE)})
 """
+
+DEAL_STATE_AS_OF_SQL = f"""
+WITH v AS (SELECT * FROM ({snapshot_members.VALIDATE_DEALS_SQL}) a WHERE snapshot_id <= 3),
+i AS (SELECT deal_id,
+             {', '.join(f'arg_min({c}, (snapshot_id, seq)) AS {c}' for c in _STORED.split(', ')[1:])},
+             {', '.join(f'arg_max({c}, (snapshot_id, seq)) AS {c}' for c in _STATE)}
+      FROM v GROUP BY deal_id)
+SELECT COALESCE(s.deal_id, i.deal_id) AS deal_id,
+       {', '.join(f'COALESCE(s.{c}, i.{c}) AS {c}' for c in _STORED.split(', ')[1:])},
+       {', '.join(f'COALESCE(i.{c}, s.{c}) AS {c}' for c in _STATE)}
+FROM deal_state s FULL OUTER JOIN i ON s.deal_id = i.deal_id
+"""
+
+_PROPOSAL = _STORED.split(", ")[1:]
+
+PROPOSAL_CONFLICTS_SQL = f"""
+WITH i AS (SELECT * FROM ({snapshot_members.COLLAPSE_REPEATED_KEYS_SQL}) c WHERE snapshot_id = 6),
+d AS (SELECT s.deal_id,
+             list_filter([{', '.join(f"CASE WHEN s.{c} <> i.{c} THEN '{c}' END" for c in sorted(_PROPOSAL))}],
+                         lambda x: x IS NOT NULL) AS columns
+      FROM deal_state s JOIN i ON s.deal_id = i.deal_id)
+SELECT deal_id, columns FROM d WHERE len(columns) > 0
+"""
