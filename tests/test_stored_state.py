@@ -14,7 +14,7 @@ CHECKED = [
     (mod, name[: -len("_SQL")].lower(), getattr(mod, name))
     for mod in (stored_state, snapshot_members, snapshot_history)
     for name in dir(mod)
-    if name.endswith("_SQL") and name != "ACTIVE_SQL"
+    if name.endswith("_SQL") and name != "ACTIVE_SQL" and not name.startswith("_")
 ]
 
 
