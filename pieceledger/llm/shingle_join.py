@@ -230,7 +230,8 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col
 
     sizes = groups.groupBy("component").count()
     chosen = stored(groups.join(sizes, "component").join(sets.select(F.col("set").alias("node"), "row_key", "docs"), "node"), "candidate-groups")
-    texts = likely_partners(source.select("row_key", "text"), chosen, "row_key").join(chosen.select("row_key"), "row_key", "left_semi")
+    # An inner join stays behind the filter; a semi join would be pushed before it and shuffle every text.
+    texts = likely_partners(source.select("row_key", "text"), chosen, "row_key").join(chosen.select("row_key"), "row_key")
     hashed = texts.mapInArrow(_shingles, "row_key bigint, hashes binary").dropDuplicates(["row_key"])
     meetings = in_blocks(chosen.withColumnRenamed("node", "set").join(hashed, "row_key"), "component", "count")
     compared = stored(
