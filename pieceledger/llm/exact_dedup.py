@@ -46,6 +46,7 @@ def _seen_digests(entries: DataFrame, batch_files: int) -> DataFrame:
     entries.write.parquet(f"{folder}/entries")
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")  # many small stores must not reserve disk
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
 
     state = (
