@@ -7,14 +7,14 @@ made per word, so a task handles tens of megabytes of text a second.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4_000_000
+SLICE_BYTES = 1_000_000
 
 # An odd multiplier has an inverse modulo 2**64, so a word's hash can be cut
 # out of running sums over the whole text.
@@ -76,7 +76,7 @@ def slices(batches: Iterator[pa.RecordBatch], text_column: str, limit: int = SLI
             at = to
 
 
-@cache
+@lru_cache(1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     out = []
     for base in (_BASE, _INVERSE):
@@ -97,7 +97,7 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 def range_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of values[start:end] for each range; equal ranges hash alike wherever they lie."""
-    power, inverse = _powers(1 << max(12, int(len(values)).bit_length()))
+    power, inverse = _powers(1 << max(20, int(len(values)).bit_length()))
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum((values.astype(np.uint64) + np.uint64(1)) * power[: len(values)], out=sums[1:])
     return mixed((sums[end] - sums[start]) * inverse[start])
