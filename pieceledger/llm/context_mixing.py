@@ -32,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark import TaskContext
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -288,7 +289,23 @@ def _sum_pieces(table: pa.Table) -> pa.Table:
     return pa.table({"piece": table.column("piece")[:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
 
 
-def learn_model(vocabulary: DataFrame) -> Mixer:
+class Model(NamedTuple):
+    """A learned mixer; its counts lie compressed in one broadcast of fixed size."""
+
+    counts: Broadcast
+    spell: Spelling
+    weights: np.ndarray | None = None
+    followed: np.ndarray | None = None
+
+    def mixer(self) -> Mixer:
+        raw = zstandard.ZstdDecompressor().decompress(self.counts.value)
+        mixer = Mixer(np.frombuffer(raw, np.float32).reshape(ORDERS, 2, -1), self.spell)
+        if self.weights is not None:
+            mixer.weights, mixer.followed = self.weights, self.followed
+        return mixer
+
+
+def learn_model(vocabulary: DataFrame) -> Model:
     """The model of a table of different tokens: word (binary), count (0 teaches nothing).
 
     What the driver gathers has a fixed size: the counts of all slots, and the
@@ -308,11 +325,11 @@ def learn_model(vocabulary: DataFrame) -> Mixer:
     pieces = vocabulary.mapInArrow(_count_bits(spell), "piece int, counts binary").groupBy("piece").applyInArrow(_sum_pieces, "piece int, counts binary")
     for row in pieces.toLocalIterator():
         tables[row["piece"]] = np.frombuffer(row["counts"], np.float32)
-    model = Mixer(tables.reshape(ORDERS, 2, -1), spell)
-    shared = vocabulary.sparkSession.sparkContext.broadcast(model)
+    packed = zstandard.ZstdCompressor(level=3).compress(tables.tobytes())
+    model = Model(vocabulary.sparkSession.sparkContext.broadcast(packed), spell)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, total = Mixer(shared.value.counts, spell), 0
+        own, total = model.mixer(), 0
         for words, counts in _training_words(batches):
             own.learn(words, counts)
             total += int(counts.sum())
@@ -320,11 +337,13 @@ def learn_model(vocabulary: DataFrame) -> Mixer:
             yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([own.weights.tobytes()]), pa.array([own.followed.tobytes()])], names=["n", "weights", "followed"])
 
     learned = vocabulary.mapInArrow(learn, "n bigint, weights binary, followed binary").collect()
-    if learned:
-        n = np.array([r["n"] for r in learned], np.float64)
-        model.weights = np.average([np.frombuffer(r["weights"]) for r in learned], axis=0, weights=n).reshape(GATES, ORDERS)
-        model.followed = np.sum([np.frombuffer(r["followed"]) for r in learned], axis=0).reshape(GATES, LEVELS, 2)
-    return model
+    if not learned:
+        return model
+    n = np.array([r["n"] for r in learned], np.float64)
+    return model._replace(
+        weights=np.average([np.frombuffer(r["weights"]) for r in learned], axis=0, weights=n).reshape(GATES, ORDERS),
+        followed=np.sum([np.frombuffer(r["followed"]) for r in learned], axis=0).reshape(GATES, LEVELS, 2),
+    )
 
 
 def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -334,7 +353,6 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
     scored.  base_score is the log10 probability under single-token counts with
     one added to each, score the one under the mixed model.
     """
-    spark = docs.sparkSession
     doc = F.struct(F.col(id_column).alias("id"), F.coalesce(F.col(trains), F.lit(False)).alias("train"))
     source = docs.select(doc.alias("doc"), F.coalesce(F.col(trains), F.lit(False)).alias("train"), F.col(text_column).alias("text"))
     kind = source.schema["doc"].dataType.simpleString()
@@ -343,13 +361,14 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
     vocabulary = stored(uses.groupBy("word").agg(F.sum("taught").alias("count")), "vocabulary")
     totals = vocabulary.agg(F.sum("count").alias("n"), F.count_if(F.col("count") > 0).alias("v")).first()
     n, v = totals["n"] or 0, totals["v"]
-    model = spark.sparkContext.broadcast(learn_model(vocabulary))
+    model = learn_model(vocabulary)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mixer = model.mixer()
         for batch in batches:
             for at in range(0, len(batch), WORDS_AT_ONCE):
                 part = batch.slice(at, WORDS_AT_ONCE)
-                found = model.value.score(part.column("word").to_pylist())
+                found = mixer.score(part.column("word").to_pylist())
                 yield pa.RecordBatch.from_arrays([part.column("word"), part.column("count"), pa.array(found)], names=["word", "count", "score"])
 
     scored = vocabulary.mapInArrow(score, "word binary, count bigint, score double")

@@ -15,7 +15,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     files, never a new run of the steps before.
     """
     path = scratch_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
