@@ -46,6 +46,8 @@ CONTEXT_LETTERS = (1, 3, 5)
 ORDERS = len(CONTEXT_LETTERS) + 1
 SLOT_BITS = 21
 PIECE = 1 << 16
+#: Groups in which tasks add up their tables first.
+SUM_PARTS = 64
 #: A letter's first bits have weights of their own.
 DEPTHS = 4
 GATES = (ORDERS + 1) * DEPTHS
@@ -264,9 +266,10 @@ def _count_bits(spell: Spelling):
             for table, slots in zip(tables, bits.slots):
                 table += np.bincount(slots + (bits.value << SLOT_BITS), weight, len(table))
         pack = zstandard.ZstdCompressor(level=1)
-        pieces = [(i, pack.compress(p.astype(np.float32).tobytes())) for i, p in enumerate(tables.reshape(-1, PIECE)) if p.any()]
+        pieces = [(i, p.astype(np.float32).tobytes()) for i, p in enumerate(tables.reshape(-1, PIECE)) if p.any()]
         if pieces:
-            yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in pieces], pa.int32()), pa.array([p[1] for p in pieces], pa.binary())], names=["piece", "counts"])
+            part = np.full(len(pieces), TaskContext.get().partitionId() % SUM_PARTS, np.int32)
+            yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in pieces], pa.int32()), pa.array(part), pa.array([pack.compress(p[1]) for p in pieces], pa.binary())], names=["piece", "part", "counts"])
 
     return count
 
@@ -283,10 +286,10 @@ def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[by
 
 def _sum_pieces(table: pa.Table) -> pa.Table:
     """Add up one piece of the tables; the piece has a fixed size, and one copy comes from each task."""
-    unpack, total = zstandard.ZstdDecompressor(), np.zeros(PIECE)
+    pack, unpack, total = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor(), np.zeros(PIECE)
     for piece in table.column("counts"):
         total += np.frombuffer(unpack.decompress(piece.as_py()), np.float32)
-    return pa.table({"piece": table.column("piece")[:1], "counts": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
+    return pa.table({"piece": table.column("piece")[:1], "part": pa.array([0], pa.int32()), "counts": pa.array([pack.compress(total.astype(np.float32).tobytes())], pa.binary())})
 
 
 class Model(NamedTuple):
@@ -322,9 +325,12 @@ def learn_model(vocabulary: DataFrame) -> Model:
     spell = spelling(np.array([x or 0 for x in counts]))
 
     tables = np.zeros((ORDERS << (SLOT_BITS + 1)) // PIECE * PIECE, np.float32).reshape(-1, PIECE)
-    pieces = vocabulary.mapInArrow(_count_bits(spell), "piece int, counts binary").groupBy("piece").applyInArrow(_sum_pieces, "piece int, counts binary")
+    piece = "piece int, part int, counts binary"
+    pieces = vocabulary.mapInArrow(_count_bits(spell), piece)
+    for keys in (["piece", "part"], ["piece"]):  # in two steps, so that no task gathers a copy from every other
+        pieces = pieces.groupBy(*keys).applyInArrow(_sum_pieces, piece)
     for row in pieces.toLocalIterator():
-        tables[row["piece"]] = np.frombuffer(row["counts"], np.float32)
+        tables[row["piece"]] = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["counts"]), np.float32)
     packed = zstandard.ZstdCompressor(level=3).compress(tables.tobytes())
     model = Model(vocabulary.sparkSession.sparkContext.broadcast(packed), spell)
 

@@ -156,5 +156,5 @@ def scan_licenses(docs: DataFrame, text_column: str = "text", templates: list[Te
     kept = [c for c in docs.columns if c not in (text_column, "n_words", "phrase_places", "phrase_labels", "template_labels")]
     return docs.select(
         *kept, F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
-        F.when(may_match, _with(lower_words(text), findings)).otherwise(none).alias("found"),
-    ).select(*kept, "n_words", "found.*")
+        F.when(may_match, _with(lower_words(text), findings)).otherwise(none).alias("_found"),
+    ).select(*kept, "n_words", "_found.*")
