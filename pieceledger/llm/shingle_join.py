@@ -225,7 +225,7 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col
     paths = sets.select("set", F.explode(prefixes).alias("prefix"))
     crowded = paths.groupBy("prefix").count().filter("count > 1")
     members = in_blocks(paths.join(crowded, "prefix"), "prefix", "count").select("set", "meeting").join(sets.select("set", "signature"), "set")
-    links = members.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(_link_by_signature, "a bigint, b bigint")
+    links = members.repartition("meeting").sortWithinPartitions("meeting", "set").mapInArrow(_link_by_signature, "a bigint, b bigint")
     groups = connected_components(links)
 
     sizes = groups.groupBy("component").count()
@@ -235,7 +235,7 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col
     hashed = texts.mapInArrow(_shingles, "row_key bigint, hashes binary").dropDuplicates(["row_key"])
     meetings = in_blocks(chosen.withColumnRenamed("node", "set").join(hashed, "row_key"), "component", "count")
     compared = stored(
-        meetings.select("meeting", "set", "own", "itself", "docs", "hashes").repartition("meeting").sortWithinPartitions("meeting")
+        meetings.select("meeting", "set", "own", "itself", "docs", "hashes").repartition("meeting").sortWithinPartitions("meeting", "set")
         .mapInArrow(_compare_sets(similarity), "`set` bigint, links bigint, leader bigint"),
         "compared-texts",
     )
