@@ -18,8 +18,16 @@ DIGITS = r"\A[0-9]+\z"
 
 
 def parse_body(text: Column | str) -> Column:
-    """VARIANT of a JSON text, null when the text is not valid JSON."""
-    return F.try_parse_json(F.col(text) if isinstance(text, str) else text)
+    """VARIANT of a JSON text, null when the text is not valid JSON.
+
+    The parser stops after the first value, so the text is parsed as the first
+    of two elements.  Only when nothing follows its value does the second
+    element, a hash of the text, stand in its place.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+    seal = F.xxhash64(text).cast("string")
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == seal, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def json_type(v: Column, path: str) -> Column:

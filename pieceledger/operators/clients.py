@@ -164,8 +164,10 @@ def json_rpc_resolver(endpoint: str, timeout_seconds: float = 30.0, method: str
                 reply = json.loads(response.read().decode("utf-8"))
         except Exception as exc:
             return None, f"{type(exc).__name__}: {exc}"
-        if reply.get("error") is not None:
-            return None, str(reply["error"].get("message", reply["error"]))
+        if not isinstance(reply, dict):
+            return None, "unexpected reply"
+        if (error := reply.get("error")) is not None:
+            return None, str(error.get("message", error) if isinstance(error, dict) else error)
         result = reply.get("result")
         if not isinstance(result, str) or result == "":
             return None, "empty result"

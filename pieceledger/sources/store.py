@@ -117,8 +117,10 @@ class Store:
         if self.latest_version() is None:
             state = initial_state if initial_state is not None else self.spark.createDataFrame([], DEAL_SCHEMA)
             self.commit_state(state)
-        if not exists(self.spark, self.mapping_path):
+        if not committed(self.spark, self.mapping_path):
             mapping = initial_mapping if initial_mapping is not None else self.spark.createDataFrame(
                 [], CLIENT_MAPPING_SCHEMA
             )
-            mapping.select("client", "client_address").write.mode("errorifexists").parquet(self.mapping_path)
+            if exists(self.spark, self.mapping_path):  # a first write was stopped half-way; add what it left out
+                mapping = mapping.join(self.read_mapping().select("client"), "client", "left_anti")
+            mapping.select("client", "client_address").write.mode("append").parquet(self.mapping_path)

@@ -50,8 +50,9 @@ def announce_snapshot(
     return str(note)
 
 
-def _done_marker(store: Store, batch_id: int) -> str:
-    return f"{store.root}/stream_batches/batch={batch_id}"
+def _done_marker(checkpoint_location: str, batch_id: int) -> str:
+    """Batch numbers belong to one stream, so its markers lie in its own checkpoint."""
+    return f"{checkpoint_location.rstrip('/')}/applied_batches/batch={batch_id}"
 
 
 def run_import_stream(
@@ -75,7 +76,7 @@ def run_import_stream(
     ran = []
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if committed(spark, _done_marker(store, batch_id)):
+        if committed(spark, _done_marker(checkpoint_location, batch_id)):
             return
         for note in batch.orderBy("snapshot_id").collect():
             members = reader(spark, note.path).filter(F.col("snapshot_id") == note.snapshot_id)
@@ -90,13 +91,14 @@ def run_import_stream(
                     reports.duplicate_deals_per_cid(active), store.report_path("duplicate_deals_per_cid"), refresh=True
                 )
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("errorifexists").parquet(
-            _done_marker(store, batch_id)
+            _done_marker(checkpoint_location, batch_id)
         )
         ran.append(batch_id)
 
     query = (
         spark.readStream.schema(MANIFEST_SCHEMA)
         .option("maxFilesPerTrigger", 1)
+        .option("maxFileAge", "36500d")  # an announcement is never too old to apply
         .json(manifest_dir)
         .writeStream.foreachBatch(apply)
         .option("checkpointLocation", checkpoint_location)
