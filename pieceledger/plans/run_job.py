@@ -13,9 +13,9 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from pieceledger.plans import client_addresses, estimates, snapshot_history, snapshot_members, stored_state
+from pieceledger.plans import client_addresses, content_spread, estimates, snapshot_history, snapshot_members, stored_state
 
-MODULES = [stored_state, snapshot_members, snapshot_history, client_addresses, estimates]
+MODULES = [stored_state, content_spread, snapshot_members, snapshot_history, client_addresses, estimates]
 
 
 def _is_job(fn) -> bool:

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["deal_state", "client_mapping", "market_snapshot", "address_lookups", "snapshot_files"]
+TABLES = ["deal_state", "client_mapping", "market_snapshot", "address_lookups", "snapshot_files", "past_deals", "provider_regions"]
 
 
 @pytest.fixture(scope="session")

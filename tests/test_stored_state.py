@@ -8,11 +8,11 @@ import pytest
 from conftest import duckdb_over, normalize
 
 from pieceledger.operators import filters, reports
-from pieceledger.plans import snapshot_history, snapshot_members, stored_state
+from pieceledger.plans import content_spread, snapshot_history, snapshot_members, stored_state
 
 CHECKED = [
     (mod, name[: -len("_SQL")].lower(), getattr(mod, name))
-    for mod in (stored_state, snapshot_members, snapshot_history)
+    for mod in (stored_state, content_spread, snapshot_members, snapshot_history)
     for name in dir(mod)
     if name.endswith("_SQL") and name != "ACTIVE_SQL" and not name.startswith("_")
 ]
@@ -134,3 +134,23 @@ def test_pair_report_equals_aggregated_deal_pairs(spark, tables_dir):
     )
     report = stored_state.duplicate_deals_across_clients(spark, tables_dir)
     assert normalize(report.collect()) == normalize(direct.collect())
+
+
+def test_renewals_take_the_latest_earlier_deal(spark):
+    from pieceledger.operators.renewals import client_deal_renewals
+
+    # (deal_id, client, provider, start, end)
+    deals = [
+        (1, "A", "X", 0, 100), (2, "A", "Y", 50, 100), (3, "A", "Y", 100, 200), (4, "A", "X", 210, 300), (5, "A", "X", 211, 300),
+        (6, "B", "X", 100, 150), (7, "A", "X", 100, 100), (8, "A", "X", 199, 400),
+        (9, "C", "X", 0, 95), (10, "C", "X", 97, 300), (11, "C", "X", 100, 100),
+    ]
+    rows = [(d, "P", 8, True, c, p, s, e, 1, -1) for d, c, p, s, e in deals]
+    schema = (
+        "deal_id bigint, piece_cid string, piece_size bigint, verified_deal boolean, client string, provider string, "
+        "start_epoch int, end_epoch int, sector_start_epoch int, slash_epoch int"
+    )
+    found = client_deal_renewals(spark.createDataFrame(rows, schema), window=10).collect()
+    assert {r.deal_id: (r.previous_deal_id, r.gap_epochs, r.same_provider) for r in found} == {
+        3: (7, 0, False), 4: (3, 10, False), 7: (2, 0, False), 10: (9, 2, True), 11: (9, 5, True),
+    }
