@@ -8,10 +8,11 @@ amounts are never routed through floating point.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from pieceledger.config import INT32_MAX
+from pieceledger.session import REPEATED_NAMES
 
 # Whole text made of ASCII digits (\z, unlike $, does not accept a trailing newline).
 DIGITS = r"\A[0-9]+\z"
@@ -22,8 +23,11 @@ def parse_body(text: Column | str) -> Column:
 
     The parser stops after the first value, so the text is parsed as the first
     of two elements.  Only when nothing follows its value does the second
-    element, a hash of the text, stand in its place.
+    element, a hash of the text, stand in its place.  Of a repeated field name
+    the last value counts; the parser refuses such text unless the session allows
+    it, so it is allowed here whatever the caller has set.
     """
+    SparkSession.active().conf.set(REPEATED_NAMES, "true")
     text = F.col(text) if isinstance(text, str) else text
     seal = F.xxhash64(text).cast("string")
     pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')))

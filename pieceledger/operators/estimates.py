@@ -1,6 +1,6 @@
 """Cheap estimates and graph grouping over active deals.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), medians use
+Distinct counts are taken from deals reduced to their distinct ids, medians use
 the Greenwald-Khanna sketch behind ``percentile_approx``, and set overlap
 uses MinHash signatures with banded candidate search.  All of them are
 ordinary aggregations, merged map-side before each shuffle, so a client or
@@ -18,26 +18,32 @@ from pieceledger.config import SUM_TYPE
 from pieceledger.operators.reports import salted_self_join
 from pieceledger.session import checkpoint_root
 
-# Relative standard deviation asked of HyperLogLog++; 5% is well outside it.
-DISTINCT_RSD = 0.01
 # Rank accuracy of percentile_approx: rank error at most n / accuracy.
 PERCENTILE_ACCURACY = 100_000
 
 
 def approx_distinct_counts_per_piece(active: DataFrame) -> DataFrame:
-    return active.groupBy("piece_cid").agg(
-        F.count(F.lit(1)).alias("num_deals"),
-        F.sum(F.col("piece_size").cast(SUM_TYPE)).cast(SUM_TYPE).alias("total_piece_size"),
-        F.approx_count_distinct("client", DISTINCT_RSD).cast("double").alias("est_clients"),
-        F.approx_count_distinct("provider", DISTINCT_RSD).cast("double").alias("est_providers"),
+    """Clients and providers of every piece.
+
+    Most pieces have a handful of holders, where a sketch costs more than the
+    holders themselves and can be off by one in ten.  Deals are reduced to their
+    holders map-side, and those are counted.
+    """
+    held = active.groupBy("piece_cid", "client", "provider").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("piece_size").cast(SUM_TYPE)).alias("s")
+    )
+    return held.groupBy("piece_cid").agg(
+        F.sum("n").alias("num_deals"),
+        F.sum("s").cast(SUM_TYPE).alias("total_piece_size"),
+        F.count_distinct("client").cast("double").alias("est_clients"),
+        F.count_distinct("provider").cast("double").alias("est_providers"),
     )
 
 
 def approx_distinct_pieces_per_client(active: DataFrame) -> DataFrame:
-    return active.groupBy("client").agg(
-        F.count(F.lit(1)).alias("active_deals"),
-        F.approx_count_distinct("piece_cid", DISTINCT_RSD).cast("double").alias("est_pieces"),
-    )
+    """Pieces of every client, counted after deals are reduced to (client, piece) map-side."""
+    held = active.groupBy("client", "piece_cid").agg(F.count(F.lit(1)).alias("n"))
+    return held.groupBy("client").agg(F.sum("n").alias("active_deals"), F.count(F.lit(1)).cast("double").alias("est_pieces"))
 
 
 def approx_deal_duration_median(active: DataFrame) -> DataFrame:
@@ -112,7 +118,7 @@ def approx_client_overlap(active: DataFrame) -> DataFrame:
     # Clients with equal band values meet in one bucket; a crowded bucket
     # (many near-identical clients) is split by the salted join.
     candidates = (
-        salted_self_join(bands, ["band", "bucket"], [("client", "client1")], [("client", "client2")], "client")
+        salted_self_join(bands, ["band", "bucket"], [("client", "client1")], [("client", "client2")], "client", "client")
         .filter(F.col("client1") < F.col("client2"))
         .select("client1", "client2")
         .distinct()
@@ -127,7 +133,7 @@ def approx_client_overlap(active: DataFrame) -> DataFrame:
     return scored.select("client1", "client2", est).filter(F.col("est_similarity") >= REPORT_FROM)
 
 
-def share_components(active: DataFrame, max_rounds: int = 100) -> DataFrame:
+def share_components(active: DataFrame) -> DataFrame:
     """Connected components of clients linked by a common actively stored piece.
 
     The graph is kept bipartite (client - piece), so no pair of clients is
@@ -144,7 +150,7 @@ def share_components(active: DataFrame, max_rounds: int = 100) -> DataFrame:
     shared = cp.groupBy("piece_cid").agg(F.count(F.lit(1)).alias("_k")).filter("_k > 1").select("piece_cid")
     edges = cp.join(shared, "piece_cid").checkpoint()
     labels = edges.select("client").distinct().withColumn("label", F.col("client")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         piece_label = edges.join(labels, "client").groupBy("piece_cid").agg(F.min("label").alias("label"))
         spread = (
             edges.join(piece_label, "piece_cid")
@@ -164,8 +170,6 @@ def share_components(active: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = new.select("client", "label")
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     member = nodes.join(labels, "client", "left").select(
         "client", F.coalesce(F.col("label"), F.col("client")).alias("component")
     )

@@ -38,23 +38,25 @@ def upsert_deals(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     )
 
 
-def apply_order_by_id(snapshot_ids: DataFrame) -> DataFrame:
-    """Apply snapshots in ascending snapshot_id: (snapshot_id, step)."""
-    return snapshot_ids.select("snapshot_id", F.col("snapshot_id").cast("long").alias("step"))
-
-
 def apply_order_by_arrival(files: DataFrame) -> DataFrame:
     """Apply snapshots in the order their files landed, ties by snapshot_id."""
     w = Window.orderBy(F.col("arrived_at").asc(), F.col("snapshot_id").asc())
     return files.select("snapshot_id", F.row_number().over(w).cast("long").alias("step"))
 
 
+def _with_steps(incoming: DataFrame, order: DataFrame | None) -> DataFrame:
+    """``incoming`` with the apply step of each row's snapshot: its place in ``order``, else the snapshot id itself."""
+    if order is None:
+        return incoming.withColumn("step", F.col("snapshot_id").cast("long"))
+    return incoming.join(F.broadcast(order), "snapshot_id")
+
+
 def _apply_key(rows: DataFrame) -> F.Column:
     """Order of incoming rows: apply step, then position in the file when present."""
     return F.struct("step", "seq") if "seq" in rows.columns else F.struct("step")
 
 
-def merge_through(stored: DataFrame, incoming: DataFrame, order: DataFrame, last_step: int | None) -> DataFrame:
+def merge_through(stored: DataFrame, incoming: DataFrame, order: DataFrame | None, last_step: int | None) -> DataFrame:
     """State after applying, in ``order``, every snapshot with step <= ``last_step``.
 
     ``incoming`` holds deal rows tagged with ``snapshot_id``: either one row
@@ -64,9 +66,10 @@ def merge_through(stored: DataFrame, incoming: DataFrame, order: DataFrame, last
     which is what collapsing each snapshot and applying them in turn would
     give, with one shuffle instead of two.  ``order`` maps each snapshot to
     its apply step; it has one row per snapshot file, so it is broadcast.
+    Without it, snapshots are applied by ascending id.
     With ``last_step`` None, all snapshots are applied.
     """
-    steps = incoming.join(F.broadcast(order), "snapshot_id")
+    steps = _with_steps(incoming, order)
     if last_step is not None:
         steps = steps.filter(F.col("step") <= F.lit(int(last_step)))
     key = _apply_key(steps)
@@ -93,8 +96,12 @@ def _held(first: F.Column, last: F.Column, state: F.Column) -> F.Column:
     return F.transform(F.sequence(first, F.greatest(last, first)), lambda k: F.struct(k.alias("k"), state.alias("st")))
 
 
-def states_by_step(stored: DataFrame, incoming: DataFrame, order: DataFrame) -> DataFrame:
-    """The state after every apply step, as rows (step, fifteen deal columns).
+def states_by_step(
+    stored: DataFrame, incoming: DataFrame, last_step: int, proposal: list[str] = PROPOSAL_COLUMNS, order: DataFrame | None = None
+) -> DataFrame:
+    """The state after every apply step up to ``last_step``, as rows (step, deal_id, ``proposal`` and state columns).
+
+    Only the named proposal columns are read and carried along.
 
     Step 0 is the stored state.  ``incoming`` is as for ``merge_through``.
     A deal's incoming rows, ordered by (step, seq), each hold from their step
@@ -105,10 +112,8 @@ def states_by_step(stored: DataFrame, incoming: DataFrame, order: DataFrame) ->
     deal first appears), so the work is one shuffle of each side and linear
     in deals x steps.
     """
-    steps = incoming.join(F.broadcast(order), "snapshot_id")
-    # One row per snapshot file: reading its largest step is a tiny action.
-    last = order.agg(F.max("step")).first()[0]
-    max_step = F.lit(int(last or 0)).cast("long")
+    steps = _with_steps(incoming, order)
+    max_step = F.lit(int(last_step)).cast("long")
 
     key = _apply_key(steps)
     w = Window.partitionBy("deal_id").orderBy(key)
@@ -118,12 +123,12 @@ def states_by_step(stored: DataFrame, incoming: DataFrame, order: DataFrame) ->
         "step",
         F.struct(*STATE_COLUMNS).alias("_state"),
         F.lead("step").over(w).alias("_next"),
-        F.first(F.struct(*PROPOSAL_COLUMNS)).over(whole).alias("_p"),
+        F.first(F.struct(*proposal)).over(whole).alias("_p"),
         F.min("step").over(whole).alias("_first"),
         (F.row_number().over(w) == 1).alias("_is_first"),
     )
     s = stored.select(
-        "deal_id", F.struct(*PROPOSAL_COLUMNS).alias("_sp"), F.struct(*STATE_COLUMNS).alias("_ss")
+        "deal_id", F.struct(*proposal).alias("_sp"), F.struct(*STATE_COLUMNS).alias("_ss")
     )
     joined = s.join(spans, "deal_id", "full")
     end = F.coalesce(F.col("_next") - 1, max_step)
@@ -143,21 +148,21 @@ def states_by_step(stored: DataFrame, incoming: DataFrame, order: DataFrame) ->
     return rows.select(
         "deal_id",
         F.col("_r.k").alias("step"),
-        *[F.col(f"_prop.{c}").alias(c) for c in PROPOSAL_COLUMNS],
+        *[F.col(f"_prop.{c}").alias(c) for c in proposal],
         *[F.col(f"_r.st.{c}").alias(c) for c in STATE_COLUMNS],
     )
 
 
-def _numbered_rows(stored: DataFrame, collapsed: DataFrame, order: DataFrame) -> DataFrame:
+def _numbered_rows(stored: DataFrame, collapsed: DataFrame, order: DataFrame | None) -> DataFrame:
     """Every source row of a deal's state with its apply step: stored rows at step 0."""
-    steps = collapsed.join(F.broadcast(order), "snapshot_id").select("snapshot_id", "step", "deal_id", *STATE_COLUMNS)
+    steps = _with_steps(collapsed, order).select("snapshot_id", "step", "deal_id", *STATE_COLUMNS)
     base = stored.select(
         F.lit(None).cast("long").alias("snapshot_id"), F.lit(0).cast("long").alias("step"), "deal_id", *STATE_COLUMNS
     )
     return base.unionByName(steps)
 
 
-def state_versions(stored: DataFrame, collapsed: DataFrame, order: DataFrame) -> DataFrame:
+def state_versions(stored: DataFrame, collapsed: DataFrame, order: DataFrame | None) -> DataFrame:
     """Versions of each deal's state: (deal_id, valid_from, valid_to, state columns).
 
     Between its rows a deal's state is constant, so a version can only start

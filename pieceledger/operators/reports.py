@@ -111,33 +111,34 @@ def salted_self_join(
     left: list[tuple[str, str]],
     right: list[tuple[str, str]],
     salt_by: str,
+    party: str,
     hot_size: int | None = None,
 ) -> DataFrame:
     """``rows`` joined with themselves on ``keys``, with large groups split.
 
-    ``left`` and ``right`` name the (column, alias) pairs each side keeps.  A
-    group with more than ``hot_size`` rows is cut into ``b`` buckets: each
-    left row goes to one bucket (by a hash of ``salt_by``) and each right
-    row is copied into every bucket, so the pairs of a hot group are made by
-    ``b`` tasks instead of one, and every pair still appears exactly once.
+    ``left`` and ``right`` name the (column, alias) pairs each side keeps.
+    Callers keep pairs of different parties only, so groups of a single
+    ``party`` are dropped before the join.  A group with more than
+    ``hot_size`` rows is cut into ``b`` blocks by a hash of ``salt_by``, and
+    every two blocks meet under a key of their own: a task makes at most about
+    ``hot_size`` squared pairs of a group, and every pair appears exactly once.
     """
     hot = int(hot_size or HOT_PIECE_PARTIES)
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"))
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_k"), F.min(party).alias("_first"), F.max(party).alias("_last"))
+    sizes = sizes.filter("_first <> _last")
     buckets = sizes.select(*keys, F.greatest(F.lit(1), F.ceil(F.col("_k") / F.lit(hot))).cast("int").alias("_b"))
+    own = F.pmod(F.xxhash64(salt_by), F.col("_b")).cast("int")
+    every = F.explode(F.sequence(F.lit(0), F.col("_b") - 1))
     sized = rows.join(buckets, keys)
-    lhs = sized.select(
-        *keys, *[F.col(c).alias(a) for c, a in left], F.pmod(F.xxhash64(salt_by), F.col("_b")).cast("int").alias("_salt")
-    )
-    rhs = sized.select(
-        *keys, *[F.col(c).alias(a) for c, a in right], F.explode(F.sequence(F.lit(0), F.col("_b") - 1)).alias("_salt")
-    )
-    return lhs.join(rhs, [*keys, "_salt"])
+    lhs = sized.select(*keys, *[F.col(c).alias(a) for c, a in left], own.alias("_block1"), every.alias("_block2"))
+    rhs = sized.select(*keys, *[F.col(c).alias(a) for c, a in right], every.alias("_block1"), own.alias("_block2"))
+    return lhs.join(rhs, [*keys, "_block1", "_block2"])
 
 
 def _salted_pairs(totals: DataFrame, party: str) -> DataFrame:
     """(piece, party) totals joined with themselves on piece, parties different."""
     pairs = salted_self_join(
-        totals, ["piece_cid"], [(party, "p1"), ("n", "n1")], [(party, "p2"), ("n", "n2"), ("s", "s2")], party
+        totals, ["piece_cid"], [(party, "p1"), ("n", "n1")], [(party, "p2"), ("n", "n2"), ("s", "s2")], party, party
     )
     return pairs.filter(F.col("p1") != F.col("p2"))
 
@@ -190,6 +191,7 @@ def cross_client_matches(active: DataFrame) -> DataFrame:
         [("deal_id", "deal_id1"), ("client", "client1")],
         [("deal_id", "deal_id2"), ("client", "client2"), ("piece_size", "piece_size2")],
         "deal_id",
+        "client",
     ).filter(F.col("client1") != F.col("client2"))
     return pairs.select("piece_cid", "deal_id1", "client1", "deal_id2", "client2", "piece_size2")
 

@@ -63,7 +63,7 @@ def provider_client_bytes(active: DataFrame) -> DataFrame:
         "active_deals",
         "active_bytes",
         "distinct_pieces",
-        (F.col("active_bytes").cast("double") / F.col("_total").cast("double")).alias("share_of_provider"),
+        F.when(F.col("_total") != 0, F.col("active_bytes").cast("double") / F.col("_total").cast("double")).alias("share_of_provider"),
     )
 
 

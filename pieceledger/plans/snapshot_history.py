@@ -38,10 +38,6 @@ def _accepted(spark: SparkSession, base: str) -> DataFrame:
     return deals.validate_deals(tables.snapshot_members(spark, base, dedupe=False))
 
 
-def _order_by_id(spark: SparkSession, base: str) -> DataFrame:
-    return merge.apply_order_by_id(tables.snapshot_files(spark, base).select("snapshot_id"))
-
-
 def _order_by_arrival(spark: SparkSession, base: str) -> DataFrame:
     return merge.apply_order_by_arrival(tables.snapshot_files(spark, base))
 
@@ -62,7 +58,7 @@ def deal_state_as_of(spark: SparkSession, base: str, last_snapshot: int = 3) ->
     stored = tables.deal_state(spark, base)
     if int(last_snapshot) == 0:
         return stored
-    return merge.merge_through(stored, _accepted(spark, base), _order_by_id(spark, base), int(last_snapshot))
+    return merge.merge_through(stored, _accepted(spark, base), None, int(last_snapshot))
 
 
 def merged_state_final(spark: SparkSession, base: str) -> DataFrame:
@@ -70,16 +66,19 @@ def merged_state_final(spark: SparkSession, base: str) -> DataFrame:
     return merge.merge_through(tables.deal_state(spark, base), _accepted(spark, base), _order_by_arrival(spark, base), None)
 
 
-def _active_by_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    """(snapshot_id, deal row) for every deal active in the state after that snapshot."""
-    states = merge.states_by_step(tables.deal_state(spark, base), _accepted(spark, base), _order_by_id(spark, base))
-    order = _order_by_id(spark, base).join(_taken_epochs(spark, base), "snapshot_id")
-    tagged = states.join(F.broadcast(order), "step")
+def _active_by_snapshot(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """(snapshot_id, deal ``columns``) for every deal active in the state after that snapshot."""
+    taken = _taken_epochs(spark, base)
+    # One row per snapshot file: reading the largest id is a tiny action.
+    last = taken.agg(F.max("snapshot_id")).first()[0] or 0
+    needed = ["verified_deal", "end_epoch", *columns]
+    states = merge.states_by_step(tables.deal_state(spark, base), _accepted(spark, base), last, needed)
+    tagged = states.withColumnRenamed("step", "snapshot_id").join(F.broadcast(taken), "snapshot_id")
     return tagged.filter(filters.is_active(F.col("as_of_epoch")))
 
 
 def active_deals_by_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    active = _active_by_snapshot(spark, base)
+    active = _active_by_snapshot(spark, base, "piece_cid", "piece_size")
     counts = active.groupBy("snapshot_id").agg(
         F.count(F.lit(1)).alias("active_deals"),
         F.sum(F.col("piece_size").cast(SUM_TYPE)).cast(SUM_TYPE).alias("active_bytes"),
@@ -96,7 +95,7 @@ def active_deals_by_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def client_active_bytes_by_snapshot(spark: SparkSession, base: str) -> DataFrame:
-    return _active_by_snapshot(spark, base).groupBy("snapshot_id", "client").agg(
+    return _active_by_snapshot(spark, base, "client", "piece_cid", "piece_size").groupBy("snapshot_id", "client").agg(
         F.count(F.lit(1)).alias("active_deals"),
         F.sum(F.col("piece_size").cast(SUM_TYPE)).cast(SUM_TYPE).alias("active_bytes"),
         F.count_distinct("piece_cid").alias("distinct_pieces"),
@@ -109,7 +108,7 @@ def provider_active_bytes_by_snapshot(spark: SparkSession, base: str) -> DataFra
     The provider-side twin of ``client_active_bytes_by_snapshot``: it shows
     which providers gain or lose active storage as snapshots are applied.
     """
-    return _active_by_snapshot(spark, base).groupBy("snapshot_id", "provider").agg(
+    return _active_by_snapshot(spark, base, "provider", "client", "piece_size").groupBy("snapshot_id", "provider").agg(
         F.count(F.lit(1)).alias("active_deals"),
         F.sum(F.col("piece_size").cast(SUM_TYPE)).cast(SUM_TYPE).alias("active_bytes"),
         F.count_distinct("client").alias("distinct_clients"),
@@ -118,7 +117,7 @@ def provider_active_bytes_by_snapshot(spark: SparkSession, base: str) -> DataFra
 
 def duplicate_pieces_by_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """The per-piece duplicate report as of each snapshot, keyed by snapshot."""
-    active = _active_by_snapshot(spark, base)
+    active = _active_by_snapshot(spark, base, "piece_cid", "piece_size", "client", "provider")
     per_party = active.groupBy("snapshot_id", "piece_cid", "client", "provider").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("piece_size").cast(SUM_TYPE)).alias("s"),
@@ -133,7 +132,7 @@ def duplicate_pieces_by_snapshot(spark: SparkSession, base: str) -> DataFrame:
 
 
 def deal_state_history(spark: SparkSession, base: str) -> DataFrame:
-    return merge.state_versions(tables.deal_state(spark, base), _collapsed(spark, base), _order_by_id(spark, base))
+    return merge.state_versions(tables.deal_state(spark, base), _collapsed(spark, base), None)
 
 
 def state_regressions(spark: SparkSession, base: str) -> DataFrame:
@@ -165,21 +164,17 @@ def proposal_conflicts(spark: SparkSession, base: str, snapshot_id: int = 6) ->
 
 def new_clients_per_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Clients of accepted members seen neither in the stored state nor in an earlier snapshot."""
-    accepted = _accepted(spark, base).select("snapshot_id", "client", "deal_id")
-    first_seen = accepted.groupBy("client").agg(F.min("snapshot_id").alias("snapshot_id"))
+    per_snapshot = _accepted(spark, base).groupBy("client", "snapshot_id").agg(F.count_distinct("deal_id").alias("deals"))
+    first_seen = per_snapshot.groupBy("client").agg(F.min(F.struct("snapshot_id", "deals")).alias("_first"))
     known = tables.deal_state(spark, base).select("client")
-    first_seen = first_seen.join(known, "client", "left_anti")
-    return accepted.join(first_seen, ["client", "snapshot_id"]).groupBy("snapshot_id", "client").agg(
-        F.count_distinct("deal_id").alias("deals")
-    )
+    return first_seen.join(known, "client", "left_anti").select("_first.snapshot_id", "client", "_first.deals")
 
 
 def provider_onboarding_by_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Per snapshot and provider, the deal ids seen for the first time."""
-    collapsed = _collapsed(spark, base)
-    first = collapsed.groupBy("deal_id").agg(F.min("snapshot_id").alias("snapshot_id"))
-    first = first.join(tables.deal_state(spark, base).select("deal_id"), "deal_id", "left_anti")
-    new = collapsed.join(first, ["deal_id", "snapshot_id"])
+    proposal = F.struct("snapshot_id", "provider", "piece_size", "verified_deal")
+    first = _accepted(spark, base).groupBy("deal_id").agg(F.min_by(proposal, F.struct("snapshot_id", "seq")).alias("_first"))
+    new = first.join(tables.deal_state(spark, base).select("deal_id"), "deal_id", "left_anti").select("_first.*")
     return new.groupBy("snapshot_id", "provider").agg(
         F.count(F.lit(1)).alias("new_deals"),
         F.sum(F.col("piece_size").cast(SUM_TYPE)).cast(SUM_TYPE).alias("new_bytes"),

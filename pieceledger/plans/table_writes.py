@@ -25,17 +25,23 @@ CLUSTER_ROWS_PER_FILE = 1_000_000
 def write_clustered(state: DataFrame, path: str, rows_per_file: int = CLUSTER_ROWS_PER_FILE) -> None:
     """Store deals range-partitioned and sorted by piece, with Bloom filters on client and provider.
 
-    ``repartitionByRange`` gives each file a disjoint range of piece ids, so
-    min/max statistics prune a piece lookup to one file; sorting by client
+    ``repartitionByRange`` gives each file its own range of piece ids, so
+    min/max statistics prune a piece lookup to one file.  Only a piece with more
+    deals than a file holds is spread over several.  Sorting by client
     inside a file tightens its row-group statistics, and Parquet Bloom
     filters make equality lookups by client or provider skip row groups.
     The partition count follows the row count, computed by the engine.
     """
     rows = state.count()
     parts = max(1, -(-rows // int(rows_per_file)))
+    sizes = state.groupBy("piece_cid").agg(F.ceil(F.count(F.lit(1)) / F.lit(int(rows_per_file))).alias("_shares"))
+    large = sizes.filter("_shares > 1")
     (
-        state.repartitionByRange(parts, "piece_cid")
+        state.join(large, "piece_cid", "left")
+        .withColumn("_share", F.pmod(F.xxhash64("deal_id"), F.coalesce("_shares", F.lit(1))))
+        .repartitionByRange(parts, "piece_cid", "_share")
         .sortWithinPartitions("piece_cid", "client", "provider")
+        .select(*state.columns)
         .write.mode("errorifexists")
         .option("parquet.bloom.filter.enabled#client", "true")
         .option("parquet.bloom.filter.enabled#provider", "true")
@@ -89,7 +95,7 @@ def land_snapshots(members: DataFrame, landing_path: str, quarantine_path: str)
     )
     for df, path in ((accepted, landing_path), (rejected, quarantine_path)):
         (
-            df.repartition("snapshot_id")
+            df.repartitionByRange("snapshot_id", "seq")  # a large snapshot is written by several tasks
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_id")

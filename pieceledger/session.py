@@ -6,6 +6,9 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Lets a JSON object name a field twice, as valid JSON may; the last value counts.
+REPEATED_NAMES = "spark.sql.variant.allowDuplicateKeys"
+
 # Settings the jobs rely on.  Shuffle partitions are left to the cluster
 # profile; AQE coalesces small ones and splits skewed join partitions.
 RECOMMENDED_CONF = {
@@ -14,6 +17,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    REPEATED_NAMES: "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
 
@@ -32,11 +36,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     It is the session's ``spark.checkpoint.dir``, a folder every executor can
-    reach.  Only when the session names none (a local test session) is one
-    set, under the session's warehouse folder.
+    reach.  Only a session on one machine may leave it unset; the folder then
+    lies under the session's warehouse folder.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
     root = configured or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_pieceledger"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

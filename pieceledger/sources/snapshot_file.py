@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from pieceledger.functions.json_values import parse_body
 from pieceledger.session import checkpoint_root
 
 # Escape sequences (a backslash and the character after it), removed before counting quotes.
@@ -81,7 +82,7 @@ def _prefix(
         F.row_number().over(by_split).alias("_split_rank"),
         F.count(F.lit(1)).over(Window.partitionBy("_file")).alias("_splits"),
     )
-    joined = df.join(F.broadcast(splits.select(*_FILE, "_offset", "_split_rank")), _FILE)
+    joined = df.join(splits.select(*_FILE, "_offset", "_split_rank"), _FILE)
     joined = joined.withColumn(name, F.col("_in_block") + F.col("_offset")).drop("_in_block", "_offset")
     return joined, splits
 
@@ -174,7 +175,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     release()
 
     bad = parsed.filter(
-        ~F.col("_shaped") | F.col("deal_key").isNull() | F.try_parse_json(F.col("value")).isNull()
+        ~F.col("_shaped") | F.col("deal_key").isNull() | parse_body("value").isNull()
     ).limit(1).collect()
     if bad:
         raise ValueError(f"snapshot file {bad[0]['_file']} has a malformed member near position {bad[0]['_member']}")

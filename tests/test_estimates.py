@@ -149,7 +149,7 @@ def test_components_on_a_long_chain(spark):
     n = 40
     rows = [(f"c{i:02d}", f"p{i}") for i in range(n - 1)] + [(f"c{i + 1:02d}", f"p{i}") for i in range(n - 1)]
     active = spark.createDataFrame(rows, "client string, piece_cid string")
-    got = {tuple(r) for r in estimates.share_components(active, max_rounds=12).collect()}
+    got = {tuple(r) for r in estimates.share_components(active).collect()}
     assert got == {(f"c{i:02d}", "c00", n) for i in range(n)}
 
 

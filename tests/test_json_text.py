@@ -2,14 +2,20 @@
 
 import pytest
 
-from pieceledger.functions.json_values import parse_body
+from pieceledger.functions.json_values import json_string, parse_body
 
 
 @pytest.mark.parametrize(
     ("text", "valid"),
-    [('{"a": 1}', True), (' {"a": [1, "x,]"]}\n', True), ('{"a": 1} junk', False), ('{"a": 1}}', False), ('{"a": 1}{"a": 2}', False), ('{"a": 1},', False), ('{"a": 1}, {"b": 2}', False), ('{"a": 1}]', False), ("", False), (None, False)],
+    [('{"a": 1}', True), (' {"a": [1, "x,]"]}\n', True), ('{"a": 1, "a": 2}', True), ("null", True), ('{"a": 1} junk', False), ('{"a": 1}}', False), ('{"a": 1}{"a": 2}', False), ('{"a": 1},', False), ('{"a": 1}, {"b": 2}', False), ('{"a": 1}]', False), ("", False), (None, False)],
 )
 def test_whole_text_must_be_json(spark, text, valid):
     # The broken texts are made up for the test.
     row = spark.createDataFrame([(text,)], "body string").select(parse_body("body").isNotNull().alias("ok")).first()
     assert row.ok == valid
+
+
+def test_last_value_of_a_repeated_name_counts(spark):
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    row = spark.createDataFrame([('{"a": "x", "a": "y"}',)], "body string").select(json_string(parse_body("body"), "$.a").alias("a")).first()
+    assert row.a == "y"

@@ -63,5 +63,5 @@ def test_closed_form_equals_sequence(spark, incoming, stored_ids, order):
     collapsed = deals.collapse_repeated_keys(accepted)
     got2 = sorted(tuple(r) for r in merge.merge_through(stored, collapsed, steps, None).select(*DEAL_COLUMNS).collect())
     assert got2 == want
-    by_step = merge.states_by_step(stored, accepted, steps).filter(f"step = {len(order)}").drop("step")
+    by_step = merge.states_by_step(stored, accepted, len(order), order=steps).filter(f"step = {len(order)}").drop("step")
     assert sorted(tuple(r) for r in by_step.select(*DEAL_COLUMNS).collect()) == want

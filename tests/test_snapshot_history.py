@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pieceledger.config import DEAL_COLUMNS, STATE_COLUMNS
 from pieceledger.functions.epochs import timestamp_to_epoch
-from pieceledger.operators import deals, merge
+from pieceledger.operators import deals, filters, merge, reports, storage
 from pieceledger.plans import snapshot_history as h
 from pieceledger.sources import tables
 
@@ -161,3 +161,14 @@ def test_upsert_never_changes_stored_proposals(spark, tables_dir):
     before = {r[0]: tuple(r[1:]) for r in stored.select(*proposal).collect()}
     after = {r[0]: tuple(r[1:]) for r in merged.select(*proposal).collect()}
     assert all(after[d] == p for d, p in before.items())
+
+
+def test_reports_by_snapshot_equal_reports_on_that_state(spark, tables_dir):
+    k = 3
+    taken = {r.snapshot_id: r.taken_epoch for r in h.timestamp_to_epoch(spark, tables_dir).collect()}
+    active = filters.active_deals(h.deal_state_as_of(spark, tables_dir, k), taken[k]).cache()
+    pieces = h.duplicate_pieces_by_snapshot(spark, tables_dir).filter(F.col("snapshot_id") == k).drop("snapshot_id")
+    assert normalize(pieces.collect()) == normalize(reports.duplicate_deals_per_cid(active).collect())
+    columns = ["client", "active_deals", "active_bytes", "distinct_pieces"]
+    clients = h.client_active_bytes_by_snapshot(spark, tables_dir).filter(F.col("snapshot_id") == k)
+    assert normalize(clients.select(columns).collect()) == normalize(storage.client_active_storage(active).select(columns).collect())

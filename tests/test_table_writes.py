@@ -96,3 +96,19 @@ def test_quarantine_partition_replaced_on_rerun(spark, tables_dir, tmp_path):
     quarantined = spark.read.parquet(store.quarantine_path).filter("snapshot_id = 6")
     want = deals.quarantine_deals(members)
     assert quarantined.count() == want.count()
+
+
+def test_large_groups_are_written_by_several_tasks(spark, tables_dir, tmp_path):
+    state = tables.deal_state(spark, tables_dir).withColumn("piece_cid", F.lit("one piece"))
+    table_writes.write_clustered(state, str(tmp_path / "clustered"), rows_per_file=100)
+    files = lambda path: spark.read.parquet(str(path)).select(F.input_file_name()).distinct().count()
+    assert files(tmp_path / "clustered") > 1
+    assert normalize(spark.read.parquet(str(tmp_path / "clustered")).collect()) == normalize(state.collect())
+
+    members = tables.snapshot_members(spark, tables_dir).filter("snapshot_id = 2")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # small partitions stay apart
+    try:
+        table_writes.land_snapshots(members, str(tmp_path / "landing"), str(tmp_path / "quarantine"))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert files(tmp_path / "landing") > 1
