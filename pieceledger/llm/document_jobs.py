@@ -94,7 +94,7 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """For every document its class of near-duplicates and how many documents share four fifths of its five-word runs."""
-    return shingle_join.find_near_duplicates(documents(spark, base))
+    return shingle_join.find_near_duplicates(documents(spark, base)).select("doc_id", "class_id", "links", "kept")
 
 
 def without_personal_data(spark: SparkSession, base: str, key: bytes = b"replace this key") -> DataFrame:

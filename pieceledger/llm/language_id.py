@@ -24,9 +24,11 @@ from pieceledger.llm.stored import with_fields
 
 UNDETERMINED = "und"
 #: Bounds of the training sample: texts per language, characters taken from
-#: each of them, and bytes of each dictionary.
+#: each of them, shares of a language that are sampled apart before they are
+#: sampled together, and bytes of each dictionary.
 SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 400
+SAMPLE_SHARES = 256
 DICTIONARY_BYTES = 32_768
 #: A decision is rejected when the second-best encoding is larger by less than this share.
 MIN_MARGIN = 0.002
@@ -49,12 +51,14 @@ def learn_dictionaries(labelled: DataFrame, text_column: str = "text", lang_colu
     teach nothing.
     """
     text, lang = F.col(text_column), F.col(lang_column)
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
     sample = (
         labelled.filter(text.isNotNull() & lang.isNotNull())
         .select(lang.cast("string").alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text"))
-        .withColumn("place", F.row_number().over(order)).filter(F.col("place") <= sample_texts)
+        .withColumn("draw", F.xxhash64("text")).withColumn("share", F.pmod("draw", F.lit(SAMPLE_SHARES)))
     )
+    for group in (["lang", "share"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy(F.xxhash64("draw"), "text")
+        sample = sample.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= sample_texts)
     parts: dict[str, list[str]] = {}
     for row in sorted(sample.collect(), key=lambda r: (r["lang"], r["place"])):
         parts.setdefault(row["lang"], []).append(letters_only(row["text"]))

@@ -205,18 +205,20 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, class_id (the smallest id of its class), links (documents at least this similar).
+    """One row per row of ``docs``: id, class_id (the smallest id of its class), links (documents at least this similar), row_key, kept.
 
     A class holds all documents connected by links.  Repeated rows link to each
-    other like any other copies.
+    other like any other copies.  One text of each class is ``kept``, under its
+    smallest id; ``row_key`` (xxhash64 of id and text) tells texts with the same id apart.
     """
     source = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).withColumn("row_key", F.xxhash64("id", "text"))
     described = source.mapInArrow(_describe, with_fields(source.select("id", "row_key").schema, "shingles bigint, `set` bigint, signature binary"))
     described = stored(described, "text-signatures")
-    rows = described.select("id", "shingles", "set")
+    rows = described.select("id", "row_key", "shingles", "set")
+    first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_key")).alias("first")
     sets = stored(
         described.filter("shingles > 0").groupBy("set")
-        .agg(F.count("*").alias("docs"), F.min("id").alias("first_id"), F.min("row_key").alias("row_key"), F.min("signature").alias("signature")),
+        .agg(F.count("*").alias("docs"), first, F.min("row_key").alias("row_key"), F.min("signature").alias("signature")),
         "text-sets",
     )
 
@@ -240,15 +242,17 @@ def find_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, id_col
         "compared-texts",
     )
     classes = connected_components(compared.filter("`set` <> leader").select(F.col("set").alias("a"), F.col("leader").alias("b")))
-    smallest = classes.join(sets.select(F.col("set").alias("node"), "first_id"), "node").groupBy("component").agg(F.min("first_id").alias("class_id"))
+    smallest = classes.join(sets.select(F.col("set").alias("node"), "first"), "node").groupBy("component").agg(F.min("first").alias("class_first"))
     linked = (
-        classes.join(smallest, "component").select(F.col("node").alias("set"), "class_id")
+        classes.join(smallest, "component").select(F.col("node").alias("set"), "class_first")
         .join(compared.groupBy("set").agg(F.sum("links").alias("links")), "set")
     )
-    by_set = sets.select("set", "docs", "first_id").join(linked, "set", "left").select(
-        "set", F.coalesce("class_id", "first_id").alias("class_id"), (F.coalesce("links", F.lit(0)) + F.col("docs") - 1).alias("links"),
+    by_set = sets.select("set", "docs", "first").join(linked, "set", "left").select(
+        "set", F.coalesce("class_first", "first").alias("first"), (F.coalesce("links", F.lit(0)) + F.col("docs") - 1).alias("links"),
     )
-    return rows.join(by_set, (rows["set"] == by_set["set"]) & (rows["shingles"] > 0), "left").select(
-        F.col("id").alias(id_column), F.when(F.col("shingles") > 0, F.col("class_id")).otherwise(F.col("id")).alias("class_id"),
-        F.coalesce("links", F.lit(0)).cast("long").alias("links"),
+    in_class = F.col("shingles") > 0
+    return rows.join(by_set, (rows["set"] == by_set["set"]) & in_class, "left").select(
+        F.col("id").alias(id_column), F.when(in_class, F.col("first.id")).otherwise(F.col("id")).alias("class_id"),
+        F.coalesce("links", F.lit(0)).cast("long").alias("links"), "row_key",
+        (~in_class | (F.col("id").eqNullSafe(F.col("first.id")) & (F.col("row_key") == F.col("first.row_key")))).alias("kept"),
     )
