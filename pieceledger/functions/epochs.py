@@ -54,3 +54,8 @@ def current_epoch(now_seconds: float | None = None) -> int:
 
     seconds = int(time.time() if now_seconds is None else now_seconds)
     return (seconds - GENESIS_UNIX_SECONDS) // EPOCH_SECONDS
+
+
+def epoch_argument(text: str) -> int:
+    """An epoch given on the command line: a number, or ``now``."""
+    return current_epoch() if text == "now" else int(text)

@@ -9,14 +9,17 @@ Steps, each safe to run again after a stop at any point:
    the result as a new version.  Re-running on the same snapshot commits an
    identical state, since the merge is idempotent.
 4. Look up every client that still has no address (stored or incoming, once
-   each), write the replies once, and append the successes to the mapping.
-   Clients mapped by an earlier, interrupted run are skipped.
+   each), in steps: each step's replies are written once and its successes
+   appended to the mapping before the next step asks.  Clients mapped by an
+   earlier, interrupted run are skipped.
+5. With an as-of epoch, rebuild the stored report of duplicate pieces.
 
 Command line::
 
     spark-submit --py-files pieceledger.zip pieceledger/plans/import_job.py \
         (--snapshot-file <json or json.zst> | --members <parquet>) \
-        --store <folder> --snapshot-id <k> [--endpoint <url>]
+        --store <folder> --snapshot-id <k> [--as-of <epoch or now>] \
+        [--endpoint <url> --lookups-at-once <n>]
 """
 
 from __future__ import annotations
@@ -28,13 +31,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pieceledger.operators import clients, deals, merge
+from pieceledger.functions.epochs import epoch_argument
+from pieceledger.operators import clients, deals, filters, merge, reports
 from pieceledger.plans.client_addresses import append_to_mapping
+from pieceledger.plans.table_writes import store_report_once
 from pieceledger.sources.snapshot_file import read_members
 from pieceledger.sources.store import Store
 
 # The account-key service tolerates this many concurrent callers.
 LOOKUP_PARALLELISM = 8
+# Clients each caller asks for in one step: as many calls as a lost task can repeat.
+LOOKUPS_PER_CALLER = 500
 
 
 @dataclass
@@ -84,17 +91,26 @@ def resolve_addresses(
     attach: Callable[[DataFrame], DataFrame] | None = None,
     parallelism: int = LOOKUP_PARALLELISM,
 ) -> tuple[int, int]:
-    """Step 4: look up unmapped clients once, record replies, append successes."""
-    mapping = store.read_mapping()
-    wanted = clients.clients_to_resolve(stored, members, mapping)
+    """Step 4: look up unmapped clients once, record replies, append successes; returns (asked, appended)."""
+    wanted = clients.clients_to_resolve(stored, members, store.read_mapping())
     if attach is not None:
         wanted = attach(wanted)
-    replies = clients.record_replies(
-        clients.lookup_client_addresses(wanted, resolver, parallelism), store.new_lookup_path()
-    )
-    resolved = clients.resolved_from_replies(replies)
-    appended = append_to_mapping(store.spark, store.mapping_path, resolved)
-    return replies.count(), appended.count()
+    folder = store.new_lookup_path()
+    wanted.write.parquet(f"{folder}/requests")
+    wanted = store.spark.read.schema(wanted.schema).parquet(f"{folder}/requests")
+    asked, appended = wanted.count(), 0
+    steps = -(-asked // (parallelism * LOOKUPS_PER_CALLER))
+    for step in range(steps):
+        part = wanted.filter(F.pmod(F.xxhash64("client"), F.lit(steps)) == step)
+        replies = clients.record_replies(clients.lookup_client_addresses(part, resolver, parallelism), f"{folder}/replies/step={step}")
+        appended += append_to_mapping(store.spark, store.mapping_path, clients.resolved_from_replies(replies)).count()
+    return asked, appended
+
+
+def refresh_duplicate_report(store: Store, as_of_epoch: int) -> None:
+    """Rebuild the per-piece duplicate report from the latest state, as a new stored version."""
+    active = filters.active_deals(store.read_state(), as_of_epoch)
+    store_report_once(reports.duplicate_deals_per_cid(active), store.report_path("duplicate_deals_per_cid"), refresh=True)
 
 
 def import_snapshot(
@@ -105,6 +121,8 @@ def import_snapshot(
     attach: Callable[[DataFrame], DataFrame] | None = None,
     initial_state: DataFrame | None = None,
     initial_mapping: DataFrame | None = None,
+    lookups_at_once: int = LOOKUP_PARALLELISM,
+    report_as_of_epoch: int | None = None,
 ) -> ImportReport:
     """The whole import of one snapshot's members into ``store``."""
     store.bootstrap(initial_state, initial_mapping)
@@ -113,7 +131,9 @@ def import_snapshot(
     version, counts = apply_snapshot(store, members, snapshot_id)
     looked_up = resolved = 0
     if resolver is not None:
-        looked_up, resolved = resolve_addresses(store, stored_before, members, resolver, attach)
+        looked_up, resolved = resolve_addresses(store, stored_before, members, resolver, attach, lookups_at_once)
+    if report_as_of_epoch is not None:
+        refresh_duplicate_report(store, report_as_of_epoch)
     return ImportReport(
         snapshot_id=int(snapshot_id),
         members_read=int(counts["read"]),
@@ -134,6 +154,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--snapshot-id", type=int, required=True)
     parser.add_argument("--endpoint", help="JSON-RPC endpoint of the account-key service")
     parser.add_argument("--timeout", type=float, default=30.0)
+    parser.add_argument("--lookups-at-once", type=int, default=LOOKUP_PARALLELISM, help="Concurrent callers of the service")
+    parser.add_argument("--as-of", type=epoch_argument, help="Rebuild the duplicate report as of this epoch, or 'now'")
     args = parser.parse_args(argv)
     from pieceledger.session import build_session
 
@@ -143,7 +165,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         members = spark.read.parquet(args.members).filter(F.col("snapshot_id") == args.snapshot_id)
     resolver = clients.json_rpc_resolver(args.endpoint, args.timeout) if args.endpoint else None
-    print(import_snapshot(Store(spark, args.store), members, args.snapshot_id, resolver))
+    print(import_snapshot(Store(spark, args.store), members, args.snapshot_id, resolver, lookups_at_once=args.lookups_at_once, report_as_of_epoch=args.as_of))
 
 
 if __name__ == "__main__":

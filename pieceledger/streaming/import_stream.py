@@ -22,9 +22,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pieceledger.operators import clients, filters, reports
+from pieceledger.operators import clients
 from pieceledger.plans import import_job
-from pieceledger.plans.table_writes import store_report_once
 from pieceledger.sources.store import Store, committed
 
 MANIFEST_SCHEMA = "snapshot_id bigint, path string"
@@ -38,9 +37,12 @@ def announce_snapshot(
     The file is created whole (never appended to), so the stream never sees
     a partial manifest.  ``arrived_at_ms`` sets its modification time, which
     is the order the stream applies snapshots in; by default it is now.
+    Manifests with equal times are taken as the file system lists them.  Names
+    hold the id with leading zeros, so a listing by name (HDFS, object stores)
+    is in id order.
     """
     jvm = spark.sparkContext._jvm
-    note = jvm.org.apache.hadoop.fs.Path(f"{manifest_dir.rstrip('/')}/snapshot-{int(snapshot_id)}.json")
+    note = jvm.org.apache.hadoop.fs.Path(f"{manifest_dir.rstrip('/')}/snapshot-{int(snapshot_id):019d}.json")
     fs = note.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = fs.create(note, False)
     out.write(bytearray(json.dumps({"snapshot_id": int(snapshot_id), "path": path}).encode() + b"\n"))
@@ -86,10 +88,7 @@ def run_import_stream(
             if resolver is not None:
                 import_job.resolve_addresses(store, stored_before, members, resolver, attach)
             if report_as_of_epoch is not None:
-                active = filters.active_deals(store.read_state(), report_as_of_epoch)
-                store_report_once(
-                    reports.duplicate_deals_per_cid(active), store.report_path("duplicate_deals_per_cid"), refresh=True
-                )
+                import_job.refresh_duplicate_report(store, report_as_of_epoch)
         spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("errorifexists").parquet(
             _done_marker(checkpoint_location, batch_id)
         )

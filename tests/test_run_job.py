@@ -36,3 +36,11 @@ def test_current_epoch():
     from pieceledger.functions.epochs import current_epoch
 
     assert current_epoch(1598306400 + 30 * 7 + 29) == 7
+
+
+def test_runner_stores_reports_once(spark, data_root, tmp_path):
+    arguments = ["store_duplicate_reports", "--tables", os.path.join(data_root, "sf0.01"), "--out", str(tmp_path)]
+    run_job.main(arguments)
+    before = {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
+    run_job.main([*arguments, "--as-of", "3100000"])
+    assert before and before == {p: p.stat().st_mtime_ns for p in tmp_path.rglob("*.parquet")}
