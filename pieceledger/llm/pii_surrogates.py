@@ -53,6 +53,8 @@ DIGITS = "0123456789"
 #: Letters of each script that may take each other's place.
 ALPHABETS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
 LETTERS = ["abcdefghijklmnopqrstuvwxyz", DIGITS]
+#: Country codes of two digits; those of one digit are 1 and 7, all others have three.
+TWO_DIGIT_COUNTRIES = frozenset("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
 
 
 class Finding(NamedTuple):
@@ -140,22 +142,32 @@ def _card(value: str, permute: Permutation) -> str:
 
 
 def _phone(value: str, permute: Permutation) -> str:
-    country = re.match(r"\+\d{1,3}(?=\D)|\+\d|", value)[0]
-    rest = value[len(country) :]
-    digits = re.sub(r"\D", "", rest)
+    digits = re.sub(r"\D", "", value)
+    country = digits[: _country_size(digits)] if value[0] == "+" else ""
+    digits = digits[len(country) :]
     lead = ["23456789", "01"]
     first = next(a for a in lead if digits[0] in a)
     number = permute(first.index(digits[0]) * 10 ** (len(digits) - 1) + int(digits[1:]), len(first) * 10 ** (len(digits) - 1), f"phone{country}{len(digits)}{first}")
     head, tail = divmod(number, 10 ** (len(digits) - 1))
-    return country + _refill(rest, first[head] + str(tail).zfill(len(digits) - 1))
+    return _refill(value, country + first[head] + str(tail).zfill(len(digits) - 1))
+
+
+def _country_size(digits: str) -> int:
+    """How many digits the country code at the start of an international number has; no code begins another."""
+    return 1 if digits[0] in "17" else 2 if digits[:2] in TWO_DIGIT_COUNTRIES else 3
 
 
 def _address(value: str, permute: Permutation) -> str:
     parts = [int(x) for x in value.split(".")]
-    if max(parts) > 255:
-        return _refill(value, permuted_text("".join(value.split(".")), [DIGITS], permute, f"address{[len(x) for x in value.split('.')]}"))
-    number = permute(int.from_bytes(bytes(parts)), 1 << 32, "address")
-    return ".".join(map(str, number.to_bytes(4)))
+    if max(parts) <= 255:
+        number = permute(int.from_bytes(bytes(parts)), 1 << 32, "address")
+        return ".".join(map(str, number.to_bytes(4)))
+    # Not an address of the network; another one of that sort takes its place.
+    while True:
+        number = permute(int("".join(f"{x:03d}" for x in parts)), 10**12, "numbers")
+        parts = [number // 1000**k % 1000 for k in (3, 2, 1, 0)]
+        if max(parts) > 255:
+            return ".".join(map(str, parts))
 
 
 def _account(value: str, permute: Permutation) -> str:
@@ -181,7 +193,9 @@ def _canonical(kind: str, value: str) -> str:
     """The form in which two mentions of one value are equal."""
     if kind in ("email", "name"):
         return value.lower()
-    return value if kind == "address" else re.sub(r"[^\w+]", "", value)
+    if kind == "address":
+        return ".".join(str(int(x)) for x in value.split("."))
+    return re.sub(r"[^\w+]", "", value)
 
 
 def surrogates(text: str, permute: Permutation) -> tuple[str, list[Finding]]:
@@ -193,8 +207,11 @@ def surrogates(text: str, permute: Permutation) -> tuple[str, list[Finding]]:
     found, out, at = [], [], 0
     for start, end, kind in sorted(spans):
         if start >= at:
-            new = MAKERS[kind](text[start:end], permute)
-            found.append(Finding(start, end, kind, _canonical(kind, text[start:end]), _canonical(kind, new)))
+            old = text[start:end]
+            if kind not in ("email", "name") and not old.isascii():
+                old = re.sub(r"\d", lambda m: str(int(m[0])), old)  # digits of other scripts
+            new = MAKERS[kind](old, permute)
+            found.append(Finding(start, end, kind, _canonical(kind, old), _canonical(kind, new)))
             out += [text[at:start], new]
             at = end
     return "".join([*out, text[at:]]), found
