@@ -44,7 +44,7 @@ def letters_only(text: str) -> str:
 
 
 def learn_dictionaries(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", sample_texts: int = SAMPLE_TEXTS) -> dict[str, bytes]:
-    """One dictionary per language, from a repeatable sample of the labelled rows.
+    """One dictionary per language, from a repeatable sample of the different labelled excerpts.
 
     Only the sample reaches the driver: at most ``sample_texts`` excerpts of
     ``SAMPLE_CHARS`` characters for each language.  Rows without text or label
@@ -54,6 +54,7 @@ def learn_dictionaries(labelled: DataFrame, text_column: str = "text", lang_colu
     sample = (
         labelled.filter(text.isNotNull() & lang.isNotNull())
         .select(lang.cast("string").alias("lang"), F.substring(text, 1, SAMPLE_CHARS).alias("text"))
+        .distinct()  # copies have the same place in the draw and would fill a dictionary
         .withColumn("draw", F.xxhash64("text")).withColumn("share", F.pmod("draw", F.lit(SAMPLE_SHARES)))
     )
     for group in (["lang", "share"], ["lang"]):
