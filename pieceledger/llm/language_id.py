@@ -4,7 +4,9 @@ A text in some language compresses best with a dictionary of that language.
 For every language a raw-content zstandard dictionary is built from a bounded
 sample of labelled texts.  A text is encoded once per dictionary, and the
 language of the smallest encoding wins.  When the two smallest encodings are
-nearly the same size, the decision is marked as rejected.
+nearly the same size, the decision is marked as rejected.  A long text is encoded
+in segments that each start from the dictionary, so the right language's lead
+grows with the text.
 
 Texts that are null or hold no letter get the language ``und``, score 0, and
 are rejected.
@@ -30,11 +32,13 @@ SAMPLE_TEXTS = 400
 SAMPLE_CHARS = 400
 SAMPLE_SHARES = 256
 DICTIONARY_BYTES = 32_768
+#: Bytes of text that are encoded from one start of the dictionary.
+SEGMENT_BYTES = 32_768
 #: A decision is rejected when the second-best encoding is larger by less than this share.
 MIN_MARGIN = 0.002
 
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
-# The fast strategy with short matches; windows reach over the dictionary and a long text.
+# The fast strategy with short matches; windows reach over the dictionary and a segment.
 _PARAMETERS = {"window_log": 18, "hash_log": 16, "chain_log": 16, "min_match": 4, "target_length": 1, "strategy": zstandard.STRATEGY_FAST}
 
 
@@ -83,7 +87,8 @@ class LanguageCoder:
         if not plain.strip() or not self.coders:
             return UNDETERMINED, 0.0
         data = plain.encode()
-        sizes = sorted((len(coder.compress(data)), lang) for lang, coder in self.coders)
+        segments = [data[at : at + SEGMENT_BYTES] for at in range(0, len(data), SEGMENT_BYTES)]
+        sizes = sorted((sum(len(coder.compress(x)) for x in segments), lang) for lang, coder in self.coders)
         if len(sizes) == 1:
             return sizes[0][1], 1.0
         return sizes[0][1], 1 - sizes[0][0] / sizes[1][0]
