@@ -10,11 +10,16 @@ steps, each token being predicted as if it had not been counted yet.  A last
 table refines the mixed estimate by what followed such estimates before.  The
 bits of a text add up to its total code length.
 
-Bit contexts do not cross words, so the model gives a token the same probability
-everywhere.  Model and scores are therefore computed once for each different
-token, on Spark partitions of the vocabulary, and texts only look them up.  On
-the way through a text the model's probability is mixed with how often the text
-has used the token so far; that part's weight grows with its success.
+Bit contexts stay within a word, so this part of the model is computed once for
+each different token, on Spark partitions of the vocabulary.  Every token is then
+scored in its place: its probability is mixed with how often the training texts
+have the token at all, after the word before it, and after the two words before
+it.  These contexts are hashed to 64 bits and counted over all training texts in
+a table that Spark deals out by hash, so it grows with the texts.  How far a
+context is trusted depends on how often it was seen and whether it foretold the
+last token, and is learned from the training texts, each token being left out of
+the counts that predict it.  Last comes how often the text itself has used the
+token so far; that part's weight grows with its success.
 
 Texts are kept as chunks of token numbers; every chunk fetches the scores of its own tokens, so a
 word that stands in every text is one row per chunk.
@@ -37,7 +42,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pieceledger.llm.stored import stored, with_fields
-from pieceledger.llm.text_arrays import NON_SPACE, range_hashes, slices, text_of, words_of
+from pieceledger.llm.text_arrays import NON_SPACE, mixed, range_hashes, slices, text_of, words_of
 
 #: Text bytes whose tokens are numbered together.
 CHUNK_BYTES = 24_000_000
@@ -57,6 +62,14 @@ PRIOR = 0.1
 #: How strongly the first weights are held against the first steps.
 STIFFNESS = 1_000.0
 WORDS_AT_ONCE = 20_000
+#: Preceding words in the longest context of whole tokens.
+WORDS_BACK = 2
+#: Parts of the table of counted word runs, for each chunk of texts.
+PARTS_PER_CHUNK = 4
+#: Trust in a context is learned apart for each power of two of its count, and for contexts that foretold the last token.
+TRUST_GATES = 32
+#: Steps of the logarithm of how much likelier a context makes a token; the first is for tokens it has never seen.
+GAINS = 80
 
 #: A word ends with a space; the end of a text is the token "\n" alone.
 WORD_END, TEXT_END = 32, b"\n"
@@ -151,8 +164,8 @@ class Mixer:
             known += zeros + ones > 0
             logits.append(np.log((ones + PRIOR) / (zeros + PRIOR)))
         gate = known * DEPTHS + np.minimum(bits.depth, DEPTHS - 1)
-        mixed = sum(self.weights[:, k].astype(np.float32)[gate] * x for k, x in enumerate(logits))
-        return logits, gate, np.clip(mixed, -20, 20)
+        logit = sum(self.weights[:, k].astype(np.float32)[gate] * x for k, x in enumerate(logits))
+        return logits, gate, np.clip(logit, -20, 20)
 
     @staticmethod
     def _level(logit: np.ndarray) -> np.ndarray:
@@ -175,18 +188,137 @@ class Mixer:
         place = (gate * LEVELS + self._level(logit)) * 2 + bits.value
         self.followed += np.bincount(place, weight, GATES * LEVELS * 2).reshape(self.followed.shape)
 
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """log10 of each token's probability."""
+    def score(self, words: list[bytes], leave_out: bool = False) -> np.ndarray:
+        """log10 of each token's probability; ``leave_out`` as if it had been counted once less."""
         letters = letters_of(words)
         bits = bits_of(letters, self.spell)
-        _, gate, logit = self._inputs(bits, leave_out=False)
+        _, gate, logit = self._inputs(bits, leave_out)
         p = 1 / (1 + np.exp(-logit))
         refined = ((self.followed[:, :, 1] + 0.5) / (self.followed.sum(axis=2) + 1)).astype(np.float32)[gate, self._level(logit)]
-        mixed = (3 * p + refined) / 4
-        right = np.log10(np.maximum(np.where(bits.value == 1, mixed, 1 - mixed), 1e-12))
+        p = (3 * p + refined) / 4
+        right = np.log10(np.maximum(np.where(bits.value == 1, p, 1 - p), 1e-12))
         return np.bincount(letters.token[bits.letter], right, len(words))
 
 
+class Chunk(NamedTuple):
+    """The tokens of several texts: their numbers, whether they begin a text, whether they teach; and the text sizes."""
+
+    numbers: np.ndarray
+    first: np.ndarray
+    taught: np.ndarray
+    sizes: np.ndarray
+
+
+def _chunk(numbers: bytes, sizes: np.ndarray, train: np.ndarray) -> Chunk:
+    numbers = np.frombuffer(numbers, np.uint32)
+    first = np.zeros(len(numbers), bool)
+    first[np.cumsum(sizes) - sizes] = True
+    return Chunk(numbers, first, np.repeat(train, sizes), sizes)
+
+
+def _after(values: np.ndarray, first: np.ndarray, at_start: int) -> np.ndarray:
+    """For every token the value of the one before it in its text."""
+    out = np.roll(values, 1)
+    out[first] = at_start
+    return out
+
+
+def word_runs(chunk: Chunk, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For one preceding word, then two and so on: the different hashed runs of words and token in order, and the place of each token's run."""
+    ends = np.cumsum([0, *(len(w) for w in words.to_pylist())])
+    here = range_hashes(np.frombuffer(b"".join(words.to_pylist()), np.uint8), ends[:-1], ends[1:])[chunk.numbers]
+    run = here
+    for _ in range(WORDS_BACK):
+        run = mixed(_after(run, chunk.first, 1) * np.uint64(0x9E3779B97F4A7C15) + here)
+        yield np.unique(run, return_inverse=True)
+
+
+def _cuts(runs: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part of the table begins and ends in these ordered runs."""
+    return np.append(np.searchsorted(runs, np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)), len(runs))
+
+
+def _send_runs(parts: int):
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every chunk's different word runs and how often its training texts have them, for each part of the table."""
+        for batch in batches:
+            for i in range(len(batch)):
+                docs = batch.column("docs")[i].values
+                chunk = _chunk(batch.column("tokens")[i].as_py(), batch.column("sizes")[i].values.to_numpy(), docs.field("train").to_numpy(zero_copy_only=False))
+                for back, (runs, place) in enumerate(word_runs(chunk, batch.column("words")[i].values)):
+                    counts = np.bincount(place, chunk.taught, len(runs)).astype(np.uint32)
+                    cuts = _cuts(runs, parts)
+                    pairs = list(zip(cuts[:-1], cuts[1:]))
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.arange(parts, dtype=np.int32) + back * parts), pa.array(np.full(parts, batch.column("chunk")[i].as_py())),
+                         pa.array([runs[a:b].tobytes() for a, b in pairs], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in pairs], pa.binary())],
+                        names=["part", "chunk", "runs", "counts"],
+                    )
+
+    return send
+
+
+def _count_runs(table: pa.Table) -> pa.Table:
+    """Answer every chunk with the counts over all chunks."""
+    sent = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("runs")]
+    _, place = np.unique(np.concatenate(sent), return_inverse=True)
+    total = np.bincount(place, np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table.column("counts")])).astype(np.uint32)[place]
+    ends = np.cumsum([len(x) for x in sent])
+    return pa.table({"part": table.column("part"), "chunk": table.column("chunk"), "counts": pa.array([x.tobytes() for x in np.split(total, ends[:-1])], pa.binary())})
+
+
+def _mixed_log(log_p: np.ndarray, q: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """log10 of (1 - weight) p + weight q, also where p is too small for a number of its own."""
+    kept = np.log10(1 - weight) + log_p
+    out = kept.copy()
+    some = q * weight > 0
+    out[some] = np.log10(10.0 ** kept[some] + (q * weight)[some])
+    return out
+
+
+class Trust:
+    """How far each context of whole tokens is trusted against the shorter ones."""
+
+    def __init__(self, gains: np.ndarray):
+        """``gains`` has for each context length and gate how many tokens gained how much."""
+        ratio = np.exp((np.arange(GAINS) - GAINS // 4) / 2)
+        ratio[0] = 0
+        seen = gains + 0.0
+        seen[..., 0] += 1
+        self.weights = np.full(gains.shape[:-1], 0.5)
+        for _ in range(100):
+            w = self.weights[..., None]
+            self.weights = (seen * (w * ratio / (w * ratio + 1 - w))).sum(-1) / seen.sum(-1)
+
+
+def mix_contexts(chunk: Chunk, model: np.ndarray, counts: list[np.ndarray], tokens: int, texts: int, trust: Trust | None) -> np.ndarray:
+    """log10 of the probability of every token in its place, or without ``trust`` the gains from which it is learned.
+
+    ``model`` has each token's log10 probability, ``counts`` how often the training
+    texts have the token and the runs that end with it.  For learning, only
+    tokens that teach count, and each is left out of its own counts.
+    """
+    own = 0 if trust else chunk.taught.astype(np.int64)
+    gains = np.zeros((len(counts), TRUST_GATES, GAINS))
+    p = model
+    for back, count in enumerate(counts):
+        seen = np.full(len(p), tokens) if back == 0 else _after(counts[back - 1], chunk.first, texts if back == 1 else 0)
+        seen, here = np.maximum(seen.astype(np.int64) - own, 0), np.maximum(count.astype(np.int64) - own, 0)
+        foretold = _after(here, chunk.first, 0) > 0
+        gate = np.minimum(np.frexp(seen.astype(np.float64))[1], TRUST_GATES // 2 - 1) * 2 + foretold
+        q = here / np.maximum(seen, 1)
+        now = trust
+        if now is None:
+            used = chunk.taught & (seen > 0)
+            gain = np.clip(np.rint(2 * np.log(10) * (np.log10(np.maximum(q[used], 1e-300)) - p[used])) + GAINS // 4, 1, GAINS - 1).astype(np.int64)
+            gain[q[used] == 0] = 0
+            gains[back] = np.bincount(gate[used] * GAINS + gain, minlength=TRUST_GATES * GAINS).reshape(TRUST_GATES, GAINS)
+            now = Trust(gains)
+        weight = np.where(seen > 0, now.weights[back][gate], 0)
+        p = _mixed_log(p, q, weight)
+    return p if trust else gains
+
+
 def adapt_to_texts(tokens: np.ndarray, sizes: np.ndarray, model: np.ndarray) -> np.ndarray:
     """log10 probability of every token, given the model's and the tokens before it in its text.
 
@@ -205,7 +337,7 @@ def adapt_to_texts(tokens: np.ndarray, sizes: np.ndarray, model: np.ndarray) ->
     repeated, plain = uses / np.maximum(before, 1), 10.0**model
     wins = np.concatenate([[0], np.cumsum(repeated > plain)])
     weight = (wins[:-1] - wins[first] + 0.1) / (before + 10)
-    return np.log10((1 - weight) * plain + weight * repeated)
+    return _mixed_log(model, repeated, weight)
 
 
 def _number_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -365,8 +497,8 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
     chunks = stored(source.mapInArrow(_number_tokens, f"chunk bigint, docs array<{kind}>, sizes array<bigint>, tokens binary, words array<binary>, taught array<bigint>"), "token-chunks")
     uses = chunks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("taught").alias("taught"))))
     vocabulary = stored(uses.groupBy("word").agg(F.sum("taught").alias("count")), "vocabulary")
-    totals = vocabulary.agg(F.sum("count").alias("n"), F.count_if(F.col("count") > 0).alias("v")).first()
-    n, v = totals["n"] or 0, totals["v"]
+    totals = vocabulary.agg(F.sum("count").alias("n"), F.count_if(F.col("count") > 0).alias("v"), F.sum(F.when(F.col("word") == F.lit(TEXT_END), F.col("count"))).alias("texts")).first()
+    n, v, texts = totals["n"] or 0, totals["v"], totals["texts"] or 0
     model = learn_model(vocabulary)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -374,28 +506,57 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
         for batch in batches:
             for at in range(0, len(batch), WORDS_AT_ONCE):
                 part = batch.slice(at, WORDS_AT_ONCE)
-                found = mixer.score(part.column("word").to_pylist())
-                yield pa.RecordBatch.from_arrays([part.column("word"), part.column("count"), pa.array(found)], names=["word", "count", "score"])
-
-    scored = vocabulary.mapInArrow(score, "word binary, count bigint, score double")
-    fetched = (
-        chunks.select(F.col("chunk").alias("in_chunk"), F.posexplode("words").alias("place", "word")).join(scored, "word").select("in_chunk", "place", "count", "score")
+                words = part.column("word").to_pylist()
+                found = [pa.array(mixer.score(words, leave_out)) for leave_out in (False, True)]
+                yield pa.RecordBatch.from_arrays([part.column("word"), part.column("count"), *found], names=["word", "count", "score", "left_out"])
+
+    scored = vocabulary.mapInArrow(score, "word binary, count bigint, score double, left_out double")
+    fetched = chunks.select(F.col("chunk").alias("in_chunk"), F.posexplode("words").alias("place", "word")).join(scored, "word")
+    parts = max(1, chunks.count() * PARTS_PER_CHUNK)
+    runs = chunks.select("chunk", "docs", "sizes", "tokens", "words").mapInArrow(_send_runs(parts), "part int, chunk bigint, runs binary, counts binary")
+    answers = runs.groupBy("part").applyInArrow(_count_runs, "part int, chunk bigint, counts binary")
+    known = stored(
+        fetched.select("in_chunk", "place", "count", "score", "left_out", F.lit(None).cast("binary").alias("runs"))
+        .unionAll(answers.select("chunk", "part", F.lit(None).cast("bigint"), F.lit(None).cast("double"), F.lit(None).cast("double"), "counts")),
+        "token-counts",
     )
 
-    def add_up(chunk: pa.Table, tokens: pa.Table) -> pa.Table:
+    def in_place(chunk: pa.Table, found: pa.Table, score_column: str) -> tuple[Chunk, np.ndarray, np.ndarray, list[np.ndarray]]:
+        """A chunk, each different token's count and model score, and the counts of every token's runs."""
+        tokens, answered = found.filter(found.column("runs").is_null()), found.filter(found.column("runs").is_valid()).sort_by("place")
         place = tokens.column("place").to_numpy()
-        count, mixed = np.zeros(len(place), np.int64), np.zeros(len(place))
-        count[place], mixed[place] = tokens.column("count").to_numpy(), tokens.column("score").to_numpy()
-        numbers = np.frombuffer(chunk.column("tokens")[0].as_buffer(), np.uint32)
-        sizes = chunk.column("sizes").combine_chunks().flatten().to_numpy()
+        count, spelled = np.zeros(len(place), np.int64), np.zeros(len(place))
+        count[place], spelled[place] = tokens.column("count").to_numpy(), tokens.column(score_column).to_numpy()
+        docs_ = chunk.column("docs").combine_chunks().flatten()
+        own = _chunk(chunk.column("tokens")[0].as_py(), chunk.column("sizes").combine_chunks().flatten().to_numpy(), docs_.field("train").to_numpy(zero_copy_only=False))
+        totals = [x.as_py() for x in answered.column("runs")]
+        counts = [count[own.numbers]]
+        for back, (_, run) in enumerate(word_runs(own, chunk.column("words").combine_chunks().flatten())):
+            counts.append(np.frombuffer(b"".join(totals[back * parts : (back + 1) * parts]), np.uint32)[run])
+        return own, count, spelled, counts
+
+    def learn(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        own, _, spelled, counts = in_place(chunk, found, "left_out")
+        return pa.table({"gains": [mix_contexts(own, spelled[own.numbers], counts, n, texts, None).tobytes()]})
+
+    by_chunk = lambda: chunks.groupBy("chunk").cogroup(known.groupBy("in_chunk"))
+    gains = np.zeros((WORDS_BACK + 1, TRUST_GATES, GAINS))
+    for row in by_chunk().applyInArrow(learn, "gains binary").toLocalIterator():
+        gains += np.frombuffer(row["gains"]).reshape(gains.shape)
+    trust = Trust(gains)
+
+    def add_up(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        own, count, spelled, counts = in_place(chunk, found, "score")
+        numbers, sizes = own.numbers, own.sizes
         starts = np.cumsum(sizes) - sizes
         base = np.log10((count + 1) / (n + v + 1))
         docs_ = chunk.column("docs").combine_chunks().flatten()
         add = lambda values: pa.array(np.add.reduceat(values, starts))
+        placed = mix_contexts(own, spelled[numbers], counts, n, texts, trust)
         return pa.table({
             id_column: docs_.field("id"), trains: docs_.field("train"), "n_tokens": sizes, "n_known": add((count > 0).astype(np.int64)[numbers]),
-            "train_tokens": np.full(len(sizes), n), "base_score": add(base[numbers]), "score": add(adapt_to_texts(numbers.astype(np.int64), sizes, mixed[numbers])),
+            "train_tokens": np.full(len(sizes), n), "base_score": add(base[numbers]), "score": add(adapt_to_texts(numbers.astype(np.int64), sizes, placed)),
         })
 
     schema = with_fields(docs.select(id_column).schema, f"`{trains}` boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
-    return chunks.drop("words", "taught").groupBy("chunk").cogroup(fetched.groupBy("in_chunk")).applyInArrow(add_up, schema)
+    return by_chunk().applyInArrow(add_up, schema)
