@@ -14,7 +14,7 @@ Bit contexts stay within a word, so this part of the model is computed once for
 each different token, on Spark partitions of the vocabulary.  Every token is then
 scored in its place: its probability is mixed with how often the training texts
 have the token at all, after the word before it, and after the two words before
-it.  These contexts are hashed to 64 bits and counted over all training texts in
+it.  These contexts are hashed and counted over all training texts in
 a table that Spark deals out by hash, so it grows with the texts.  How far a
 context is trusted depends on how often it was seen and whether it foretold the
 last token, and is learned from the training texts, each token being left out of
@@ -64,8 +64,10 @@ STIFFNESS = 1_000.0
 WORDS_AT_ONCE = 20_000
 #: Preceding words in the longest context of whole tokens.
 WORDS_BACK = 2
-#: Parts of the table of counted word runs, for each chunk of texts.
+#: Parts of the table of counted word runs, for each chunk of texts (at least), and bits of a run's hash within a part.
+#: A part then holds some million runs at any size of the input, and about one in a million shares its hash.
 PARTS_PER_CHUNK = 4
+RUN_BITS = 40
 #: Trust in a context is learned apart for each power of two of its count, and for contexts that foretold the last token.
 TRUST_GATES = 32
 #: Steps of the logarithm of how much likelier a context makes a token; the first is for tokens it has never seen.
@@ -188,16 +190,18 @@ class Mixer:
         place = (gate * LEVELS + self._level(logit)) * 2 + bits.value
         self.followed += np.bincount(place, weight, GATES * LEVELS * 2).reshape(self.followed.shape)
 
-    def score(self, words: list[bytes], leave_out: bool = False) -> np.ndarray:
-        """log10 of each token's probability; ``leave_out`` as if it had been counted once less."""
+    def score(self, words: list[bytes]) -> list[np.ndarray]:
+        """log10 of each token's probability, and the same as if the token had been counted once less."""
         letters = letters_of(words)
         bits = bits_of(letters, self.spell)
-        _, gate, logit = self._inputs(bits, leave_out)
-        p = 1 / (1 + np.exp(-logit))
-        refined = ((self.followed[:, :, 1] + 0.5) / (self.followed.sum(axis=2) + 1)).astype(np.float32)[gate, self._level(logit)]
-        p = (3 * p + refined) / 4
-        right = np.log10(np.maximum(np.where(bits.value == 1, p, 1 - p), 1e-12))
-        return np.bincount(letters.token[bits.letter], right, len(words))
+        found = []
+        table = ((self.followed[:, :, 1] + 0.5) / (self.followed.sum(axis=2) + 1)).astype(np.float32)
+        for leave_out in (False, True):
+            _, gate, logit = self._inputs(bits, leave_out)
+            p = (3 / (1 + np.exp(-logit)) + table[gate, self._level(logit)]) / 4
+            right = np.log10(np.maximum(np.where(bits.value == 1, p, 1 - p), 1e-12))
+            found.append(np.bincount(letters.token[bits.letter], right, len(words)))
+        return found
 
 
 class Chunk(NamedTuple):
@@ -223,35 +227,41 @@ def _after(values: np.ndarray, first: np.ndarray, at_start: int) -> np.ndarray:
     return out
 
 
-def word_runs(chunk: Chunk, words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def word_runs(chunk: Chunk, words: pa.Array, part_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For one preceding word, then two and so on: the different hashed runs of words and token in order, and the place of each token's run."""
-    ends = np.cumsum([0, *(len(w) for w in words.to_pylist())])
-    here = range_hashes(np.frombuffer(b"".join(words.to_pylist()), np.uint8), ends[:-1], ends[1:])[chunk.numbers]
+    spelled = words.to_pylist()
+    ends = np.cumsum([0, *(len(w) for w in spelled)])
+    here = range_hashes(np.frombuffer(b"".join(spelled), np.uint8), ends[:-1], ends[1:])[chunk.numbers]
     run = here
     for _ in range(WORDS_BACK):
         run = mixed(_after(run, chunk.first, 1) * np.uint64(0x9E3779B97F4A7C15) + here)
-        yield np.unique(run, return_inverse=True)
+        yield np.unique(run >> np.uint64(64 - RUN_BITS - part_bits), return_inverse=True)
+
 
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers, all lowest bytes first, so that the empty high bytes take no room."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes())
 
-def _cuts(runs: np.ndarray, parts: int) -> np.ndarray:
-    """Where each part of the table begins and ends in these ordered runs."""
-    return np.append(np.searchsorted(runs, np.arange(parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)), len(runs))
 
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").reshape(-1)
 
-def _send_runs(parts: int):
+
+def _send_runs(part_bits: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every chunk's different word runs and how often its training texts have them, for each part of the table."""
+        """Every chunk's different word runs (as steps from one to the next) and how often its training texts have them, for each part of the table."""
         for batch in batches:
             for i in range(len(batch)):
-                docs = batch.column("docs")[i].values
-                chunk = _chunk(batch.column("tokens")[i].as_py(), batch.column("sizes")[i].values.to_numpy(), docs.field("train").to_numpy(zero_copy_only=False))
-                for back, (runs, place) in enumerate(word_runs(chunk, batch.column("words")[i].values)):
-                    counts = np.bincount(place, chunk.taught, len(runs)).astype(np.uint32)
-                    cuts = _cuts(runs, parts)
-                    pairs = list(zip(cuts[:-1], cuts[1:]))
+                train = batch.column("docs")[i].values.field("train").to_numpy(zero_copy_only=False)
+                chunk = _chunk(batch.column("tokens")[i].as_py(), batch.column("sizes")[i].values.to_numpy(), train)
+                for back, (runs, place) in enumerate(word_runs(chunk, batch.column("words")[i].values, part_bits)):
+                    counts = np.bincount(place, chunk.taught, len(runs)).astype(np.uint64)
+                    cuts = np.searchsorted(runs, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(RUN_BITS))
+                    parts = np.arange(1 << part_bits, dtype=np.int32) + (back << part_bits)
+                    steps = [_pack(np.diff(x & np.uint64((1 << RUN_BITS) - 1), prepend=np.uint64(0))) for x in np.split(runs, cuts)]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.arange(parts, dtype=np.int32) + back * parts), pa.array(np.full(parts, batch.column("chunk")[i].as_py())),
-                         pa.array([runs[a:b].tobytes() for a, b in pairs], pa.binary()), pa.array([counts[a:b].tobytes() for a, b in pairs], pa.binary())],
+                        [pa.array(parts), pa.array(np.full(len(parts), batch.column("chunk")[i].as_py())), pa.array(steps, pa.binary()), pa.array([_pack(x) for x in np.split(counts, cuts)], pa.binary())],
                         names=["part", "chunk", "runs", "counts"],
                     )
 
@@ -260,11 +270,11 @@ def _send_runs(parts: int):
 
 def _count_runs(table: pa.Table) -> pa.Table:
     """Answer every chunk with the counts over all chunks."""
-    sent = [np.frombuffer(x.as_py(), np.uint64) for x in table.column("runs")]
+    sent = [np.cumsum(_unpack(x.as_py()), dtype=np.uint64) for x in table.column("runs")]
     _, place = np.unique(np.concatenate(sent), return_inverse=True)
-    total = np.bincount(place, np.concatenate([np.frombuffer(x.as_py(), np.uint32) for x in table.column("counts")])).astype(np.uint32)[place]
+    total = np.bincount(place, np.concatenate([_unpack(x.as_py()) for x in table.column("counts")]))[place]
     ends = np.cumsum([len(x) for x in sent])
-    return pa.table({"part": table.column("part"), "chunk": table.column("chunk"), "counts": pa.array([x.tobytes() for x in np.split(total, ends[:-1])], pa.binary())})
+    return pa.table({"part": table.column("part"), "chunk": table.column("chunk"), "counts": pa.array([_pack(x) for x in np.split(total, ends[:-1])], pa.binary())})
 
 
 def _mixed_log(log_p: np.ndarray, q: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -506,57 +516,69 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
         for batch in batches:
             for at in range(0, len(batch), WORDS_AT_ONCE):
                 part = batch.slice(at, WORDS_AT_ONCE)
-                words = part.column("word").to_pylist()
-                found = [pa.array(mixer.score(words, leave_out)) for leave_out in (False, True)]
+                found = [pa.array(x.astype(np.float32)) for x in mixer.score(part.column("word").to_pylist())]
                 yield pa.RecordBatch.from_arrays([part.column("word"), part.column("count"), *found], names=["word", "count", "score", "left_out"])
 
-    scored = vocabulary.mapInArrow(score, "word binary, count bigint, score double, left_out double")
+    scored = vocabulary.mapInArrow(score, "word binary, count bigint, score float, left_out float")
     fetched = chunks.select(F.col("chunk").alias("in_chunk"), F.posexplode("words").alias("place", "word")).join(scored, "word")
-    parts = max(1, chunks.count() * PARTS_PER_CHUNK)
-    runs = chunks.select("chunk", "docs", "sizes", "tokens", "words").mapInArrow(_send_runs(parts), "part int, chunk bigint, runs binary, counts binary")
+    part_bits = (chunks.count() * PARTS_PER_CHUNK).bit_length()
+    runs = chunks.select("chunk", "docs", "sizes", "tokens", "words").mapInArrow(_send_runs(part_bits), "part int, chunk bigint, runs binary, counts binary")
     answers = runs.groupBy("part").applyInArrow(_count_runs, "part int, chunk bigint, counts binary")
-    known = stored(
-        fetched.select("in_chunk", "place", "count", "score", "left_out", F.lit(None).cast("binary").alias("runs"))
-        .unionAll(answers.select("chunk", "part", F.lit(None).cast("bigint"), F.lit(None).cast("double"), F.lit(None).cast("double"), "counts")),
-        "token-counts",
+    none = lambda kind: F.lit(None).cast(kind)
+    known = fetched.select("in_chunk", "place", "count", "score", "left_out", none("binary").alias("runs")).unionAll(
+        answers.select("chunk", "part", none("bigint"), none("float"), none("float"), "counts")
+    )
+
+    def gather(chunk: pa.Table, found: pa.Table) -> pa.Table:
+        """Each different token's count and model scores, and for every token how often its runs were counted."""
+        tokens, answered = found.filter(found.column("runs").is_null()).sort_by("place"), found.filter(found.column("runs").is_valid()).sort_by("place")
+        totals = [_unpack(x.as_py()) for x in answered.column("runs")]
+        sizes, docs_ = chunk.column("sizes").combine_chunks(), chunk.column("docs").combine_chunks()
+        own = _chunk(chunk.column("tokens")[0].as_py(), sizes.flatten().to_numpy(), docs_.flatten().field("train").to_numpy(zero_copy_only=False))
+        counts = []
+        for back, (_, place) in enumerate(word_runs(own, chunk.column("words").combine_chunks().flatten(), part_bits)):
+            counts.append(_pack(np.concatenate(totals[back << part_bits : (back + 1) << part_bits])[place]))
+        raw = lambda name: pa.array([tokens.column(name).to_numpy().tobytes()], pa.binary())
+        return pa.table({
+            "docs": docs_, "sizes": sizes, "tokens": chunk.column("tokens"), "count": raw("count"), "score": raw("score"), "left_out": raw("left_out"),
+            "runs": pa.array([counts], pa.list_(pa.binary())),
+        })
+
+    placed = stored(
+        chunks.drop("taught").groupBy("chunk").cogroup(known.groupBy("in_chunk"))
+        .applyInArrow(gather, f"docs array<{kind}>, sizes array<bigint>, tokens binary, count binary, score binary, left_out binary, runs array<binary>"),
+        "placed-tokens",
     )
 
-    def in_place(chunk: pa.Table, found: pa.Table, score_column: str) -> tuple[Chunk, np.ndarray, np.ndarray, list[np.ndarray]]:
-        """A chunk, each different token's count and model score, and the counts of every token's runs."""
-        tokens, answered = found.filter(found.column("runs").is_null()), found.filter(found.column("runs").is_valid()).sort_by("place")
-        place = tokens.column("place").to_numpy()
-        count, spelled = np.zeros(len(place), np.int64), np.zeros(len(place))
-        count[place], spelled[place] = tokens.column("count").to_numpy(), tokens.column(score_column).to_numpy()
-        docs_ = chunk.column("docs").combine_chunks().flatten()
-        own = _chunk(chunk.column("tokens")[0].as_py(), chunk.column("sizes").combine_chunks().flatten().to_numpy(), docs_.field("train").to_numpy(zero_copy_only=False))
-        totals = [x.as_py() for x in answered.column("runs")]
-        counts = [count[own.numbers]]
-        for back, (_, run) in enumerate(word_runs(own, chunk.column("words").combine_chunks().flatten())):
-            counts.append(np.frombuffer(b"".join(totals[back * parts : (back + 1) * parts]), np.uint32)[run])
-        return own, count, spelled, counts
-
-    def learn(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        own, _, spelled, counts = in_place(chunk, found, "left_out")
-        return pa.table({"gains": [mix_contexts(own, spelled[own.numbers], counts, n, texts, None).tobytes()]})
-
-    by_chunk = lambda: chunks.groupBy("chunk").cogroup(known.groupBy("in_chunk"))
+    def in_place(batch: pa.RecordBatch, i: int, trust: Trust | None) -> tuple[Chunk, np.ndarray, np.ndarray]:
+        """A chunk, each different token's count, and what ``mix_contexts`` finds."""
+        own = _chunk(batch.column("tokens")[i].as_py(), batch.column("sizes")[i].values.to_numpy(), batch.column("docs")[i].values.field("train").to_numpy(zero_copy_only=False))
+        count = np.frombuffer(batch.column("count")[i].as_py(), np.int64)
+        model = np.frombuffer(batch.column("score" if trust else "left_out")[i].as_py(), np.float32).astype(np.float64)
+        counts = [count[own.numbers], *(_unpack(x.as_py()).astype(np.int64) for x in batch.column("runs")[i].values)]
+        return own, count, mix_contexts(own, model[own.numbers], counts, n, texts, trust)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum((in_place(batch, i, None)[2] for batch in batches for i in range(len(batch))), np.zeros((WORDS_BACK + 1, TRUST_GATES, GAINS)))
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["gains"])
+
     gains = np.zeros((WORDS_BACK + 1, TRUST_GATES, GAINS))
-    for row in by_chunk().applyInArrow(learn, "gains binary").toLocalIterator():
+    for row in placed.mapInArrow(learn, "gains binary").toLocalIterator():
         gains += np.frombuffer(row["gains"]).reshape(gains.shape)
     trust = Trust(gains)
 
-    def add_up(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        own, count, spelled, counts = in_place(chunk, found, "score")
-        numbers, sizes = own.numbers, own.sizes
-        starts = np.cumsum(sizes) - sizes
-        base = np.log10((count + 1) / (n + v + 1))
-        docs_ = chunk.column("docs").combine_chunks().flatten()
-        add = lambda values: pa.array(np.add.reduceat(values, starts))
-        placed = mix_contexts(own, spelled[numbers], counts, n, texts, trust)
-        return pa.table({
-            id_column: docs_.field("id"), trains: docs_.field("train"), "n_tokens": sizes, "n_known": add((count > 0).astype(np.int64)[numbers]),
-            "train_tokens": np.full(len(sizes), n), "base_score": add(base[numbers]), "score": add(adapt_to_texts(numbers.astype(np.int64), sizes, placed)),
-        })
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                own, count, mixed_ = in_place(batch, i, trust)
+                starts = np.cumsum(own.sizes) - own.sizes
+                base = np.log10((count + 1) / (n + v + 1))
+                docs_ = batch.column("docs")[i].values
+                add = lambda values: pa.array(np.add.reduceat(values, starts))
+                yield pa.RecordBatch.from_pydict({
+                    id_column: docs_.field("id"), trains: docs_.field("train"), "n_tokens": own.sizes, "n_known": add((count > 0).astype(np.int64)[own.numbers]),
+                    "train_tokens": np.full(len(own.sizes), n), "base_score": add(base[own.numbers]), "score": add(adapt_to_texts(own.numbers.astype(np.int64), own.sizes, mixed_)),
+                })
 
     schema = with_fields(docs.select(id_column).schema, f"`{trains}` boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
-    return by_chunk().applyInArrow(add_up, schema)
+    return placed.mapInArrow(add_up, schema)
