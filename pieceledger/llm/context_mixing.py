@@ -2,8 +2,9 @@
 
 A text is a sequence of tokens: its words, then one end.  Each token is spelled
 in bits, and several predictors estimate every bit, each from how often it was 0
-or 1 in its own context (the last letters of the word, or the whole word so far,
-hashed into a table of fixed size).  Their estimates are combined in the logistic
+or 1 in its own context (the last letters of the word, or the whole word so far).
+The contexts are hashed and counted in a table that Spark deals out by hash, so
+it grows with the vocabulary.  The estimates are combined in the logistic
 domain by weights that a gate selects: how many predictors know their context,
 and how far the letter is spelled.  The weights are learned online by gradient
 steps, each token being predicted as if it had not been counted yet.  A last
@@ -14,15 +15,15 @@ Bit contexts stay within a word, so this part of the model is computed once for
 each different token, on Spark partitions of the vocabulary.  Every token is then
 scored in its place: its probability is mixed with how often the training texts
 have the token at all, after the word before it, and after the two words before
-it.  These contexts are hashed and counted over all training texts in
-a table that Spark deals out by hash, so it grows with the texts.  How far a
+it.  These contexts are counted over all training texts in a second table of
+that kind, which grows with the texts.  How far a
 context is trusted depends on how often it was seen and whether it foretold the
 last token, and is learned from the training texts, each token being left out of
 the counts that predict it.  Last comes how often the text itself has used the
 token so far; that part's weight grows with its success.
 
-Texts are kept as chunks of token numbers; every chunk fetches the scores of its own tokens, so a
-word that stands in every text is one row per chunk.
+Texts are kept as chunks of token numbers; every chunk fetches the scores of its
+own tokens, so a word that stands in every text is one row per chunk.
 
 A null text counts as empty: its only token is the end.
 """
@@ -35,9 +36,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.core.broadcast import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,13 +47,11 @@ from pieceledger.llm.text_arrays import NON_SPACE, mixed, range_hashes, slices,
 
 #: Text bytes whose tokens are numbered together.
 CHUNK_BYTES = 24_000_000
-#: Letters of context of each predictor but the last, which sees the word so far; and slots of each table.
+#: Letters of different tokens that are spelled together.
+BLOCK_LETTERS = 1_000_000
+#: Letters of context of each predictor but the last, which sees the word so far.
 CONTEXT_LETTERS = (1, 3, 5)
 ORDERS = len(CONTEXT_LETTERS) + 1
-SLOT_BITS = 21
-PIECE = 1 << 16
-#: Groups in which tasks add up their tables first.
-SUM_PARTS = 64
 #: A letter's first bits have weights of their own.
 DEPTHS = 4
 GATES = (ORDERS + 1) * DEPTHS
@@ -62,12 +61,14 @@ PRIOR = 0.1
 #: How strongly the first weights are held against the first steps.
 STIFFNESS = 1_000.0
 WORDS_AT_ONCE = 20_000
+#: Tokens of whole texts that are scored together, or a single longer text.
+TOKENS_AT_ONCE = 500_000
 #: Preceding words in the longest context of whole tokens.
 WORDS_BACK = 2
-#: Parts of the table of counted word runs, for each chunk of texts (at least), and bits of a run's hash within a part.
-#: A part then holds some million runs at any size of the input, and about one in a million shares its hash.
-PARTS_PER_CHUNK = 4
-RUN_BITS = 40
+#: Letters or tokens whose contexts fill one part of a table of contexts, and bits of a context's hash within a part.
+#: A part then holds some million contexts at any size of the input, and about one in a million shares its hash.
+PART_SIZE = 1 << 20
+HASH_BITS = 40
 #: Trust in a context is learned apart for each power of two of its count, and for contexts that foretold the last token.
 TRUST_GATES = 32
 #: Steps of the logarithm of how much likelier a context makes a token; the first is for tokens it has never seen.
@@ -78,10 +79,11 @@ WORD_END, TEXT_END = 32, b"\n"
 
 
 class Spelling(NamedTuple):
-    """A prefix code of bytes: frequent bytes take few bits."""
+    """A prefix code of bytes: frequent bytes take few bits.  By ``rank``, bytes whose codes begin alike stand together."""
 
     code: np.ndarray
     size: np.ndarray
+    rank: np.ndarray
 
 
 def spelling(counts: np.ndarray) -> Spelling:
@@ -99,7 +101,7 @@ def spelling(counts: np.ndarray) -> Spelling:
             size[index] += 1
         heapq.heappush(heap, (n0 + n1, serial, zeros + ones))
         serial += 1
-    return Spelling(code, size)
+    return Spelling(code, size, np.argsort(np.argsort(code << (62 - size))))
 
 
 class Letters(NamedTuple):
@@ -127,31 +129,122 @@ def letters_of(words: list[bytes]) -> Letters:
     return Letters(value, token, contexts)
 
 
+def part_bits_for(size: int) -> int:
+    """log2 of the number of parts of a table of contexts of this many letters or tokens."""
+    return min((size // PART_SIZE).bit_length(), 56 - HASH_BITS)
+
+
+def _pack(values: np.ndarray) -> bytes:
+    """Whole numbers, all lowest bytes first, so that the empty high bytes take no room."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).reshape(-1))
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").reshape(-1)
+
+
+def _deal(table: int, chunk: int, keys: np.ndarray, counts: np.ndarray, part_bits: int, key_bits: int) -> pa.RecordBatch:
+    """A chunk's ordered keys (as steps from one to the next) and their counts, for each part of a table of contexts."""
+    cuts = np.searchsorted(keys, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(key_bits))
+    parts = np.arange(1 << part_bits, dtype=np.int32) + (table << part_bits)
+    steps = [_pack(np.diff(x & np.uint64((1 << key_bits) - 1), prepend=np.uint64(0))) for x in np.split(keys, cuts)]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(parts), pa.array(np.full(len(parts), chunk)), pa.array(steps, pa.binary()), pa.array([_pack(x) for x in np.split(counts, cuts)], pa.binary())],
+        names=["part", "chunk", "keys", "counts"],
+    )
+
+
+def _add_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """One part of a table of contexts: its different keys, their counts over all chunks, the place of every key sent, and where each chunk's keys end."""
+    sent = [np.cumsum(_unpack(x.as_py()), dtype=np.uint64) for x in table.column("keys")]
+    keys, place = np.unique(np.concatenate(sent), return_inverse=True)
+    total = np.bincount(place, np.concatenate([_unpack(x.as_py()) for x in table.column("counts")]), len(keys)).astype(np.int64)
+    return keys, total, place, np.cumsum([len(x) for x in sent])
+
+
+def _answer(table: pa.Table, values: np.ndarray, ends: np.ndarray) -> pa.Table:
+    return pa.table({"part": table.column("part"), "chunk": table.column("chunk"), "counts": pa.array([_pack(x) for x in np.split(values, ends[:-1])], pa.binary())})
+
+
+def letter_keys(letters: Letters, spell: Spelling, part_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each predictor the different pairs of hashed context and letter's rank in order, and the place of each letter's pair."""
+    for context in letters.contexts:
+        hashed = mixed(context) >> np.uint64(64 - HASH_BITS - part_bits)
+        yield np.unique(hashed << np.uint64(8) | spell.rank[letters.value].astype(np.uint64), return_inverse=True)
+
+
+def _sizes(keys: np.ndarray, spell: Spelling) -> np.ndarray:
+    """Length of the path to each key's letter, with both ends."""
+    return spell.size[np.argsort(spell.rank)][(keys & np.uint64(255)).astype(np.int64)] + 1
+
+
+def paths_of(keys: np.ndarray, total: np.ndarray, spell: Spelling) -> np.ndarray:
+    """How often each key's context was followed by any letter, by one whose code has the same first bit, the same two and so on."""
+    code, length = spell.code[np.argsort(spell.rank)][(keys & np.uint64(255)).astype(np.int64)], _sizes(keys, spell)
+    starts, context = np.cumsum(length) - length, keys >> np.uint64(8)
+    path, rows = np.empty(int(length.sum()), np.int64), np.arange(len(keys))
+    for depth in range(int(length.max(initial=0))):
+        rows = rows[length[rows] > depth]
+        node, owner = code[rows] >> (length[rows] - 1 - depth), context[rows]
+        new = np.ones(len(rows), bool)
+        new[1:] = (node[1:] != node[:-1]) | (owner[1:] != owner[:-1])
+        group = np.cumsum(new) - 1
+        path[starts[rows] + depth] = np.bincount(group, total[rows])[group]
+    return path
+
+
+def _answer_letters(spell: Spelling):
+    def answer(table: pa.Table) -> pa.Table:
+        """Answer every block with the paths of the keys it sent."""
+        keys, total, place, ends = _add_up(table)
+        path, length = paths_of(keys, total, spell), _sizes(keys, spell)
+        starts, own = (np.cumsum(length) - length)[place], length[place]
+        upto = np.cumsum(own)
+        return _answer(table, path[np.arange(int(own.sum())) + np.repeat(starts - upto + own, own)], np.append(0, upto)[ends])
+
+    return answer
+
+
 class Bits(NamedTuple):
-    """All bits that spell some letters: their values, letters, places in the letter's code, and each predictor's slots."""
+    """All bits that spell some tokens: their values, tokens, places in the letter's code, and how often each predictor's context had the same bit and the other one."""
 
     value: np.ndarray
-    letter: np.ndarray
+    token: np.ndarray
     depth: np.ndarray
-    slots: list[np.ndarray]
+    same: list[np.ndarray]
+    other: list[np.ndarray]
 
 
-def bits_of(letters: Letters, spell: Spelling) -> Bits:
-    size, code = spell.size[letters.value], spell.code[letters.value]
-    letter = np.repeat(np.arange(len(size)), size)
-    depth = np.arange(len(letter)) - np.repeat(np.cumsum(size) - size, size)
-    left = size[letter] - depth
-    code = code[letter]
-    node = ((1 << depth) | (code >> left)).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    slots = [((c[letter] ^ node) * np.uint64(0xFF51AFD7ED558CCD) >> np.uint64(64 - SLOT_BITS)).view(np.int64) for c in letters.contexts]
-    return Bits((code >> (left - 1)) & 1, letter, depth, slots)
+def spelled_tokens(batches: Iterator[pa.RecordBatch], spell: Spelling, part_bits: int) -> Iterator[tuple[pa.Array, np.ndarray, Bits]]:
+    """Some tokens at a time, with their counts and bits."""
+    for batch in batches:
+        for i in range(len(batch)):
+            words, counts = batch.column("words")[i].values, batch.column("counts")[i].values.to_numpy()
+            letters = letters_of(words.to_pylist())
+            answers = [x.as_py() for x in batch.column("answers")[i].values.field("counts")]
+            paths, starts = [], []
+            for order, (keys, place) in enumerate(letter_keys(letters, spell, part_bits)):
+                paths.append(np.concatenate([_unpack(x) for x in answers[order << part_bits : (order + 1) << part_bits]]).view(np.int64))
+                length = _sizes(keys, spell)
+                starts.append((np.cumsum(length) - length)[place])
+            for at in range(0, len(words), WORDS_AT_ONCE):
+                a, b = np.searchsorted(letters.token, [at, at + WORDS_AT_ONCE])
+                size, code = spell.size[letters.value[a:b]], spell.code[letters.value[a:b]]
+                letter = np.repeat(np.arange(b - a), size)
+                depth = np.arange(len(letter)) - np.repeat(np.cumsum(size) - size, size)
+                value, same, other = (code[letter] >> (size[letter] - depth - 1)) & 1, [], []
+                for path, start in zip(paths, starts):
+                    here = start[a:b][letter] + depth
+                    same.append(path[here + 1].astype(np.float32))
+                    other.append((path[here] - path[here + 1]).astype(np.float32))
+                yield words[at : at + WORDS_AT_ONCE], counts[at : at + WORDS_AT_ONCE], Bits(value, letters.token[a:b][letter] - at, depth, same, other)
 
 
 class Mixer:
-    """Counts of every predictor, the gated weights and the refinement."""
+    """The gated weights of the predictors, and the refinement."""
 
-    def __init__(self, counts: np.ndarray, spell: Spelling):
-        self.counts, self.spell = counts, spell
+    def __init__(self):
         self.weights = np.full((GATES, ORDERS), 1 / ORDERS)
         self.weights[-DEPTHS:] = [0] * (ORDERS - 1) + [1]  # the word so far is known
         self.curve = np.zeros((GATES, ORDERS, ORDERS)) + np.eye(ORDERS) * STIFFNESS
@@ -160,11 +253,12 @@ class Mixer:
     def _inputs(self, bits: Bits, leave_out: bool) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
         """Logits of the predictors, the gate, and the mixed logit; ``leave_out`` takes one occurrence of the token itself out of the counts."""
         logits, known = [], np.zeros(len(bits.value), np.int64)
-        own = np.stack([1 - bits.value, bits.value]).astype(np.float32) if leave_out else np.zeros((2, 1), np.float32)
-        for table, slots in zip(self.counts, bits.slots):
-            zeros, ones = np.maximum(table[0][slots] - own[0], 0), np.maximum(table[1][slots] - own[1], 0)
-            known += zeros + ones > 0
-            logits.append(np.log((ones + PRIOR) / (zeros + PRIOR)))
+        sign = (2 * bits.value - 1).astype(np.float32)
+        for same, other in zip(bits.same, bits.other):
+            if leave_out:
+                same = np.maximum(same - 1, 0)
+            known += same + other > 0
+            logits.append(sign * np.log((same + PRIOR) / (other + PRIOR)))
         gate = known * DEPTHS + np.minimum(bits.depth, DEPTHS - 1)
         logit = sum(self.weights[:, k].astype(np.float32)[gate] * x for k, x in enumerate(logits))
         return logits, gate, np.clip(logit, -20, 20)
@@ -173,11 +267,9 @@ class Mixer:
     def _level(logit: np.ndarray) -> np.ndarray:
         return np.clip(np.rint(logit * 2) + LEVELS // 2, 0, LEVELS - 1).astype(np.int64)
 
-    def learn(self, words: list[bytes], counts: np.ndarray) -> None:
+    def learn(self, bits: Bits, counts: np.ndarray) -> None:
         """One online Newton step over these tokens, weighted by their counts; steps grow smaller as more is seen."""
-        letters = letters_of(words)
-        bits = bits_of(letters, self.spell)
-        weight = counts[letters.token].astype(np.float32)[bits.letter]
+        weight = counts.astype(np.float32)[bits.token]
         x, gate, logit = self._inputs(bits, leave_out=True)
         p = 1 / (1 + np.exp(-logit))
         error, spread = weight * (bits.value - p), weight * p * (1 - p)
@@ -190,17 +282,15 @@ class Mixer:
         place = (gate * LEVELS + self._level(logit)) * 2 + bits.value
         self.followed += np.bincount(place, weight, GATES * LEVELS * 2).reshape(self.followed.shape)
 
-    def score(self, words: list[bytes]) -> list[np.ndarray]:
+    def score(self, bits: Bits, tokens: int) -> list[np.ndarray]:
         """log10 of each token's probability, and the same as if the token had been counted once less."""
-        letters = letters_of(words)
-        bits = bits_of(letters, self.spell)
         found = []
         table = ((self.followed[:, :, 1] + 0.5) / (self.followed.sum(axis=2) + 1)).astype(np.float32)
         for leave_out in (False, True):
             _, gate, logit = self._inputs(bits, leave_out)
             p = (3 / (1 + np.exp(-logit)) + table[gate, self._level(logit)]) / 4
             right = np.log10(np.maximum(np.where(bits.value == 1, p, 1 - p), 1e-12))
-            found.append(np.bincount(letters.token[bits.letter], right, len(words)))
+            found.append(np.bincount(bits.token, right, tokens))
         return found
 
 
@@ -227,54 +317,49 @@ def _after(values: np.ndarray, first: np.ndarray, at_start: int) -> np.ndarray:
     return out
 
 
-def word_runs(chunk: Chunk, words: pa.Array, part_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For one preceding word, then two and so on: the different hashed runs of words and token in order, and the place of each token's run."""
+def word_runs(chunk: Chunk, words: pa.Array, part_bits: int) -> Iterator[np.ndarray]:
+    """For one preceding word, then two and so on: the hashed run of words and token of every token."""
     spelled = words.to_pylist()
     ends = np.cumsum([0, *(len(w) for w in spelled)])
     here = range_hashes(np.frombuffer(b"".join(spelled), np.uint8), ends[:-1], ends[1:])[chunk.numbers]
     run = here
     for _ in range(WORDS_BACK):
         run = mixed(_after(run, chunk.first, 1) * np.uint64(0x9E3779B97F4A7C15) + here)
-        yield np.unique(run >> np.uint64(64 - RUN_BITS - part_bits), return_inverse=True)
-
-
-def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers, all lowest bytes first, so that the empty high bytes take no room."""
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).tobytes())
+        yield run >> np.uint64(64 - HASH_BITS - part_bits)
 
 
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").reshape(-1)
+def counts_in_place(runs: np.ndarray, answers: list[bytes]) -> np.ndarray:
+    """For every token the count of its run, from the answers of all parts; a few parts at a time, to save memory."""
+    out, step = np.empty(len(runs), np.uint64), max(1, len(answers) // 8)
+    group = (runs >> np.uint64(HASH_BITS)) // np.uint64(step)
+    for at in range(0, len(answers), step):
+        mine = np.flatnonzero(group == at // step)
+        _, place = np.unique(runs[mine], return_inverse=True)
+        out[mine] = np.concatenate([_unpack(x) for x in answers[at : at + step]])[place]
+    return out
 
 
 def _send_runs(part_bits: int):
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Every chunk's different word runs (as steps from one to the next) and how often its training texts have them, for each part of the table."""
+        """Every chunk's different word runs and how often its training texts have them."""
         for batch in batches:
             for i in range(len(batch)):
                 train = batch.column("docs")[i].values.field("train").to_numpy(zero_copy_only=False)
                 chunk = _chunk(batch.column("tokens")[i].as_py(), batch.column("sizes")[i].values.to_numpy(), train)
-                for back, (runs, place) in enumerate(word_runs(chunk, batch.column("words")[i].values, part_bits)):
-                    counts = np.bincount(place, chunk.taught, len(runs)).astype(np.uint64)
-                    cuts = np.searchsorted(runs, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(RUN_BITS))
-                    parts = np.arange(1 << part_bits, dtype=np.int32) + (back << part_bits)
-                    steps = [_pack(np.diff(x & np.uint64((1 << RUN_BITS) - 1), prepend=np.uint64(0))) for x in np.split(runs, cuts)]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(parts), pa.array(np.full(len(parts), batch.column("chunk")[i].as_py())), pa.array(steps, pa.binary()), pa.array([_pack(x) for x in np.split(counts, cuts)], pa.binary())],
-                        names=["part", "chunk", "runs", "counts"],
-                    )
+                for back, runs in enumerate(word_runs(chunk, batch.column("words")[i].values, part_bits)):
+                    runs = runs << np.uint64(1) | chunk.taught  # sorted together, which needs less memory than an order of both
+                    runs.sort()
+                    taught, runs = (runs & np.uint64(1)).astype(np.uint8), runs >> np.uint64(1)
+                    first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
+                    yield _deal(back, batch.column("chunk")[i].as_py(), runs[first], np.add.reduceat(taught, first, dtype=np.int64), part_bits, HASH_BITS)
 
     return send
 
 
-def _count_runs(table: pa.Table) -> pa.Table:
+def _answer_runs(table: pa.Table) -> pa.Table:
     """Answer every chunk with the counts over all chunks."""
-    sent = [np.cumsum(_unpack(x.as_py()), dtype=np.uint64) for x in table.column("runs")]
-    _, place = np.unique(np.concatenate(sent), return_inverse=True)
-    total = np.bincount(place, np.concatenate([_unpack(x.as_py()) for x in table.column("counts")]))[place]
-    ends = np.cumsum([len(x) for x in sent])
-    return pa.table({"part": table.column("part"), "chunk": table.column("chunk"), "counts": pa.array([_pack(x) for x in np.split(total, ends[:-1])], pa.binary())})
+    _, total, place, ends = _add_up(table)
+    return _answer(table, total[place], ends)
 
 
 def _mixed_log(log_p: np.ndarray, q: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -397,101 +482,79 @@ def _number_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield flush()
 
 
-def _count_bits(spell: Spelling):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How often each slot of each predictor saw a 0 and a 1, as compressed pieces of the tables."""
-        tables = np.zeros((ORDERS, 2 << SLOT_BITS))
-        for words, counts in _training_words(batches):
-            letters = letters_of(words)
-            bits = bits_of(letters, spell)
-            weight = counts[letters.token][bits.letter]
-            for table, slots in zip(tables, bits.slots):
-                table += np.bincount(slots + (bits.value << SLOT_BITS), weight, len(table))
-        pack = zstandard.ZstdCompressor(level=1)
-        pieces = [(i, p.astype(np.float32).tobytes()) for i, p in enumerate(tables.reshape(-1, PIECE)) if p.any()]
-        if pieces:
-            part = np.full(len(pieces), TaskContext.get().partitionId() % SUM_PARTS, np.int32)
-            yield pa.RecordBatch.from_arrays([pa.array([p[0] for p in pieces], pa.int32()), pa.array(part), pa.array([pack.compress(p[1]) for p in pieces], pa.binary())], names=["piece", "part", "counts"])
-
-    return count
+def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The vocabulary in blocks of tokens that are spelled together."""
+    block, held, size = TaskContext.get().partitionId() << 33, [], 0
 
+    def flush() -> pa.RecordBatch:
+        rows = pa.Table.from_batches(held).combine_chunks()
+        row = lambda name: pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(name).combine_chunks())
+        return pa.RecordBatch.from_arrays([pa.array([block]), row("word"), row("count"), pa.array([size])], names=["chunk", "words", "counts", "letters"])
 
-def _training_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[bytes], np.ndarray]]:
     for batch in batches:
-        for at in range(0, len(batch), WORDS_AT_ONCE):
-            part = batch.slice(at, WORDS_AT_ONCE)
-            counts = part.column("count").to_numpy()
-            known = np.flatnonzero(counts)
-            if len(known):
-                yield part.column("word").take(pa.array(known)).to_pylist(), counts[known]
-
-
-def _sum_pieces(table: pa.Table) -> pa.Table:
-    """Add up one piece of the tables; the piece has a fixed size, and one copy comes from each task."""
-    pack, unpack, total = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor(), np.zeros(PIECE)
-    for piece in table.column("counts"):
-        total += np.frombuffer(unpack.decompress(piece.as_py()), np.float32)
-    return pa.table({"piece": table.column("piece")[:1], "part": pa.array([0], pa.int32()), "counts": pa.array([pack.compress(total.astype(np.float32).tobytes())], pa.binary())})
-
+        if len(batch):
+            held.append(batch)
+            size += pc.sum(pc.binary_length(batch.column("word"))).as_py() + len(batch)
+        if size >= BLOCK_LETTERS:
+            yield flush()
+            block, held, size = block + 1, [], 0
+    if held:
+        yield flush()
 
-class Model(NamedTuple):
-    """A learned mixer; its counts lie compressed in one broadcast of fixed size."""
 
-    counts: Broadcast
-    spell: Spelling
-    weights: np.ndarray | None = None
-    followed: np.ndarray | None = None
+def score_vocabulary(blocks: DataFrame) -> DataFrame:
+    """word, count, score (log10 of its probability as it is spelled) and left_out (the same, had it been counted once less).
 
-    def mixer(self) -> Mixer:
-        raw = zstandard.ZstdDecompressor().decompress(self.counts.value)
-        mixer = Mixer(np.frombuffer(raw, np.float32).reshape(ORDERS, 2, -1), self.spell)
-        if self.weights is not None:
-            mixer.weights, mixer.followed = self.weights, self.followed
-        return mixer
+    ``blocks`` are those of ``_in_blocks``; a count of 0 teaches nothing.  What the
+    driver gathers has a fixed size: the counts of all letters, and the weights
+    and refinement of each task.
+    """
+    def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(256)
+        for batch in batches:
+            for words, counts in zip(batch.column("words"), batch.column("counts")):
+                found = letters_of(words.as_py())
+                total += np.bincount(found.value, counts.values.to_numpy()[found.token], 256)
+        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], names=["seen"])
 
+    seen = blocks.select("words", "counts").mapInArrow(count_letters, "seen array<double>").agg(*(F.sum(F.get("seen", F.lit(i))) for i in range(256))).first()
+    spell = spelling(np.array([x or 0 for x in seen]))
+    part_bits = part_bits_for(blocks.agg(F.sum("letters")).first()[0] or 0)
 
-def learn_model(vocabulary: DataFrame) -> Model:
-    """The model of a table of different tokens: word (binary), count (0 teaches nothing).
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every block's different contexts and letters, and how often the training texts have them."""
+        for batch in batches:
+            for chunk, words, counts in zip(*(batch.column(x) for x in ("chunk", "words", "counts"))):
+                letters = letters_of(words.as_py())
+                weight = counts.values.to_numpy()[letters.token]
+                for order, (keys, place) in enumerate(letter_keys(letters, spell, part_bits)):
+                    yield _deal(order, chunk.as_py(), keys, np.bincount(place, weight, len(keys)), part_bits, HASH_BITS + 8)
 
-    What the driver gathers has a fixed size: the counts of all slots, and the
-    weights and refinement of each task.
-    """
-    def letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256)
-        for words, counts in _training_words(batches):
-            found = letters_of(words)
-            total += np.bincount(found.value, counts[found.token], 256)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], names=["letters"])
-
-    counts = vocabulary.mapInArrow(letters, "letters array<double>").agg(*(F.sum(F.get("letters", F.lit(i))) for i in range(256))).first()
-    spell = spelling(np.array([x or 0 for x in counts]))
-
-    tables = np.zeros((ORDERS << (SLOT_BITS + 1)) // PIECE * PIECE, np.float32).reshape(-1, PIECE)
-    piece = "piece int, part int, counts binary"
-    pieces = vocabulary.mapInArrow(_count_bits(spell), piece)
-    for keys in (["piece", "part"], ["piece"]):  # in two steps, so that no task gathers a copy from every other
-        pieces = pieces.groupBy(*keys).applyInArrow(_sum_pieces, piece)
-    for row in pieces.toLocalIterator():
-        tables[row["piece"]] = np.frombuffer(zstandard.ZstdDecompressor().decompress(row["counts"]), np.float32)
-    packed = zstandard.ZstdCompressor(level=3).compress(tables.tobytes())
-    model = Model(vocabulary.sparkSession.sparkContext.broadcast(packed), spell)
+    sent = blocks.select("chunk", "words", "counts").mapInArrow(send, "part int, chunk bigint, keys binary, counts binary")
+    answers = sent.groupBy("part").applyInArrow(_answer_letters(spell), "part int, chunk bigint, counts binary")
+    by_block = answers.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("part", "counts"))).alias("answers"))
+    spelled = stored(blocks.select("chunk", "words", "counts").join(by_block, "chunk"), "spelled-vocabulary")
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, total = model.mixer(), 0
-        for words, counts in _training_words(batches):
-            own.learn(words, counts)
+        own, total = Mixer(), 0
+        for _, counts, bits in spelled_tokens(batches, spell, part_bits):
+            own.learn(bits, counts)
             total += int(counts.sum())
         if total:
             yield pa.RecordBatch.from_arrays([pa.array([total]), pa.array([own.weights.tobytes()]), pa.array([own.followed.tobytes()])], names=["n", "weights", "followed"])
 
-    learned = vocabulary.mapInArrow(learn, "n bigint, weights binary, followed binary").collect()
-    if not learned:
-        return model
-    n = np.array([r["n"] for r in learned], np.float64)
-    return model._replace(
-        weights=np.average([np.frombuffer(r["weights"]) for r in learned], axis=0, weights=n).reshape(GATES, ORDERS),
-        followed=np.sum([np.frombuffer(r["followed"]) for r in learned], axis=0).reshape(GATES, LEVELS, 2),
-    )
+    mixer, learned = Mixer(), spelled.mapInArrow(learn, "n bigint, weights binary, followed binary").collect()
+    if learned:
+        n = np.array([r["n"] for r in learned], np.float64)
+        mixer.weights = np.average([np.frombuffer(r["weights"]) for r in learned], axis=0, weights=n).reshape(GATES, ORDERS)
+        mixer.followed = np.sum([np.frombuffer(r["followed"]) for r in learned], axis=0).reshape(GATES, LEVELS, 2)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words, counts, bits in spelled_tokens(batches, spell, part_bits):
+            found = [pa.array(x.astype(np.float32)) for x in mixer.score(bits, len(words))]
+            yield pa.RecordBatch.from_arrays([words, pa.array(counts), *found], names=["word", "count", "score", "left_out"])
+
+    return spelled.mapInArrow(score, "word binary, count bigint, score float, left_out float")
 
 
 def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -506,24 +569,14 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
     kind = source.schema["doc"].dataType.simpleString()
     chunks = stored(source.mapInArrow(_number_tokens, f"chunk bigint, docs array<{kind}>, sizes array<bigint>, tokens binary, words array<binary>, taught array<bigint>"), "token-chunks")
     uses = chunks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("taught").alias("taught"))))
-    vocabulary = stored(uses.groupBy("word").agg(F.sum("taught").alias("count")), "vocabulary")
-    totals = vocabulary.agg(F.sum("count").alias("n"), F.count_if(F.col("count") > 0).alias("v"), F.sum(F.when(F.col("word") == F.lit(TEXT_END), F.col("count"))).alias("texts")).first()
+    vocabulary = uses.groupBy("word").agg(F.sum("taught").alias("count"))
+    blocks = stored(vocabulary.mapInArrow(_in_blocks, "chunk bigint, words array<binary>, counts array<bigint>, letters bigint"), "vocabulary")
+    totals = blocks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("count")))).agg(F.sum("count").alias("n"), F.count_if(F.col("count") > 0).alias("v"), F.sum(F.when(F.col("word") == F.lit(TEXT_END), F.col("count"))).alias("texts")).first()
     n, v, texts = totals["n"] or 0, totals["v"], totals["texts"] or 0
-    model = learn_model(vocabulary)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer = model.mixer()
-        for batch in batches:
-            for at in range(0, len(batch), WORDS_AT_ONCE):
-                part = batch.slice(at, WORDS_AT_ONCE)
-                found = [pa.array(x.astype(np.float32)) for x in mixer.score(part.column("word").to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column("word"), part.column("count"), *found], names=["word", "count", "score", "left_out"])
-
-    scored = vocabulary.mapInArrow(score, "word binary, count bigint, score float, left_out float")
-    fetched = chunks.select(F.col("chunk").alias("in_chunk"), F.posexplode("words").alias("place", "word")).join(scored, "word")
-    part_bits = (chunks.count() * PARTS_PER_CHUNK).bit_length()
-    runs = chunks.select("chunk", "docs", "sizes", "tokens", "words").mapInArrow(_send_runs(part_bits), "part int, chunk bigint, runs binary, counts binary")
-    answers = runs.groupBy("part").applyInArrow(_count_runs, "part int, chunk bigint, counts binary")
+    fetched = chunks.select(F.col("chunk").alias("in_chunk"), F.posexplode("words").alias("place", "word")).join(score_vocabulary(blocks), "word")
+    part_bits = part_bits_for((chunks.agg(F.sum(F.length("tokens"))).first()[0] or 0) // 4)
+    runs = chunks.select("chunk", "docs", "sizes", "tokens", "words").mapInArrow(_send_runs(part_bits), "part int, chunk bigint, keys binary, counts binary")
+    answers = runs.groupBy("part").applyInArrow(_answer_runs, "part int, chunk bigint, counts binary")
     none = lambda kind: F.lit(None).cast(kind)
     known = fetched.select("in_chunk", "place", "count", "score", "left_out", none("binary").alias("runs")).unionAll(
         answers.select("chunk", "part", none("bigint"), none("float"), none("float"), "counts")
@@ -532,12 +585,11 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
     def gather(chunk: pa.Table, found: pa.Table) -> pa.Table:
         """Each different token's count and model scores, and for every token how often its runs were counted."""
         tokens, answered = found.filter(found.column("runs").is_null()).sort_by("place"), found.filter(found.column("runs").is_valid()).sort_by("place")
-        totals = [_unpack(x.as_py()) for x in answered.column("runs")]
+        answers = answered.column("runs").to_pylist()
         sizes, docs_ = chunk.column("sizes").combine_chunks(), chunk.column("docs").combine_chunks()
         own = _chunk(chunk.column("tokens")[0].as_py(), sizes.flatten().to_numpy(), docs_.flatten().field("train").to_numpy(zero_copy_only=False))
-        counts = []
-        for back, (_, place) in enumerate(word_runs(own, chunk.column("words").combine_chunks().flatten(), part_bits)):
-            counts.append(_pack(np.concatenate(totals[back << part_bits : (back + 1) << part_bits])[place]))
+        runs = word_runs(own, chunk.column("words").combine_chunks().flatten(), part_bits)
+        counts = [_pack(counts_in_place(x, answers[back << part_bits : (back + 1) << part_bits])) for back, x in enumerate(runs)]
         raw = lambda name: pa.array([tokens.column(name).to_numpy().tobytes()], pa.binary())
         return pa.table({
             "docs": docs_, "sizes": sizes, "tokens": chunk.column("tokens"), "count": raw("count"), "score": raw("score"), "left_out": raw("left_out"),
@@ -550,16 +602,26 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
         "placed-tokens",
     )
 
-    def in_place(batch: pa.RecordBatch, i: int, trust: Trust | None) -> tuple[Chunk, np.ndarray, np.ndarray]:
-        """A chunk, each different token's count, and what ``mix_contexts`` finds."""
-        own = _chunk(batch.column("tokens")[i].as_py(), batch.column("sizes")[i].values.to_numpy(), batch.column("docs")[i].values.field("train").to_numpy(zero_copy_only=False))
-        count = np.frombuffer(batch.column("count")[i].as_py(), np.int64)
-        model = np.frombuffer(batch.column("score" if trust else "left_out")[i].as_py(), np.float32).astype(np.float64)
-        counts = [count[own.numbers], *(_unpack(x.as_py()).astype(np.int64) for x in batch.column("runs")[i].values)]
-        return own, count, mix_contexts(own, model[own.numbers], counts, n, texts, trust)
+    def in_place(batches: Iterator[pa.RecordBatch], trust: Trust | None) -> Iterator[tuple[pa.Array, Chunk, np.ndarray, np.ndarray]]:
+        """Some texts at a time: their documents, their tokens, each different token's count, and what ``mix_contexts`` finds."""
+        for batch in batches:
+            for i in range(len(batch)):
+                docs_ = batch.column("docs")[i].values
+                whole = _chunk(batch.column("tokens")[i].as_py(), batch.column("sizes")[i].values.to_numpy(), docs_.field("train").to_numpy(zero_copy_only=False))
+                count = np.frombuffer(batch.column("count")[i].as_py(), np.int64)
+                model = np.frombuffer(batch.column("score" if trust else "left_out")[i].as_py(), np.float32).astype(np.float64)
+                runs = [_unpack(x.as_py()).view(np.int64) for x in batch.column("runs")[i].values]
+                bounds, at = np.append(0, np.cumsum(whole.sizes)), 0
+                while at < len(docs_):
+                    to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + TOKENS_AT_ONCE, side="right")) - 1)
+                    part = slice(bounds[at], bounds[to])
+                    own = Chunk(whole.numbers[part], whole.first[part], whole.taught[part], whole.sizes[at:to])
+                    counts = [count[own.numbers], *(x[part] for x in runs)]
+                    yield docs_.slice(at, to - at), own, count, mix_contexts(own, model[own.numbers], counts, n, texts, trust)
+                    at = to
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((in_place(batch, i, None)[2] for batch in batches for i in range(len(batch))), np.zeros((WORDS_BACK + 1, TRUST_GATES, GAINS)))
+        total = sum((found for *_, found in in_place(batches, None)), np.zeros((WORDS_BACK + 1, TRUST_GATES, GAINS)))
         yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["gains"])
 
     gains = np.zeros((WORDS_BACK + 1, TRUST_GATES, GAINS))
@@ -568,17 +630,14 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
     trust = Trust(gains)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                own, count, mixed_ = in_place(batch, i, trust)
-                starts = np.cumsum(own.sizes) - own.sizes
-                base = np.log10((count + 1) / (n + v + 1))
-                docs_ = batch.column("docs")[i].values
-                add = lambda values: pa.array(np.add.reduceat(values, starts))
-                yield pa.RecordBatch.from_pydict({
-                    id_column: docs_.field("id"), trains: docs_.field("train"), "n_tokens": own.sizes, "n_known": add((count > 0).astype(np.int64)[own.numbers]),
-                    "train_tokens": np.full(len(own.sizes), n), "base_score": add(base[own.numbers]), "score": add(adapt_to_texts(own.numbers.astype(np.int64), own.sizes, mixed_)),
-                })
+        for docs_, own, count, mixed_ in in_place(batches, trust):
+            starts = np.cumsum(own.sizes) - own.sizes
+            base = np.log10((count + 1) / (n + v + 1))
+            add = lambda values: pa.array(np.add.reduceat(values, starts))
+            yield pa.RecordBatch.from_pydict({
+                id_column: docs_.field("id"), trains: docs_.field("train"), "n_tokens": own.sizes, "n_known": add((count > 0).astype(np.int64)[own.numbers]),
+                "train_tokens": np.full(len(own.sizes), n), "base_score": add(base[own.numbers]), "score": add(adapt_to_texts(own.numbers.astype(np.int64), own.sizes, mixed_)),
+            })
 
     schema = with_fields(docs.select(id_column).schema, f"`{trains}` boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double")
     return placed.mapInArrow(add_up, schema)
