@@ -1,11 +1,10 @@
-"""Near-duplicate texts: a Jaccard join on word shingles with a MinHash LSH forest.
+"""Near-duplicate texts: a Jaccard join on word shingles with MinHash bands.
 
 A text is the set of its runs of five words.  Texts with the same set are one
-class from the start.  A forest holds the MinHash signatures of the different
-sets: in each tree a signature is a sequence of bytes, and sorting the
-sequences is the same as building their prefix trie.  Matching whole sequences
-would find only the closest pairs, so the matched prefix is shortened until
-pairs at the similarity threshold are found with the target recall.
+class from the start.  The MinHash signature of a set is cut into sequences of
+bytes.  Two sets meet where one of their sequences begins alike.  Matching whole
+sequences would find only the closest pairs, so the prefix is as short as pairs at
+the similarity threshold need to be found with the target recall.
 
 Sets below a common prefix are compared by their whole signatures, which drops
 chance matches, and form candidate groups.  In each group the shingle sets
@@ -33,7 +32,7 @@ from pieceledger.llm.text_arrays import mixed, slices, text_of, words_of
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
-#: Trees of the forest, and hash values (one byte each) along a path from root to leaf.
+#: Sequences of a signature, and hash values (one byte each) in a sequence.
 TREES = 20
 DEPTH = 8
 TARGET_RECALL = 0.999
@@ -45,7 +44,7 @@ BLOCK = 512
 
 
 def prefix_length(similarity: float = SIMILARITY, recall: float = TARGET_RECALL) -> int:
-    """The longest prefix at which some tree matches a pair of this similarity with the given recall."""
+    """The longest prefix at which some sequence matches a pair of this similarity with the given recall."""
     length = DEPTH
     while length > 1 and 1 - (1 - similarity**length) ** TREES < recall:
         length -= 1
