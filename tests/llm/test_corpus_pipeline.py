@@ -5,7 +5,7 @@ from __future__ import annotations
 import collections
 
 import pytest
-from conftest import prose
+from made_up_text import prose
 from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
