@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 import pytest
-from conftest import duckdb_over, normalize
+from table_rows import duckdb_over, normalize
 
 from pieceledger.operators import clients
 from pieceledger.plans import client_addresses as ca

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import normalize
+from table_rows import normalize
 from pyspark.sql import functions as F
 
 from pieceledger.config import DEAL_COLUMNS, STATE_COLUMNS

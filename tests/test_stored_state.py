@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from conftest import duckdb_over, normalize
+from table_rows import duckdb_over, normalize
 
 from pieceledger.operators import filters, reports
 from pieceledger.plans import content_spread, snapshot_history, snapshot_members, stored_state

@@ -6,7 +6,7 @@ import glob
 import os
 
 import pyarrow.parquet as pq
-from conftest import normalize
+from table_rows import normalize
 from pyspark.sql import functions as F
 
 from pieceledger.operators import deals, filters, reports
