@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pieceledger.llm import context_mixing, credential_links, exact_dedup, language_id, license_scan, pii_surrogates, sequence_packing, shingle_join, source_mixing, vector_search
+from pieceledger.llm import context_mixing, credential_links, embedding_whitening, exact_dedup, language_id, license_scan, pii_surrogates, sequence_packing, shingle_join, source_mixing, vector_search
 from pieceledger.llm.stored import stored
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -110,3 +110,21 @@ def text_scores(spark: SparkSession, base: str) -> DataFrame:
     docs = documents(spark, base).select("doc_id", "text", (fold("doc_id", 7) != 2).alias("taught"))
     scored = context_mixing.score_texts(docs, "taught")
     return scored.select("doc_id", (~F.col("taught")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every usable embedding on the eight strongest components of all, one row per component."""
+    vectors = spark.read.parquet(f"{base}/embeddings.parquet").select("vec_id", "embedding")
+    model = embedding_whitening.fit_whitening(vectors)
+    shares, error, n = [], 0.0, 0
+    if model is None:
+        white = vectors.limit(0).select("vec_id", F.lit(0).cast("long").alias("deviation"), F.array().cast("array<double>").alias("whitened"))
+    else:
+        shares, n = [float(x) / model.total_variance for x in model.variances[:8]], model.count
+        error = embedding_whitening.identity_error(vectors, model)
+        white = embedding_whitening.whiten_vectors(vectors, model)
+    explained = F.array(*(F.lit(x) for x in shares)).cast("array<double>")
+    return white.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
