@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pieceledger.llm import context_mixing, credential_links, embedding_whitening, exact_dedup, language_id, license_scan, pii_surrogates, sequence_packing, shingle_join, source_mixing, vector_search
+from pieceledger.llm import context_mixing, credential_links, embedding_whitening, exact_dedup, language_id, license_scan, periodic_runs, pii_surrogates, sequence_packing, shingle_join, source_mixing, vector_search
 from pieceledger.llm.stored import stored
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -128,3 +128,14 @@ def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
         "vec_id", (F.col("place") + 1).alias("component"), F.lit(n).cast("long").alias("n"), "deviation", "whitened",
         F.get(explained, F.col("place")).alias("explained"), F.lit(error).alias("identity_error"),
     )
+
+
+def repetition_report(docs: DataFrame) -> DataFrame:
+    """How often words repeat periodically in every document: the number of runs, the strongest one, and digests of all runs and of the text without repetitions."""
+    found = periodic_runs.find_runs(docs).withColumn("strongest", F.get(periodic_runs.strongest_first(), F.lit(0)))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    length, period = F.col("strongest.length"), F.col("strongest.period")
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.start", length.alias("length"), period.alias("period"),
+        F.expr("strongest.length * 1000 div strongest.period").alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -52,6 +52,8 @@ ALPHANUMERIC = _table((_BYTES >= 128) | ((_BYTES >= 48) & (_BYTES < 58)) | ((_BY
 #: Everything but space and the control characters from tab to carriage return.
 NON_SPACE = _table(~((_BYTES == 32) | ((_BYTES >= 9) & (_BYTES <= 13)) | (_BYTES == 0)))
 NON_SPACE[0] = 255  # a NUL is an ordinary character; 255 never occurs in UTF-8
+#: The same words with their letters as they are written.
+AS_WRITTEN = np.where((NON_SPACE != 0) & (_BYTES != 0), _BYTES, NON_SPACE).astype(np.uint8)
 
 
 def text_of(column: pa.Array | pa.ChunkedArray) -> Text:
@@ -113,3 +115,17 @@ def words_of(text: Text, table: np.ndarray = ALPHANUMERIC) -> Words:
     start = np.flatnonzero(inside[1:] & (~inside[:-1] | edge))
     end = np.flatnonzero(inside[:-1] & (~inside[1:] | edge))
     return Words(start, end, range_hashes(low, start, end), np.searchsorted(start, text.offsets))
+
+
+def joined_words(text: Text, words: Words, keep: np.ndarray) -> pa.Array:
+    """Each text's words for which ``keep`` holds, joined by one space."""
+    kept = np.concatenate([[0], np.cumsum(keep)])[words.first]
+    start, end = words.start[keep], words.end[keep]
+    spaced = np.ones(len(start), bool)
+    spaced[kept[:-1][kept[:-1] < kept[1:]]] = False
+    size = end - start + spaced
+    ends = np.cumsum(size)
+    out = text.data[np.arange(int(size.sum())) + np.repeat(end - ends, size)]
+    out[(ends - size)[spaced]] = 32
+    offsets = np.concatenate([[0], ends])[kept].astype(np.int32)
+    return pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(out)])
