@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pieceledger.llm import context_mixing, credential_links, embedding_whitening, exact_dedup, language_id, license_scan, periodic_runs, pii_surrogates, sequence_packing, shingle_join, source_mixing, vector_search
+from pieceledger.llm import (
+    context_mixing, credential_links, embedding_whitening, exact_dedup, language_id, license_scan, passage_dedup, periodic_runs,
+    pii_surrogates, sequence_packing, shingle_join, source_mixing, vector_search,
+)
 from pieceledger.llm.stored import stored
 
 SOURCE_WEIGHTS = (5, 2, 1)
@@ -139,3 +142,10 @@ def repetition_report(docs: DataFrame) -> DataFrame:
         "doc_id", F.size("runs").cast("long").alias("n_runs"), "strongest.start", length.alias("length"), period.alias("period"),
         F.expr("strongest.length * 1000 div strongest.period").alias("exponent_milli"), F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def without_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
+    """How many words of every document stand in passages of 20 words or more that occur earlier, and a digest of the rest."""
+    found = passage_dedup.remove_repeated_passages(documents(spark, base))
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, s: total + s["end"] - s["start"])
+    return found.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))

@@ -7,6 +7,9 @@ from pyspark.sql.types import StructType
 
 from pieceledger.session import scratch_folder
 
+#: Spark's own limit; beyond it a bucket holds several groups' rows.
+MOST_BUCKETS = 100_000
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` as Parquet under the session's checkpoint folder and read it back.
@@ -22,3 +25,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def with_fields(schema: StructType, ddl: str) -> StructType:
     """A new schema with more fields at its end."""
     return StructType([*schema.fields, *StructType.fromDDL(ddl).fields])
+
+
+def stored_by(df: DataFrame, key: str, groups: int, purpose: str) -> DataFrame:
+    """Like ``stored``, with the rows of equal ``key`` in one of ``groups`` buckets.
+
+    Later groupings and joins by ``key`` read each bucket where it lies and only
+    shuffle what they bring to it.  The entry in the catalog is dropped at once;
+    the files stay in the shared folder.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, purpose)
+    name = "rows_" + path.rsplit("-", 1)[1]
+    df.write.option("path", path).option("compression", "zstd").bucketBy(min(max(1, groups), MOST_BUCKETS), key).sortBy(key).saveAsTable(name)
+    rows = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return rows

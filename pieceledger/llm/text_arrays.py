@@ -13,6 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 SLICE_BYTES = 1_000_000
 
@@ -129,3 +130,13 @@ def joined_words(text: Text, words: Words, keep: np.ndarray) -> pa.Array:
     out[(ends - size)[spaced]] = 32
     offsets = np.concatenate([[0], ends])[kept].astype(np.int32)
     return pa.Array.from_buffers(pa.string(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(out)])
+
+
+def packed_numbers(values: np.ndarray) -> bytes:
+    """Whole numbers, all lowest bytes first, so that the empty high bytes take no room."""
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).reshape(-1))
+
+
+def unpacked_numbers(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").reshape(-1)
