@@ -69,6 +69,16 @@ def _exact_long(text: Column) -> Column:
     return F.when(F.length(stripped) <= 19, stripped.try_cast("long"))
 
 
+# A whole number written -0 and the text before it; strings are passed over as a whole.
+_SIGNED_ZERO = r'''\G((?:[^"-]++|"[^"\\]*+(?:\\.[^"\\]*+)*+"|-(?!0\s*[,}\]])|(?<=[eE])-)*+)-0(?=\s*[,}\]])'''
+
+
+def signed_zeros_as_fractions(text: Column | str) -> Column:
+    """JSON text in which the number -0 reads -0.0: a parsed integer has lost its sign, a fraction is never an amount."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(r"-0\s*[,}\]]"), F.regexp_replace(text, _SIGNED_ZERO, "$1-0.0")).otherwise(text)
+
+
 def json_amount(v: Column, path: str) -> Column:
     """Unsigned 64-bit amount from a JSON digit string or a plain JSON integer."""
     t = json_type(v, path)

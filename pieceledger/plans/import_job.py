@@ -28,7 +28,7 @@ import argparse
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pieceledger.functions.epochs import epoch_argument
@@ -36,7 +36,7 @@ from pieceledger.operators import clients, deals, filters, merge, reports
 from pieceledger.plans.client_addresses import append_to_mapping
 from pieceledger.plans.table_writes import store_report_once
 from pieceledger.sources.snapshot_file import read_members
-from pieceledger.sources.store import Store
+from pieceledger.sources.store import Store, replace_partition
 
 # The account-key service tolerates this many concurrent callers.
 LOOKUP_PARALLELISM = 8
@@ -55,32 +55,25 @@ class ImportReport:
     clients_resolved: int
 
 
-def quarantine(store: Store, classified: DataFrame, snapshot_id: int) -> None:
-    """Replace the snapshot's quarantine partition with its rejected members."""
-    rejected = classified.filter(F.col("reject_reason").isNotNull()).select(
-        "snapshot_id", "seq", "deal_key", "reject_reason"
-    )
-    (
-        rejected.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_id")
-        .parquet(store.quarantine_path)
-    )
-
-
 def apply_snapshot(store: Store, members: DataFrame, snapshot_id: int) -> tuple[int, dict]:
-    """Steps 2 and 3 for the members of one snapshot; returns (version, counts)."""
+    """Steps 2 and 3 for the members of one snapshot; returns (version, counts).
+
+    The members are counted while the rejected ones are written.  These replace the
+    snapshot's quarantine partition, also when a corrected snapshot has none.
+    """
     classified = deals.classify_members(members).persist()
-    counts = classified.agg(
-        F.count(F.lit(1)).alias("read"), F.count_if(F.col("reject_reason").isNull()).alias("accepted")
-    ).first()
-    quarantine(store, classified, snapshot_id)
+    counts = Observation()
+    counted = classified.observe(
+        counts, F.count(F.lit(1)).alias("read"), F.count_if(F.col("reject_reason").isNull()).alias("accepted")
+    )
+    rejected = counted.filter(F.col("reject_reason").isNotNull()).select("snapshot_id", "seq", "deal_key", "reject_reason")
+    replace_partition(rejected, store.quarantine_path, "snapshot_id", int(snapshot_id))
     accepted = classified.filter(F.col("reject_reason").isNull()).select(*deals.MEMBER_KEY, *merge.DEAL_COLUMNS)
     incoming = deals.collapse_repeated_keys(accepted)
     merged = merge.upsert_deals(store.read_state(), incoming)
     version = store.commit_state(merged)
     classified.unpersist()
-    return version, {"read": counts["read"], "accepted": counts["accepted"]}
+    return version, {"read": counts.get["read"], "accepted": counts.get["accepted"]}
 
 
 def resolve_addresses(

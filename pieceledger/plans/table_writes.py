@@ -7,14 +7,14 @@ the inputs from ``base`` and return what was stored, read back.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pieceledger.config import DEFAULT_AS_OF_EPOCH
 from pieceledger.operators import deals, filters, reports
 from pieceledger.session import scratch_folder
 from pieceledger.sources import tables
-from pieceledger.sources.store import Store, commit_next, latest_committed
+from pieceledger.sources.store import Store, commit_next, latest_committed, replace_partition
 
 # Files per range of piece ids in the clustered layout: at 128 MB a file,
 # a lookup by piece reads one file, and by client or provider reads the
@@ -87,20 +87,29 @@ def materialize_report_once(spark: SparkSession, base: str, as_of_epoch: int = D
 
 
 def land_snapshots(members: DataFrame, landing_path: str, quarantine_path: str) -> None:
-    """Write typed members partitioned by snapshot; a re-landed snapshot replaces its partition."""
+    """Write typed members partitioned by snapshot; a re-landed snapshot replaces its partition.
+
+    A snapshot that now has no accepted (or no rejected) member gets an empty
+    partition there, so nothing stays from an earlier landing.
+    """
+    landed = [r.snapshot_id for r in members.select("snapshot_id").distinct().collect()]  # one row per snapshot file
     classified = deals.classify_members(members)
     accepted = classified.filter(F.col("reject_reason").isNull()).select(*deals.MEMBER_KEY, *deals.DEAL_COLUMNS)
     rejected = classified.filter(F.col("reject_reason").isNotNull()).select(
         *deals.MEMBER_KEY, "deal_key", "reject_reason"
     )
     for df, path in ((accepted, landing_path), (rejected, quarantine_path)):
+        written = Observation()
         (
             df.repartitionByRange("snapshot_id", "seq")  # a large snapshot is written by several tasks
+            .observe(written, F.collect_set("snapshot_id").alias("ids"))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("snapshot_id")
             .parquet(path)
         )
+        for snapshot_id in sorted(set(landed) - set(written.get["ids"])):
+            replace_partition(df.limit(0), path, "snapshot_id", snapshot_id)
 
 
 def snapshot_landing_table(spark: SparkSession, base: str) -> DataFrame:

@@ -69,6 +69,11 @@ def commit_next(df: DataFrame, folder: str) -> int:
     return version
 
 
+def replace_partition(rows: DataFrame, path: str, column: str, value: int) -> None:
+    """Make ``rows`` the whole partition ``column=value`` of the table at ``path``, also when there are none."""
+    rows.drop(column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{column}={value}")
+
+
 class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark

@@ -2,7 +2,7 @@
 
 import pytest
 
-from pieceledger.functions.json_values import json_string, parse_body
+from pieceledger.functions.json_values import json_amount, json_string, parse_body, signed_zeros_as_fractions
 
 
 @pytest.mark.parametrize(
@@ -19,3 +19,10 @@ def test_last_value_of_a_repeated_name_counts(spark):
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
     row = spark.createDataFrame([('{"a": "x", "a": "y"}',)], "body string").select(json_string(parse_body("body"), "$.a").alias("a")).first()
     assert row.a == "y"
+
+
+def test_signed_zero_is_no_amount(spark):
+    texts = ['{"a": -0, "b": 0}', '{"b": 0, "t": "x: -0, \\" -0}", "a":-0}', '{"a": 1e-0, "b": 0, "c": -0.0}']
+    v = parse_body(signed_zeros_as_fractions("body"))
+    rows = spark.createDataFrame([(t,) for t in texts], "body string").select(json_amount(v, "$.a"), json_amount(v, "$.b"), json_string(v, "$.t"))
+    assert [tuple(r) for r in rows.collect()] == [(None, 0, None), (None, 0, 'x: -0, " -0}'), (None, 0, None)]

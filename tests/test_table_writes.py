@@ -6,8 +6,8 @@ import glob
 import os
 
 import pyarrow.parquet as pq
-from table_rows import normalize
 from pyspark.sql import functions as F
+from table_rows import normalize
 
 from pieceledger.operators import deals, filters, reports
 from pieceledger.plans import snapshot_members, stored_state, table_writes
@@ -112,3 +112,27 @@ def test_large_groups_are_written_by_several_tasks(spark, tables_dir, tmp_path):
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert files(tmp_path / "landing") > 1
+
+
+def test_corrected_snapshots_leave_no_old_rows(spark, tables_dir, tmp_path):
+    """A snapshot that lost all its accepted, then all its rejected members."""
+    from pieceledger.plans import import_job
+
+    members = tables.snapshot_members(spark, tables_dir).filter("snapshot_id < 3")
+    good = members.join(deals.validate_deals(members).select("snapshot_id", "seq"), ["snapshot_id", "seq"], "left_semi")
+    bad = members.join(good, ["snapshot_id", "seq"], "left_anti")
+    paths = str(tmp_path / "deals"), str(tmp_path / "quarantine")
+    snapshots = lambda path: {r.snapshot_id for r in spark.read.parquet(path).select("snapshot_id").collect()}
+    table_writes.land_snapshots(members, *paths)
+    assert snapshots(paths[0]) == snapshots(paths[1]) == {1, 2}
+    table_writes.land_snapshots(bad.filter("snapshot_id = 1"), *paths)
+    assert snapshots(paths[0]) == {2} and snapshots(paths[1]) == {1, 2}
+    table_writes.land_snapshots(good, *paths)
+    assert snapshots(paths[0]) == {1, 2} and snapshots(paths[1]) == set()
+
+    store = Store(spark, str(tmp_path / "store"))
+    store.bootstrap()
+    _, before = import_job.apply_snapshot(store, members.filter("snapshot_id = 1"), 1)
+    _, after = import_job.apply_snapshot(store, good.filter("snapshot_id = 1"), 1)
+    assert before["read"] > before["accepted"] == after["accepted"] == after["read"]
+    assert spark.read.parquet(store.quarantine_path).count() == 0
