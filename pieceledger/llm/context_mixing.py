@@ -37,13 +37,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pieceledger.llm.stored import stored, with_fields
-from pieceledger.llm.text_arrays import NON_SPACE, mixed, range_hashes, slices, text_of, words_of
+from pieceledger.llm.stored import remove, stored, stored_by, with_fields
+from pieceledger.llm.text_arrays import NON_SPACE, mixed, packed_numbers, range_hashes, slices, text_of, unpacked_numbers, words_of
+from pieceledger.session import scratch_folder
 
 #: Text bytes whose tokens are numbered together.
 CHUNK_BYTES = 24_000_000
@@ -131,46 +131,44 @@ def letters_of(words: list[bytes]) -> Letters:
 
 def part_bits_for(size: int) -> int:
     """log2 of the number of parts of a table of contexts of this many letters or tokens."""
-    return min((size // PART_SIZE).bit_length(), 56 - HASH_BITS)
+    return (size // PART_SIZE).bit_length()
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Whole numbers, all lowest bytes first, so that the empty high bytes take no room."""
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.astype("<u8").view(np.uint8).reshape(-1, 8).T).reshape(-1))
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
-    return np.ascontiguousarray(planes.T).view("<u8").reshape(-1)
+def hash_bits_for(part_bits: int) -> int:
+    """Bits of a context's hash within a part; part, hash and a letter fit 64 bits together."""
+    return min(HASH_BITS, 56 - part_bits)
 
 
 def _deal(table: int, chunk: int, keys: np.ndarray, counts: np.ndarray, part_bits: int, key_bits: int) -> pa.RecordBatch:
-    """A chunk's ordered keys (as steps from one to the next) and their counts, for each part of a table of contexts."""
-    cuts = np.searchsorted(keys, np.arange(1, 1 << part_bits, dtype=np.uint64) << np.uint64(key_bits))
-    parts = np.arange(1 << part_bits, dtype=np.int32) + (table << part_bits)
-    steps = [_pack(np.diff(x & np.uint64((1 << key_bits) - 1), prepend=np.uint64(0))) for x in np.split(keys, cuts)]
+    """A chunk's ordered keys (as steps from one to the next) and their counts, for each part of a table of contexts that gets any."""
+    part = keys >> np.uint64(key_bits)
+    cuts = np.flatnonzero(part[1:] != part[:-1]) + 1
+    parts = part[np.append(0, cuts)].astype(np.int64) + (table << part_bits)
+    steps = [packed_numbers(np.diff(x & np.uint64((1 << key_bits) - 1), prepend=np.uint64(0))) for x in np.split(keys, cuts)]
     return pa.RecordBatch.from_arrays(
-        [pa.array(parts), pa.array(np.full(len(parts), chunk)), pa.array(steps, pa.binary()), pa.array([_pack(x) for x in np.split(counts, cuts)], pa.binary())],
+        [pa.array(parts), pa.array(np.full(len(parts), chunk)), pa.array(steps, pa.binary()), pa.array([packed_numbers(x) for x in np.split(counts, cuts)], pa.binary())],
         names=["part", "chunk", "keys", "counts"],
     )
 
 
-def _add_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """One part of a table of contexts: its different keys, their counts over all chunks, the place of every key sent, and where each chunk's keys end."""
-    sent = [np.cumsum(_unpack(x.as_py()), dtype=np.uint64) for x in table.column("keys")]
+def _add_up(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """One part of a table of contexts: its different keys, their counts over all chunks, the place of every key sent, and each chunk's own keys and counts."""
+    sent = [np.cumsum(unpacked_numbers(x.as_py()), dtype=np.uint64) for x in table.column("keys")]
+    own = [unpacked_numbers(x.as_py()).view(np.int64) for x in table.column("counts")]
     keys, place = np.unique(np.concatenate(sent), return_inverse=True)
-    total = np.bincount(place, np.concatenate([_unpack(x.as_py()) for x in table.column("counts")]), len(keys)).astype(np.int64)
-    return keys, total, place, np.cumsum([len(x) for x in sent])
+    total = np.bincount(place, np.concatenate(own), len(keys)).astype(np.int64)
+    return keys, total, place, sent, own
 
 
 def _answer(table: pa.Table, values: np.ndarray, ends: np.ndarray) -> pa.Table:
-    return pa.table({"part": table.column("part"), "chunk": table.column("chunk"), "counts": pa.array([_pack(x) for x in np.split(values, ends[:-1])], pa.binary())})
+    """``values`` are what all other chunks add to a chunk's own counts: mostly nothing, which packs well."""
+    return pa.table({"part": table.column("part"), "chunk": table.column("chunk"), "counts": pa.array([packed_numbers(x) for x in np.split(values, ends[:-1])], pa.binary())})
 
 
 def letter_keys(letters: Letters, spell: Spelling, part_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each predictor the different pairs of hashed context and letter's rank in order, and the place of each letter's pair."""
     for context in letters.contexts:
-        hashed = mixed(context) >> np.uint64(64 - HASH_BITS - part_bits)
+        hashed = mixed(context) >> np.uint64(64 - hash_bits_for(part_bits) - part_bits)
         yield np.unique(hashed << np.uint64(8) | spell.rank[letters.value].astype(np.uint64), return_inverse=True)
 
 
@@ -197,11 +195,13 @@ def paths_of(keys: np.ndarray, total: np.ndarray, spell: Spelling) -> np.ndarray
 def _answer_letters(spell: Spelling):
     def answer(table: pa.Table) -> pa.Table:
         """Answer every block with the paths of the keys it sent."""
-        keys, total, place, ends = _add_up(table)
+        keys, total, place, sent, counts = _add_up(table)
         path, length = paths_of(keys, total, spell), _sizes(keys, spell)
         starts, own = (np.cumsum(length) - length)[place], length[place]
         upto = np.cumsum(own)
-        return _answer(table, path[np.arange(int(own.sum())) + np.repeat(starts - upto + own, own)], np.append(0, upto)[ends])
+        everywhere = path[np.arange(int(own.sum())) + np.repeat(starts - upto + own, own)]
+        here = np.concatenate([paths_of(k, n, spell) for k, n in zip(sent, counts)])
+        return _answer(table, everywhere - here, np.append(0, upto)[np.cumsum([len(x) for x in sent])])
 
     return answer
 
@@ -222,10 +222,12 @@ def spelled_tokens(batches: Iterator[pa.RecordBatch], spell: Spelling, part_bits
         for i in range(len(batch)):
             words, counts = batch.column("words")[i].values, batch.column("counts")[i].values.to_numpy()
             letters = letters_of(words.to_pylist())
-            answers = [x.as_py() for x in batch.column("answers")[i].values.field("counts")]
+            answers = batch.column("answers")[i].values
+            table, answers = answers.field("part").to_numpy() >> part_bits, answers.field("counts")
             paths, starts = [], []
             for order, (keys, place) in enumerate(letter_keys(letters, spell, part_bits)):
-                paths.append(np.concatenate([_unpack(x) for x in answers[order << part_bits : (order + 1) << part_bits]]).view(np.int64))
+                others = np.concatenate([unpacked_numbers(answers[int(k)].as_py()) for k in np.flatnonzero(table == order)]).view(np.int64)
+                paths.append(others + paths_of(keys, np.bincount(place, counts[letters.token], len(keys)), spell))
                 length = _sizes(keys, spell)
                 starts.append((np.cumsum(length) - length)[place])
             for at in range(0, len(words), WORDS_AT_ONCE):
@@ -325,17 +327,18 @@ def word_runs(chunk: Chunk, words: pa.Array, part_bits: int) -> Iterator[np.ndar
     run = here
     for _ in range(WORDS_BACK):
         run = mixed(_after(run, chunk.first, 1) * np.uint64(0x9E3779B97F4A7C15) + here)
-        yield run >> np.uint64(64 - HASH_BITS - part_bits)
+        yield run >> np.uint64(64 - hash_bits_for(part_bits) - part_bits)
 
 
-def counts_in_place(runs: np.ndarray, answers: list[bytes]) -> np.ndarray:
-    """For every token the count of its run, from the answers of all parts; a few parts at a time, to save memory."""
-    out, step = np.empty(len(runs), np.uint64), max(1, len(answers) // 8)
-    group = (runs >> np.uint64(HASH_BITS)) // np.uint64(step)
+def counts_in_place(runs: np.ndarray, taught: np.ndarray, parts: np.ndarray, answers: list[bytes], part_bits: int) -> np.ndarray:
+    """For every token the count of its run: the chunk's own and the others', which come by part; a few parts at a time, to save memory."""
+    out, step = np.empty(len(runs), np.int64), max(1, len(answers) // 8)
+    part = (runs >> np.uint64(hash_bits_for(part_bits))).astype(np.int64)
     for at in range(0, len(answers), step):
-        mine = np.flatnonzero(group == at // step)
+        mine = np.flatnonzero((part >= parts[at]) & (part <= parts[at : at + step][-1]))
         _, place = np.unique(runs[mine], return_inverse=True)
-        out[mine] = np.concatenate([_unpack(x) for x in answers[at : at + step]])[place]
+        others = np.concatenate([unpacked_numbers(x) for x in answers[at : at + step]]).view(np.int64)
+        out[mine] = (others + np.bincount(place, taught[mine], len(others)).astype(np.int64))[place]
     return out
 
 
@@ -351,15 +354,15 @@ def _send_runs(part_bits: int):
                     runs.sort()
                     taught, runs = (runs & np.uint64(1)).astype(np.uint8), runs >> np.uint64(1)
                     first = np.flatnonzero(np.append(True, runs[1:] != runs[:-1]))
-                    yield _deal(back, batch.column("chunk")[i].as_py(), runs[first], np.add.reduceat(taught, first, dtype=np.int64), part_bits, HASH_BITS)
+                    yield _deal(back, batch.column("chunk")[i].as_py(), runs[first], np.add.reduceat(taught, first, dtype=np.int64), part_bits, hash_bits_for(part_bits))
 
     return send
 
 
 def _answer_runs(table: pa.Table) -> pa.Table:
-    """Answer every chunk with the counts over all chunks."""
-    _, total, place, ends = _add_up(table)
-    return _answer(table, total[place], ends)
+    """Answer every chunk with the counts of all other chunks."""
+    _, total, place, sent, own = _add_up(table)
+    return _answer(table, total[place] - np.concatenate(own), np.cumsum([len(x) for x in sent]))
 
 
 def _mixed_log(log_p: np.ndarray, q: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -502,10 +505,11 @@ def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield flush()
 
 
-def score_vocabulary(blocks: DataFrame) -> DataFrame:
+def score_vocabulary(blocks: DataFrame, folder: str) -> DataFrame:
     """word, count, score (log10 of its probability as it is spelled) and left_out (the same, had it been counted once less).
 
-    ``blocks`` are those of ``_in_blocks``; a count of 0 teaches nothing.  What the
+    ``blocks`` are those of ``_in_blocks``; a count of 0 teaches nothing.  ``folder`` keeps
+    the counts of their contexts, which the result reads.  What the
     driver gathers has a fixed size: the counts of all letters, and the weights
     and refinement of each task.
     """
@@ -528,12 +532,12 @@ def score_vocabulary(blocks: DataFrame) -> DataFrame:
                 letters = letters_of(words.as_py())
                 weight = counts.values.to_numpy()[letters.token]
                 for order, (keys, place) in enumerate(letter_keys(letters, spell, part_bits)):
-                    yield _deal(order, chunk.as_py(), keys, np.bincount(place, weight, len(keys)), part_bits, HASH_BITS + 8)
+                    yield _deal(order, chunk.as_py(), keys, np.bincount(place, weight, len(keys)), part_bits, hash_bits_for(part_bits) + 8)
 
-    sent = blocks.select("chunk", "words", "counts").mapInArrow(send, "part int, chunk bigint, keys binary, counts binary")
-    answers = sent.groupBy("part").applyInArrow(_answer_letters(spell), "part int, chunk bigint, counts binary")
+    sent = blocks.select("chunk", "words", "counts").mapInArrow(send, "part bigint, chunk bigint, keys binary, counts binary")
+    answers = sent.groupBy("part").applyInArrow(_answer_letters(spell), "part bigint, chunk bigint, counts binary")
     by_block = answers.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("part", "counts"))).alias("answers"))
-    spelled = stored(blocks.select("chunk", "words", "counts").join(by_block, "chunk"), "spelled-vocabulary")
+    spelled = stored(blocks.select("chunk", "words", "counts").join(by_block, "chunk"), "spelled-vocabulary", folder)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, total = Mixer(), 0
@@ -567,16 +571,21 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
     doc = F.struct(F.col(id_column).alias("id"), F.coalesce(F.col(trains), F.lit(False)).alias("train"))
     source = docs.select(doc.alias("doc"), F.coalesce(F.col(trains), F.lit(False)).alias("train"), F.col(text_column).alias("text"))
     kind = source.schema["doc"].dataType.simpleString()
-    chunks = stored(source.mapInArrow(_number_tokens, f"chunk bigint, docs array<{kind}>, sizes array<bigint>, tokens binary, words array<binary>, taught array<bigint>"), "token-chunks")
+    size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
+    numbered = source.mapInArrow(_number_tokens, f"chunk bigint, docs array<{kind}>, sizes array<bigint>, tokens binary, words array<binary>, taught array<bigint>")
+    chunks = stored_by(numbered, "chunk", size // CHUNK_BYTES + 1, "token-chunks")
     uses = chunks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("taught").alias("taught"))))
     vocabulary = uses.groupBy("word").agg(F.sum("taught").alias("count"))
     blocks = stored(vocabulary.mapInArrow(_in_blocks, "chunk bigint, words array<binary>, counts array<bigint>, letters bigint"), "vocabulary")
     totals = blocks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("count")))).agg(F.sum("count").alias("n"), F.count_if(F.col("count") > 0).alias("v"), F.sum(F.when(F.col("word") == F.lit(TEXT_END), F.col("count"))).alias("texts")).first()
     n, v, texts = totals["n"] or 0, totals["v"], totals["texts"] or 0
-    fetched = chunks.select(F.col("chunk").alias("in_chunk"), F.posexplode("words").alias("place", "word")).join(score_vocabulary(blocks), "word")
+    spelled = scratch_folder(docs.sparkSession, "spelled-vocabulary")
+    words = chunks.select(F.col("chunk").alias("in_chunk"), F.posexplode("words").alias("place", "word"))
+    fetched = stored(words.join(score_vocabulary(blocks, spelled), "word").drop("word"), "token-scores")
+    remove(docs.sparkSession, spelled)
     part_bits = part_bits_for((chunks.agg(F.sum(F.length("tokens"))).first()[0] or 0) // 4)
-    runs = chunks.select("chunk", "docs", "sizes", "tokens", "words").mapInArrow(_send_runs(part_bits), "part int, chunk bigint, keys binary, counts binary")
-    answers = runs.groupBy("part").applyInArrow(_answer_runs, "part int, chunk bigint, counts binary")
+    runs = chunks.select("chunk", "docs", "sizes", "tokens", "words").mapInArrow(_send_runs(part_bits), "part bigint, chunk bigint, keys binary, counts binary")
+    answers = runs.groupBy("part").applyInArrow(_answer_runs, "part bigint, chunk bigint, counts binary")
     none = lambda kind: F.lit(None).cast(kind)
     known = fetched.select("in_chunk", "place", "count", "score", "left_out", none("binary").alias("runs")).unionAll(
         answers.select("chunk", "part", none("bigint"), none("float"), none("float"), "counts")
@@ -585,11 +594,14 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
     def gather(chunk: pa.Table, found: pa.Table) -> pa.Table:
         """Each different token's count and model scores, and for every token how often its runs were counted."""
         tokens, answered = found.filter(found.column("runs").is_null()).sort_by("place"), found.filter(found.column("runs").is_valid()).sort_by("place")
-        answers = answered.column("runs").to_pylist()
+        part, answers = answered.column("place").to_numpy(), answered.column("runs").to_pylist()
+        ends = np.searchsorted(part >> part_bits, np.arange(WORDS_BACK + 1))
         sizes, docs_ = chunk.column("sizes").combine_chunks(), chunk.column("docs").combine_chunks()
         own = _chunk(chunk.column("tokens")[0].as_py(), sizes.flatten().to_numpy(), docs_.flatten().field("train").to_numpy(zero_copy_only=False))
         runs = word_runs(own, chunk.column("words").combine_chunks().flatten(), part_bits)
-        counts = [_pack(counts_in_place(x, answers[back << part_bits : (back + 1) << part_bits])) for back, x in enumerate(runs)]
+        counts = [
+            packed_numbers(counts_in_place(x, own.taught, part[a:b] & ((1 << part_bits) - 1), answers[a:b], part_bits)) for x, a, b in zip(runs, ends, ends[1:])
+        ]
         raw = lambda name: pa.array([tokens.column(name).to_numpy().tobytes()], pa.binary())
         return pa.table({
             "docs": docs_, "sizes": sizes, "tokens": chunk.column("tokens"), "count": raw("count"), "score": raw("score"), "left_out": raw("left_out"),
@@ -610,7 +622,7 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
                 whole = _chunk(batch.column("tokens")[i].as_py(), batch.column("sizes")[i].values.to_numpy(), docs_.field("train").to_numpy(zero_copy_only=False))
                 count = np.frombuffer(batch.column("count")[i].as_py(), np.int64)
                 model = np.frombuffer(batch.column("score" if trust else "left_out")[i].as_py(), np.float32).astype(np.float64)
-                runs = [_unpack(x.as_py()).view(np.int64) for x in batch.column("runs")[i].values]
+                runs = [unpacked_numbers(x.as_py()).view(np.int64) for x in batch.column("runs")[i].values]
                 bounds, at = np.append(0, np.cumsum(whole.sizes)), 0
                 while at < len(docs_):
                     to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + TOKENS_AT_ONCE, side="right")) - 1)
