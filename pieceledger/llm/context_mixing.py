@@ -46,7 +46,7 @@ from pieceledger.llm.text_arrays import NON_SPACE, mixed, packed_numbers, range_
 from pieceledger.session import scratch_folder
 
 #: Text bytes whose tokens are numbered together.
-CHUNK_BYTES = 24_000_000
+CHUNK_BYTES = 12_000_000
 #: Letters of different tokens that are spelled together.
 BLOCK_LETTERS = 1_000_000
 #: Letters of context of each predictor but the last, which sees the word so far.
@@ -585,7 +585,7 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
     remove(docs.sparkSession, spelled)
     part_bits = part_bits_for((chunks.agg(F.sum(F.length("tokens"))).first()[0] or 0) // 4)
     runs = chunks.select("chunk", "docs", "sizes", "tokens", "words").mapInArrow(_send_runs(part_bits), "part bigint, chunk bigint, keys binary, counts binary")
-    answers = runs.groupBy("part").applyInArrow(_answer_runs, "part bigint, chunk bigint, counts binary")
+    answers = stored(runs.groupBy("part").applyInArrow(_answer_runs, "part bigint, chunk bigint, counts binary"), "run-counts")
     none = lambda kind: F.lit(None).cast(kind)
     known = fetched.select("in_chunk", "place", "count", "score", "left_out", none("binary").alias("runs")).unionAll(
         answers.select("chunk", "part", none("bigint"), none("float"), none("float"), "counts")
