@@ -36,7 +36,7 @@ from pieceledger.operators import clients, deals, filters, merge, reports
 from pieceledger.plans.client_addresses import append_to_mapping
 from pieceledger.plans.table_writes import store_report_once
 from pieceledger.sources.snapshot_file import read_members
-from pieceledger.sources.store import Store, replace_partition
+from pieceledger.sources.store import Store, committed, partitions, replace_partition
 
 # The account-key service tolerates this many concurrent callers.
 LOOKUP_PARALLELISM = 8
@@ -83,20 +83,31 @@ def resolve_addresses(
     resolver: clients.Resolver,
     attach: Callable[[DataFrame], DataFrame] | None = None,
     parallelism: int = LOOKUP_PARALLELISM,
+    run: str | None = None,
 ) -> tuple[int, int]:
-    """Step 4: look up unmapped clients once, record replies, append successes; returns (asked, appended)."""
-    wanted = clients.clients_to_resolve(stored, members, store.read_mapping())
-    if attach is not None:
-        wanted = attach(wanted)
-    folder = store.new_lookup_path()
-    wanted.write.parquet(f"{folder}/requests")
-    wanted = store.spark.read.schema(wanted.schema).parquet(f"{folder}/requests")
-    asked, appended = wanted.count(), 0
-    steps = -(-asked // (parallelism * LOOKUPS_PER_CALLER))
-    for step in range(steps):
-        part = wanted.filter(F.pmod(F.xxhash64("client"), F.lit(steps)) == step)
-        replies = clients.record_replies(clients.lookup_client_addresses(part, resolver, parallelism), f"{folder}/replies/step={step}")
-        appended += append_to_mapping(store.spark, store.mapping_path, clients.resolved_from_replies(replies)).count()
+    """Step 4: look up unmapped clients once, record replies, append successes; returns (asked, appended).
+
+    The requests are stored as a queue, split into steps, so each step reads only its
+    own.  A ``run`` with a name that was stopped goes on with its queue: steps whose
+    replies were saved are not asked again, only their successes are appended.
+    """
+    folder = store.lookup_path(run)
+    if not committed(store.spark, f"{folder}/requests"):
+        wanted = clients.clients_to_resolve(stored, members, store.read_mapping()).persist()
+        steps = -(-wanted.count() // (parallelism * LOOKUPS_PER_CALLER))
+        queue = wanted if attach is None else attach(wanted)
+        queue = queue.withColumn("step", F.pmod(F.xxhash64("client"), F.lit(max(1, steps))))
+        queue.repartition("step").write.mode("overwrite").partitionBy("step").parquet(f"{folder}/requests")
+        wanted.unpersist()
+    asked = appended = 0
+    for step in partitions(store.spark, f"{folder}/requests", "step"):
+        replies = f"{folder}/replies/step={step}"
+        if not committed(store.spark, replies):
+            part = store.spark.read.parquet(f"{folder}/requests/step={step}")
+            clients.lookup_client_addresses(part, resolver, parallelism).write.mode("overwrite").parquet(replies)
+        found = store.spark.read.schema(clients.REPLY_SCHEMA).parquet(replies)
+        asked += found.count()
+        appended += append_to_mapping(store.spark, store.mapping_path, clients.resolved_from_replies(found)).count()
     return asked, appended
 
 

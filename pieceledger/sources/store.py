@@ -9,7 +9,8 @@ Layout under one root folder (any Hadoop file system):
   version being read is never overwritten.
 - ``client_mapping/``: the append-only client address table.
 - ``quarantine/snapshot_id=<k>/``: rejected members, one partition per snapshot.
-- ``lookups/<run>/``: every reply of one lookup run, written once.
+- ``landed/snapshot_id=<k>/``: accepted members as typed rows.
+- ``lookups/<run>/``: the requests of one lookup run and every reply, written once.
 - ``reports/<name>/``: stored reports.
 
 One writer at a time is assumed, as for any table without a transaction log.
@@ -50,6 +51,11 @@ def _children(spark: SparkSession, path: str) -> list[str]:
     return [str(s.getPath().getName()) for s in fs.listStatus(p) if s.isDirectory()]
 
 
+def partitions(spark: SparkSession, path: str, column: str) -> list[int]:
+    """The values of a table's whole-number partition column, by its folders."""
+    return sorted(int(name.split("=", 1)[1]) for name in _children(spark, path) if name.startswith(f"{column}="))
+
+
 def versions(spark: SparkSession, folder: str) -> list[int]:
     """Numbers of the ``v=<n>`` folders under ``folder``, committed or not."""
     return sorted(int(m.group(1)) for name in _children(spark, folder) if (m := _VERSION.match(name)))
@@ -92,11 +98,16 @@ class Store:
     def quarantine_path(self) -> str:
         return f"{self.root}/quarantine"
 
+    @property
+    def landing_path(self) -> str:
+        return f"{self.root}/landed"
+
     def report_path(self, name: str) -> str:
         return f"{self.root}/reports/{name}"
 
-    def new_lookup_path(self) -> str:
-        return f"{self.root}/lookups/run-{uuid.uuid4().hex}"
+    def lookup_path(self, run: str | None = None) -> str:
+        """Where the requests and replies of a lookup run are kept; without a name, a new run."""
+        return f"{self.root}/lookups/run-{run or uuid.uuid4().hex}"
 
     # Versions
     def latest_version(self) -> int | None:
@@ -122,6 +133,10 @@ class Store:
         if self.latest_version() is None:
             state = initial_state if initial_state is not None else self.spark.createDataFrame([], DEAL_SCHEMA)
             self.commit_state(state)
+        self.bootstrap_mapping(initial_mapping)
+
+    def bootstrap_mapping(self, initial_mapping: DataFrame | None = None) -> None:
+        """Create the mapping table when absent."""
         if not committed(self.spark, self.mapping_path):
             mapping = initial_mapping if initial_mapping is not None else self.spark.createDataFrame(
                 [], CLIENT_MAPPING_SCHEMA
