@@ -60,7 +60,7 @@ def _weak(text: str) -> list[Part]:
 
 #: What completes a weak part.  An endpoint alone never completes another endpoint.
 COMPLEMENTS = {
-    "secret": ("access", "identifier"),
+    "secret": ("access", "identifier", "endpoint"),
     "identifier": ("secret", "assign", "hex"),
     "endpoint": ("assign", "access", "secret"),
 }

@@ -8,6 +8,7 @@ and returns one DataFrame.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -100,8 +101,13 @@ def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return shingle_join.find_near_duplicates(documents(spark, base)).select("doc_id", "class_id", "links", "kept")
 
 
-def without_personal_data(spark: SparkSession, base: str, key: bytes = b"replace this key") -> DataFrame:
-    """Every document with its personal data replaced by surrogates; fails if two values ever shared a surrogate."""
+def without_personal_data(spark: SparkSession, base: str, key: bytes | None = None) -> DataFrame:
+    """Every document with its personal data replaced by surrogates; fails if two values ever shared a surrogate.
+
+    Whoever has the key can undo the replacement.  Without one a random key is used
+    and forgotten, so surrogates then differ from run to run.
+    """
+    key = key or secrets.token_bytes(32)
     replaced = stored(pii_surrogates.replace_personal_data(documents(spark, base).select("doc_id", "text"), key), "replaced-texts")
     if not pii_surrogates.shared_surrogates(replaced).isEmpty():
         raise ValueError("different values share a surrogate; run again with another key")

@@ -15,6 +15,8 @@ are rejected.
 from __future__ import annotations
 
 import re
+import sys
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -37,7 +39,9 @@ SEGMENT_BYTES = 32_768
 #: A decision is rejected when the second-best encoding is larger by less than this share.
 MIN_MARGIN = 0.002
 
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+#: Fractions, circled numbers, Roman numerals and the like, which patterns count as word characters.
+_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl"))
+_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMERALS}]+")
 # The fast strategy with short matches; windows reach over the dictionary and a segment.
 _PARAMETERS = {"window_log": 18, "hash_log": 16, "chain_log": 16, "min_match": 4, "target_length": 1, "strategy": zstandard.STRATEGY_FAST}
 

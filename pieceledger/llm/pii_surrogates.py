@@ -1,8 +1,9 @@
 """Replacing personal data with consistent surrogates.
 
 E-mail addresses, phone and card numbers, bank accounts, social security
-numbers, IP addresses and names after a form of address are replaced by other
-values of the same type and format.  The replacement is a keyed permutation of
+numbers, IP addresses and names are replaced by other values of the same type and
+format.  A name is recognised after a form of address; from then on each of its
+words is replaced wherever it stands in the text.  The replacement is a keyed permutation of
 all values with the same pattern (for a name: the same script, and vowels,
 consonants and final letter in the same places, so the form of address and a
 gendered ending still fit).  Therefore
@@ -44,14 +45,20 @@ _DIGITS = re.compile(r"\d(?:\d|\.\d)")  # in every number above
 #: Forms of address that a name follows.
 TITLES = ["Mr.", "Mr", "Mrs.", "Mrs", "Ms.", "Ms", "Miss", "Sir", "Madam", "Dr.", "Dr", "Prof.", "Herr", "Frau", "Monsieur", "Madame", "Mme", "Señor", "Señora", "Sra.", "Don", "Doña", "Господин", "Госпожа", "Κύριος", "Κυρία"]
 _CAPITAL = "[A-ZÀ-ÖØ-ÞΆ-ΏΑ-ΫЀ-Я]"
+#: A name after a form of address; a lone letter that is a word of its own, such as I or A, is none.
 NAME = re.compile(
     rf"\b(?={_CAPITAL})(?:{'|'.join(map(re.escape, sorted(TITLES, key=len, reverse=True)))})"
-    rf"\x20({_CAPITAL}(?:\.|[^\W\d_]+)(?:[\x20-]{_CAPITAL}(?:\.|[^\W\d_]+)){{0,2}})"
+    rf"\x20((?![AIOYÀΗΟИОУЯ]\b(?!\.)){_CAPITAL}(?:\.|[^\W\d_]*)(?:[\x20-]{_CAPITAL}(?:\.|[^\W\d_]+)){{0,2}})"
 )
 
 DIGITS = "0123456789"
 #: Letters of each script that may take each other's place.
-ALPHABETS = ["aeiou", "bcdfghjklmnpqrstvwxyz", "аеиоуыэюя", "бвгджзйклмнпрстфхцчшщ", "αεηιουω", "βγδζθκλμνξπρστφχψ"]
+ALPHABETS = [
+    "aeiou", "bcdfghjklmnpqrstvwxyz", "áàâäãåæéèêëíìîïóòôöõøœúùûüýÿ", "çćčďđðğłñńňřśşšţťþźżž",
+    "аеиоуыэюяё", "бвгджзйклмнпрстфхцчшщъь", "αεηιουω", "βγδζθκλμνξπρσςτφχψ", "άέήίόύώϊϋ",
+]
+#: Words of a name up to this length are replaced with all their letters.
+SHORT_NAME = 3
 LETTERS = ["abcdefghijklmnopqrstuvwxyz", DIGITS]
 #: Country codes of two digits; those of one digit are 1 and 7, all others have three.
 TWO_DIGIT_COUNTRIES = frozenset("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split())
@@ -179,8 +186,20 @@ def _account(value: str, permute: Permutation) -> str:
 
 
 def _name(value: str, permute: Permutation) -> str:
-    # The last letter of a word stays, and with it the ending that shows gender.
-    return re.sub(r"[^\W\d_]+", lambda m: permuted_text(m[0][:-1], ALPHABETS, permute, "name" + m[0][-1].lower()) + m[0][-1] if len(m[0]) > 1 else permuted_text(m[0], ALPHABETS, permute, "initial"), value)
+    # The last letter of a longer word stays, and with it the ending that shows gender.
+    def word(m: re.Match) -> str:
+        kept = "" if len(m[0]) <= SHORT_NAME else m[0][-1]
+        return permuted_text(m[0][: len(m[0]) - len(kept)], ALPHABETS, permute, "name" + kept.lower()) + kept
+
+    return re.sub(r"[^\W\d_]+", word, value)
+
+
+def _mentions(text: str, names: list[str]) -> Iterator[tuple[int, int]]:
+    """Where the words of these names stand in the text; single letters only count within a name."""
+    words = {w for name in names for w in re.findall(r"[^\W\d_]{2,}", name)}
+    if words:
+        for m in re.finditer(rf"(?<!\w)(?:{'|'.join(sorted(words))})(?!\w)", text):
+            yield m.span()
 
 
 MAKERS: dict[str, Callable[[str, Permutation], str]] = {
@@ -203,9 +222,11 @@ def surrogates(text: str, permute: Permutation) -> tuple[str, list[Finding]]:
     spans = [(m.start(), m.end(), "email") for m in EMAIL.finditer(text)] if "@" in text else []
     if _DIGITS.search(text):
         spans += [(*m.span(), m.lastgroup) for m in NUMBER.finditer(text)]
-    spans += [(*m.span(1), "name") for m in NAME.finditer(text)]
+    named = list(NAME.finditer(text))
+    spans += [(*m.span(1), "name") for m in named]
+    spans += [(*span, "name") for span in _mentions(text, [m[1] for m in named])]
     found, out, at = [], [], 0
-    for start, end, kind in sorted(spans):
+    for start, end, kind in sorted(spans, key=lambda s: (s[0], -s[1])):
         if start >= at:
             old = text[start:end]
             if kind not in ("email", "name") and not old.isascii():

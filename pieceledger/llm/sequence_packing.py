@@ -6,6 +6,10 @@ Hilbert key of that point, so neighbours along the curve have similar text.
 Laid end to end in this order they are cut into sequences of full length; only
 the very last sequence can be shorter.
 
+Equal documents have equal keys.  So that they do not end up side by side, the
+curve is walked several times: first with one copy of every document, then with
+the second copies, and so on.
+
 Only ids, keys and lengths are sorted.  The start of every range in the overall
 order comes from one total per range, the only data the driver sees.  A null
 text counts as empty and consists of the end token; repeated rows are packed as
@@ -90,6 +94,40 @@ def tokenize(docs: DataFrame, tokenizer_path: str, id_column: str, text_column:
     return source.mapInArrow(encode, with_fields(source.select("id").schema, "row bigint, tokens binary, n bigint, key bigint"))
 
 
+def _number_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many rows with the same key stand before each row of its range."""
+    last, seen, part = None, 0, TaskContext.get().partitionId()
+    for batch in batches:
+        key = batch.column("key").to_numpy()
+        if not len(key):
+            continue
+        new = np.append(key[0] != last, key[1:] != key[:-1])
+        place = np.arange(len(key))
+        copy = place - np.maximum.accumulate(np.where(new, place, 0))
+        if not new[0]:
+            copy[: int(np.argmax(new)) or len(key) if new.any() else len(key)] += seen
+        last, seen = key[-1], int(copy[-1]) + 1
+        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(copy), pa.array(np.full(len(key), part, np.int32))], names=["row", "key", "n", "copy", "part"])
+
+
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """``rows`` (row, key, n) and ``copy``: 0 for the first row of each key, 1 for the second and so on.
+
+    A key with very many rows lies in several ranges; the driver sees one line per
+    range and tells each how many rows of its first key stand before it.
+    """
+    along = rows.repartitionByRange("key", "row").sortWithinPartitions("key", "row")
+    numbered = stored(along.mapInArrow(_number_copies, "row bigint, key bigint, n bigint, copy bigint, part int"), "document-copies")
+    ends = numbered.groupBy("part").agg(F.min("key").alias("first"), F.max(F.struct("key", "copy")).alias("last")).orderBy("part").collect()
+    before, key, seen = [], None, 0
+    for r in ends:
+        carried = seen if r["first"] == key else 0
+        before.append((r["part"], r["first"], carried))
+        key, seen = r["last"]["key"], r["last"]["copy"] + 1 + (carried if r["last"]["key"] == r["first"] else 0)
+    before = F.broadcast(rows.sparkSession.createDataFrame(before, "part int, first bigint, carried bigint"))  # one row per range
+    return numbered.join(before, "part").select("row", "key", "n", (F.col("copy") + F.when(F.col("key") == F.col("first"), F.col("carried")).otherwise(0)).alias("copy"))
+
+
 def _running_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The start of each row within its range, in the order of the rows."""
     at, part = 0, TaskContext.get().partitionId()
@@ -106,7 +144,7 @@ def pack_documents(
     """One row per piece of a document: id, start (tokens of the document before it), ids (binary, unsigned 32 bits each), doc_tokens, sequence_id, offset."""
     spark = docs.sparkSession
     tokens = stored(tokenize(docs, tokenizer_path, id_column, text_column), "document-tokens")
-    along = tokens.select("row", "key", "n").repartitionByRange("key", "row").sortWithinPartitions("key", "row")
+    along = _with_copies(tokens.select("row", "key", "n")).repartitionByRange("copy", "key", "row").sortWithinPartitions("copy", "key", "row")
     placed = stored(along.mapInArrow(_running_starts, "row bigint, begin bigint, n bigint, part int"), "curve-order")
 
     totals = sorted((r["part"], r["n"]) for r in placed.groupBy("part").agg(F.sum("n").alias("n")).collect())
