@@ -59,7 +59,7 @@ def all_duplicate_reports(state: DataFrame, as_of_epoch: int) -> DataFrame:
     return rows[0].unionByName(rows[1]).unionByName(rows[2])
 
 
-def _land(store: Store, members: DataFrame, snapshot_id: int) -> tuple[DataFrame, dict]:
+def land_members(store: Store, members: DataFrame, snapshot_id: int) -> tuple[DataFrame, dict]:
     """Step 1: the snapshot's accepted members as stored typed rows, and how many were read and accepted."""
     counts = Observation()
     classified = deals.classify_members(members.dropDuplicates(["snapshot_id", "seq"])).persist()
@@ -93,7 +93,7 @@ def import_and_publish(
     ``members_of`` reads the members of one.  Reports that are already stored stay as
     they are unless ``refresh`` is asked for.  ``finished`` is told each finished step.
     """
-    state = RangedState(store.spark, f"{store.root}/ranged_state")
+    state = RangedState(store.spark, store.ranged_state_path)
     if not state.exists():
         state.create(initial_state if initial_state is not None else state.empty())
     store.bootstrap_mapping(initial_mapping)
@@ -101,7 +101,7 @@ def import_and_publish(
     applied = state.applied()
     for snapshot_id in map(int, snapshots):
         if snapshot_id not in applied:
-            landed, counts = _land(store, members_of(snapshot_id), snapshot_id)
+            landed, counts = land_members(store, members_of(snapshot_id), snapshot_id)
             finished(f"snapshot {snapshot_id}: {counts['accepted']} of {counts['read']} members accepted")
             ranges = state.apply(deals.collapse_repeated_keys(landed), snapshot_id)
             finished(f"snapshot {snapshot_id}: {len(ranges)} ranges of the state written")

@@ -3,16 +3,21 @@
 - ``parts/write-<id>/range=<r>/`` holds the deals of one range, laid out for lookups by
   piece, client and provider.  A finished folder is never written again.
 - ``versions/v=<n>/`` is a small list: the folders that make up the state, and the
-  snapshots applied so far.  A version is committed when Spark's ``_SUCCESS`` marker is
-  there.  Folders of a write that was stopped are on no list, so they are never read.
+  snapshots applied and withdrawn so far.  A version is committed when Spark's
+  ``_SUCCESS`` marker is there.  Folders of a write that was stopped are on no list, so
+  they are never read.
 
 That a snapshot was applied and what it changed are committed together, so none is
-applied twice.  One writer at a time is assumed.
+applied twice.  Tables that follow the state are told of each change just before it is
+committed, with its step: the number of changes up to it.  Entries of a step that is not
+committed are written again when it is repeated.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +25,27 @@ from pyspark.sql import functions as F
 from pieceledger.config import DEAL_COLUMNS, DEAL_SCHEMA, STATE_COLUMNS
 from pieceledger.operators.merge import upsert_deals
 from pieceledger.sources.lookup_layout import lookup_key
-from pieceledger.sources.store import commit_next, latest_committed
+from pieceledger.sources.store import commit_next, committed, latest_committed, partitions, versions
 
 #: Deal ids are 32-bit integers, so there are at most 215 ranges.
 IDS_PER_RANGE = 10_000_000
 
-_LIST = "range bigint, folder string, applied array<bigint>"
+_LIST = "range bigint, folder string, applied array<bigint>, withdrawn array<bigint>"
+
+#: Called with the step, and the changed deals as they were and as they will be.
+Follower = Callable[[int, DataFrame, DataFrame], None]
+
+
+class Version(NamedTuple):
+    """What one committed version consists of."""
+
+    folders: dict[int, str]
+    applied: list[int]
+    withdrawn: list[int]
+
+    @property
+    def step(self) -> int:
+        return len(self.applied) + len(self.withdrawn)
 
 
 class RangedState:
@@ -34,16 +54,18 @@ class RangedState:
         self.root = root.rstrip("/")
         self.ids_per_range = ids_per_range
 
-    def _listed(self) -> tuple[dict[int, str], list[int]]:
-        """The folder of each range, and the applied snapshots, of the latest committed version."""
-        path = latest_committed(self.spark, f"{self.root}/versions")
+    def _version(self, path: str | None) -> Version:
         if path is None:
             raise FileNotFoundError(f"no committed state under {self.root}")
         rows = self.spark.read.schema(_LIST).parquet(path).collect()
-        return {r["range"]: r["folder"] for r in rows if r["folder"]}, next(list(r["applied"]) for r in rows if r["folder"] is None)
+        (snapshots,) = (r for r in rows if r["folder"] is None)
+        return Version({r["range"]: r["folder"] for r in rows if r["folder"]}, list(snapshots["applied"]), list(snapshots["withdrawn"] or []))
+
+    def latest(self) -> Version:
+        return self._version(latest_committed(self.spark, f"{self.root}/versions"))
 
-    def _commit(self, folders: dict[int, str], applied: list[int]) -> None:
-        rows = [(None, None, applied), *((r, folder, None) for r, folder in sorted(folders.items()))]
+    def _commit(self, version: Version) -> None:
+        rows = [(None, None, version.applied, version.withdrawn), *((r, folder, None, None) for r, folder in sorted(version.folders.items()))]
         commit_next(self.spark.createDataFrame(rows, _LIST).coalesce(1), f"{self.root}/versions")
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -63,7 +85,7 @@ class RangedState:
         keys = [F.col("range"), F.col("_place"), F.col("piece_cid")]
         spread = placed.repartitionByRange(files, *keys) if files else placed.repartitionByRange(*keys)
         spread.sortWithinPartitions(*keys).drop("_place").write.partitionBy("range").parquet(f"{self.root}/{folder}")
-        return {r: f"{folder}/range={r}" for r in ranges}
+        return {r: f"{folder}/range={r}" for r in partitions(self.spark, f"{self.root}/{folder}", "range")}
 
     def _ranges(self, rows: DataFrame) -> list[int]:
         return [r["range"] for r in rows.select(self._range().alias("range")).distinct().collect()]
@@ -78,29 +100,60 @@ class RangedState:
         """Store ``initial`` as the first version, unless there is one."""
         if not self.exists():
             rows = initial.select(*DEAL_COLUMNS)
-            self._commit(self._write(rows, rows, self._ranges(rows), files), [])
+            self._commit(Version(self._write(rows, rows, self._ranges(rows), files), [], []))
 
     def read(self) -> DataFrame:
-        return self._read(list(self._listed()[0].values()))
+        return self._read(list(self.latest().folders.values()))
+
+    def read_first(self) -> DataFrame:
+        """The state before any snapshot was applied."""
+        folder = f"{self.root}/versions"
+        first = next((v for v in versions(self.spark, folder) if committed(self.spark, f"{folder}/v={v}")), None)
+        return self._read(list(self._version(None if first is None else f"{folder}/v={first}").folders.values()))
 
     def applied(self) -> list[int]:
-        """Snapshots that are part of the state, in the order they were applied."""
-        return self._listed()[1]
+        """Snapshots applied so far, in their order; withdrawn ones stay listed, so they are not applied again."""
+        return self.latest().applied
 
-    def apply(self, incoming: DataFrame, snapshot_id: int, files: int | None = None) -> list[int]:
+    def apply(self, incoming: DataFrame, snapshot_id: int, files: int | None = None, follower: Follower | None = None) -> list[int]:
         """Merge one collapsed snapshot and commit it; returns the ranges that were written.
 
         Only ranges with a new deal or a changed state are written.  To find them the
         ids and states of all deals are read, and no other column.
         """
-        folders, applied = self._listed()
-        if snapshot_id in applied:
+        now = self.latest()
+        if snapshot_id in now.applied:
             return []
-        before = self._read(list(folders.values())).select("deal_id", F.struct(*STATE_COLUMNS).alias("_before"))
+        before = self._read(list(now.folders.values())).select("deal_id", F.struct(*STATE_COLUMNS).alias("_before"))
         changed = incoming.join(before, "deal_id", "left").filter(~F.struct(*STATE_COLUMNS).eqNullSafe(F.col("_before")))
+        changed = changed.select(*DEAL_COLUMNS).persist()
         ranges = self._ranges(changed)
-        stored = self._read([folders[r] for r in ranges if r in folders])
-        touched = incoming.filter(self._range().isin(ranges)).select(*DEAL_COLUMNS)
-        folders |= self._write(upsert_deals(stored, touched), stored.union(touched), ranges, files)
-        self._commit(folders, [*applied, snapshot_id])
+        stored = self._read([now.folders[r] for r in ranges if r in now.folders])
+        folders = now.folders | self._write(upsert_deals(stored, changed), stored.union(changed), ranges, files)
+        after = Version(folders, [*now.applied, snapshot_id], now.withdrawn)
+        if follower is not None:
+            old = stored.join(changed.select("deal_id"), "deal_id", "semi")
+            follower(after.step, old, upsert_deals(old, changed))
+        self._commit(after)
+        changed.unpersist()
+        return sorted(ranges)
+
+    def withdraw(self, snapshot_id: int, held: DataFrame, corrected: DataFrame, files: int | None = None, follower: Follower | None = None) -> list[int]:
+        """Take back an applied snapshot and commit the result; returns the ranges that were written.
+
+        ``held`` has the ids of the snapshot's deals, and ``corrected`` those deals as
+        they are without it; deals missing there leave the state.
+        """
+        now = self.latest()
+        if snapshot_id not in now.applied or snapshot_id in now.withdrawn:
+            return []
+        ids = held.select("deal_id").distinct()
+        ranges = self._ranges(ids)
+        stored = self._read([now.folders[r] for r in ranges if r in now.folders])
+        kept = stored.join(ids, "deal_id", "anti").select(*DEAL_COLUMNS).union(corrected.select(*DEAL_COLUMNS))
+        untouched = {r: folder for r, folder in now.folders.items() if r not in ranges}
+        after = Version(untouched | self._write(kept, stored, ranges, files), now.applied, [*now.withdrawn, snapshot_id])
+        if follower is not None:
+            follower(after.step, stored.join(ids, "deal_id", "semi"), corrected)
+        self._commit(after)
         return sorted(ranges)

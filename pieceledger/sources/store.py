@@ -7,6 +7,8 @@ Layout under one root folder (any Hadoop file system):
   take the highest committed version, so a half-written one is never read,
   and a writer always picks a number above every existing folder, so the
   version being read is never overwritten.
+- ``ranged_state/``: the state of the regular run and of the stream, which rewrite only
+  what changed (see ``ranged_state``).
 - ``client_mapping/``: the append-only client address table.
 - ``quarantine/snapshot_id=<k>/``: rejected members, one partition per snapshot.
 - ``landed/snapshot_id=<k>/``: accepted members as typed rows.
@@ -90,6 +92,10 @@ class Store:
     def state_dir(self) -> str:
         return f"{self.root}/state"
 
+    @property
+    def ranged_state_path(self) -> str:
+        return f"{self.root}/ranged_state"
+
     @property
     def mapping_path(self) -> str:
         return f"{self.root}/client_mapping"

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+from pieceledger.sources.ranged_state import RangedState
 from pieceledger.sources.store import Store
 from pieceledger.streaming.import_stream import announce_snapshot, run_import_stream
 
@@ -32,7 +33,7 @@ def test_arrival_order_and_resume(spark, tmp_path):
     announce_snapshot(spark, f"{root}/manifests", 1, f"{root}/data/1", 2_000_000)
     assert run_import_stream(spark, f"{root}/manifests", store, f"{root}/ckpt") == 1
     assert run_import_stream(spark, f"{root}/manifests", store, f"{root}/ckpt") == 0
-    (row,) = store.read_state().collect()
+    (row,) = RangedState(spark, store.ranged_state_path).read().collect()
     assert (row.deal_id, row.label, row.last_updated_epoch) == (7, "from-2", 10)
     rejected = spark.read.parquet(store.quarantine_path).collect()
     assert sorted(r.snapshot_id for r in rejected) == [1, 2]
