@@ -58,7 +58,7 @@ def piece_rows(counts: DataFrame) -> DataFrame:
 
 
 class DuplicateLog:
-    def __init__(self, spark: SparkSession, root: str, as_of_epoch: int, parts: int = 64, steps_between_bases: int = 32):
+    def __init__(self, spark: SparkSession, root: str, as_of_epoch: int, parts: int = 16, steps_between_bases: int = 32):
         """``parts`` must stay the same for the life of a log."""
         self.spark = spark
         self.root = f"{root.rstrip('/')}/as_of={int(as_of_epoch)}"
