@@ -1,11 +1,11 @@
-"""Jobs on where active content lies, who depends on it, and which deals renew others."""
+"""Jobs on where active content lies, who depends on it, which deals renew others, and who copied whom."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pieceledger.config import DEFAULT_AS_OF_EPOCH
-from pieceledger.operators import filters, renewals, spread
+from pieceledger.operators import duplication, filters, renewals, spread
 from pieceledger.plans.stored_state import ACTIVE_SQL as _ACTIVE_SQL
 from pieceledger.sources import tables
 
@@ -105,3 +105,43 @@ FROM d b JOIN d a ON a.client = b.client AND a.piece_cid = b.piece_cid AND a.dea
  AND b.start_epoch - a.end_epoch BETWEEN 0 AND {renewals.RENEWAL_WINDOW}
 GROUP BY b.deal_id, b.client, b.piece_cid, b.provider, b.piece_size, b.start_epoch
 """
+
+_ALL_DEALS = f"""d AS (SELECT {_DEAL} FROM deal_state UNION ALL
+      SELECT {_DEAL} FROM past_deals WHERE deal_id NOT IN (SELECT deal_id FROM deal_state))"""
+
+
+def client_copy_flows(spark: SparkSession, base: str) -> DataFrame:
+    """Per pair of clients, what the second stored of content that the first had stored before anyone else."""
+    deals = renewals.all_deals(tables.deal_state(spark, base), tables.read_table(spark, base, "past_deals"))
+    return duplication.client_copy_flows(deals)
+
+
+CLIENT_COPY_FLOWS_SQL = f"""
+WITH {_ALL_DEALS},
+s AS (SELECT * FROM d WHERE verified_deal AND sector_start_epoch > 0),
+f AS (SELECT DISTINCT ON (piece_cid) piece_cid, client AS first_client FROM s ORDER BY piece_cid, sector_start_epoch, deal_id)
+SELECT first_client, client AS copying_client, COUNT(DISTINCT piece_cid) AS pieces, COUNT(*) AS deals,
+       SUM(CAST(piece_size AS DECIMAL(38,0))) AS bytes
+FROM s JOIN f USING (piece_cid) WHERE client <> first_client GROUP BY ALL
+"""
+
+#: The time of the stored state.
+STATE_EPOCH = 2_985_600
+
+
+def duplicate_storage_by_day(spark: SparkSession, base: str, last_epoch: int = STATE_EPOCH) -> DataFrame:
+    """Per day since the first deal, the active storage and how much of it lay on content of several clients."""
+    deals = renewals.all_deals(tables.deal_state(spark, base), tables.read_table(spark, base, "past_deals"))
+    return duplication.duplicate_storage_by_day(deals, last_epoch)
+
+
+DUPLICATE_STORAGE_BY_DAY_SQL = f"""
+WITH {_ALL_DEALS},
+t AS (SELECT CAST(range AS INT) AS n, 240 + 2880 * range AS e FROM range(0, 5000) WHERE 240 + 2880 * range <= {STATE_EPOCH}),
+p AS (SELECT n, piece_cid, COUNT(*) AS deals, SUM(CAST(piece_size AS DECIMAL(38,0))) AS bytes, COUNT(DISTINCT client) > 1 AS shared
+      FROM t JOIN d ON verified_deal AND sector_start_epoch > 0 AND sector_start_epoch <= e AND end_epoch > e AND (slash_epoch < 0 OR slash_epoch > e)
+      GROUP BY ALL)
+SELECT DATE '2020-08-25' + n AS day, CAST(SUM(deals) AS BIGINT) AS active_deals, SUM(bytes) AS active_bytes,
+       COUNT(*) FILTER (WHERE shared) AS shared_pieces, COALESCE(SUM(bytes) FILTER (WHERE shared), CAST(0 AS DECIMAL(38,0))) AS shared_bytes
+FROM p GROUP BY n
+"""
