@@ -1,10 +1,11 @@
 """Exact de-duplication with keyed streaming state.
 
 Texts are equal when they are identical after removing white space.  A
-streaming aggregation keeps, for every digest ever seen, the stable identifier
+streaming aggregation keeps, for every digest of the run, the stable identifier
 of the copy to keep, where its content lies, and the number of copies.  The
-state lives in RocksDB on disk, never expires, and is checkpointed to the
-shared folder, so a restarted run goes on from its last batch.  A digest that
+state lives in RocksDB on disk, never expires during the run, and is checkpointed to
+the shared folder, so a lost executor goes on from the last batch.  Every call starts
+with an empty state.  A digest that
 is hit more than once is never trusted alone: the full bytes of all its texts
 are compared, and texts that only share the digest are separated again.
 
