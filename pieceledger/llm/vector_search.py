@@ -153,23 +153,33 @@ def nearest_vectors(
         return spark.createDataFrame([], result)
     size = common["size"]
     good = all_.filter(F.col("id").isNotNull() & usable(F.col("vector"), size))
-    sample = good.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_SIZE).collect()
+    # The end of the sample is found by ids alone, so no task sends more than a few vectors to the driver.
+    place = F.struct(F.xxhash64("id").alias("place"), "id")
+    end = good.select(place.alias("at")).orderBy("at").limit(SAMPLE_SIZE).agg(F.max("at").alias("at")).select("at.*").first()
+    if end["id"] is None:
+        return spark.createDataFrame([], result)
+    sample = good.filter(place <= F.struct(F.lit(end["place"]).cast("long"), F.lit(end["id"]).cast("long"))).select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_SIZE).collect()
     if len(sample) < 2:
         return spark.createDataFrame([], result)
     coder = learn_coder(np.array([r["vector"] for r in sample], np.float64), k)
 
     candidates = _blocks(good, size, CANDIDATE_BLOCK, "candidate")
     queries = _blocks(good.filter("asked"), size, QUERY_BLOCK, "query")
-    # Each block of queries visits every block of candidates; the list of block numbers has one entry per 8,192 vectors.
-    numbers = [r["candidate"] for r in candidates.select("candidate").collect()]
-    visits = queries.withColumn("candidate", F.explode(F.lit(numbers))).join(candidates, "candidate")
+    # Each block of queries visits every block of candidates.  The hint lets every task read its own
+    # part of both, so blocks are neither copied for their visits nor gathered on the driver.
+    visits = candidates.repartition("candidate").hint("shuffle_replicate_nl").crossJoin(queries.drop("query"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number = ids = matrix = index = None
         for batch in batches:
             for r in range(len(batch)):
-                ids, asked = (np.frombuffer(batch.column(c)[r].as_buffer(), np.int64) for c in ("candidate_ids", "query_ids"))
-                matrix, wanted = (np.frombuffer(batch.column(c)[r].as_buffer(), np.float64).reshape(-1, size) for c in ("candidate_vectors", "query_vectors"))
-                index, found = BlockIndex(coder.codes(matrix)), []
+                if batch.column("candidate")[r].as_py() != number:  # the visits to a block follow each other
+                    number = batch.column("candidate")[r].as_py()
+                    ids = np.frombuffer(batch.column("candidate_ids")[r].as_py(), np.int64)
+                    matrix = np.frombuffer(batch.column("candidate_vectors")[r].as_py(), np.float64).reshape(-1, size)
+                    index = BlockIndex(coder.codes(matrix))
+                asked = np.frombuffer(batch.column("query_ids")[r].as_buffer(), np.int64)
+                wanted, found = np.frombuffer(batch.column("query_vectors")[r].as_buffer(), np.float64).reshape(-1, size), []
                 for query, vector, code in zip(asked, wanted, coder.codes(wanted)):
                     rows = index.at_least(code, coder.radius, k + 1)
                     rows = rows[ids[rows] != query]
@@ -178,6 +188,6 @@ def nearest_vectors(
                     found.append((np.full(len(best), query), ids[rows[best]], scores[best]))
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*found)], names=["query_id", id_column, "score"])
 
-    near = visits.select("candidate_ids", "candidate_vectors", "query_ids", "query_vectors").mapInArrow(search, f"query_id bigint, {id_column} bigint, score double")
+    near = visits.mapInArrow(search, f"query_id bigint, {id_column} bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), id_column)
     return near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", id_column, "score")
