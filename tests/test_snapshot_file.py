@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from pieceledger.sources.snapshot_file import read_snapshot
+from pieceledger.sources.snapshot_file import SplitStart, _cut, read_snapshot
 
 # Made-up members: labels that look like JSON structure, escapes, non-ASCII text.
 MEMBERS = {
@@ -42,6 +43,20 @@ def test_split_size_does_not_matter(spark, tmp_path):
         small.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_members_inside_a_split_are_cut_there():
+    """Only the pieces at the ends of a split are left to be joined with those of other splits."""
+    texts = ['2]}', '"b":{"x":"}', '"}', '"c":3', '"d":[1']  # the middle of a made-up file
+    batches = [
+        pa.RecordBatch.from_pydict({"value": [f"{t}," for t in part], "file": ["f"] * len(part), "block": [64] * len(part)})
+        for part in (texts[:2], texts[2:])
+    ]
+    start = SplitStart(in_string=False, depth=3, members=1, first=False, last=False)
+    rows = [r for batch in _cut(iter(batches), {("f", 64): start}) for r in batch.to_pylist()]
+    assert [(r["member"], r["whole"], r["text"]) for r in rows] == [
+        (0, False, '2]},'), (1, True, '"b":{"x":"},"},'), (2, True, '"c":3,'), (3, False, '"d":[1,'),
+    ]
+
+
 def test_empty_object(spark, tmp_path):
     path = tmp_path / "e.json"
     path.write_text(" {\n} \n")
