@@ -136,3 +136,15 @@ def test_corrected_snapshots_leave_no_old_rows(spark, tables_dir, tmp_path):
     _, after = import_job.apply_snapshot(store, good.filter("snapshot_id = 1"), 1)
     assert before["read"] > before["accepted"] == after["accepted"] == after["read"]
     assert spark.read.parquet(store.quarantine_path).count() == 0
+
+
+def test_landing_reads_every_body_once(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(body: str) -> str:
+        read.add(1)
+        return body
+
+    members = spark.range(40).select((F.col("id") % 2).alias("snapshot_id"), F.col("id").alias("seq"), F.col("id").cast("string").alias("deal_key"), F.lit("{}").alias("body"))
+    table_writes.land_snapshots(members.withColumn("body", F.udf(count, "string")("deal_key")), str(tmp_path / "deals"), str(tmp_path / "quarantine"))
+    assert read.value == 40
