@@ -27,6 +27,26 @@ def _as_number(column: str, shared: int) -> Column:
     return F.conv(F.hex(padded), 16, 10).cast("long")
 
 
+def _spread_bits(part: int, columns: int, place: int) -> int:
+    """The bits of a range number at the places that the column has in the key."""
+    return sum((part >> bit & 1) << (bit * columns + columns - 1 - place) for bit in range(RANGE_BITS))
+
+
+def _by_halving(number: Column, ends: list[int], values: list[int]) -> Column:
+    """The value of the range that holds the number, found with one comparison for each doubling of the ranges."""
+    if not ends:
+        return F.lit(values[0]).cast("long")
+    half = len(ends) // 2
+    return F.when(number > ends[half], _by_halving(number, ends[half + 1 :], values[half + 1 :])).otherwise(
+        _by_halving(number, ends[:half], values[: half + 1])
+    )
+
+
+def _value_of_range(number: Column, ends: list[int], values: list[int]) -> Column:
+    """As ``_by_halving``; as the element of an array the number is computed once, not for every comparison."""
+    return F.get(F.transform(F.array(number), lambda n: _by_halving(n, ends, values)), F.lit(0))
+
+
 def lookup_key(rows: DataFrame, columns: tuple[str, ...] = LOOKUP_COLUMNS) -> Column:
     """The place of a row on the curve; the ranges are learned from all of ``rows``.
 
@@ -39,7 +59,7 @@ def lookup_key(rows: DataFrame, columns: tuple[str, ...] = LOOKUP_COLUMNS) -> Co
     found = rows.agg(*(F.percentile_approx(x, steps) for x in numbers)).first()
     key = F.lit(0).cast("long")
     for place, (number, bounds) in enumerate(zip(numbers, found)):
-        part = F.size(F.filter(F.array(*(F.lit(int(b)) for b in bounds or [])).cast("array<bigint>"), lambda b: b < number))
-        for bit in range(RANGE_BITS):
-            key = key + F.shiftleft(F.shiftright(part, bit).bitwiseAND(F.lit(1)).cast("long"), bit * len(columns) + len(columns) - 1 - place)
+        bounds = [int(b) for b in bounds or []]
+        values = [_spread_bits(part, len(columns), place) for part in range(len(bounds) + 1)]
+        key = key + _value_of_range(number, bounds, values)
     return key

@@ -109,3 +109,9 @@ def test_lookups_by_any_column_read_few_files(spark, data_root, tmp_path):
         wanted = [r[0] for r in stored.select(column).distinct().orderBy(F.xxhash64(column)).limit(200).collect()]
         share = sum(a <= x <= b for x in wanted for a, b in ends) / len(wanted) / len(ends)
         assert share < 0.25, (column, share)
+
+
+def test_the_place_of_a_row_reads_each_column_once(spark):
+    """Comparing a text with many ranges must not convert it again for each."""
+    rows = spark.createDataFrame([(f"piece{i}", f"client{i % 7}", f"provider{i % 5}") for i in range(50)], list(LOOKUP_COLUMNS))
+    assert str(lookup_key(rows)).count("hex(") == len(LOOKUP_COLUMNS)
