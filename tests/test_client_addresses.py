@@ -6,7 +6,8 @@ import pandas as pd
 import pytest
 from table_rows import duckdb_over, normalize
 
-from pieceledger.operators import clients
+from pieceledger.functions.json_values import parse_body
+from pieceledger.operators import clients, deals
 from pieceledger.plans import client_addresses as ca
 
 CHECKED = [(name[: -len("_SQL")].lower(), getattr(ca, name)) for name in dir(ca) if name.endswith("_SQL")]
@@ -51,3 +52,14 @@ def test_append_never_changes_existing(spark, tmp_path):
     ca.append_to_mapping(spark, path, resolved)
     got = sorted(tuple(r) for r in spark.read.parquet(path).collect())
     assert got == [("f01", "f1old"), ("f02", "f1two")]
+
+
+def test_bodies_are_parsed_once_for_their_client(spark, capsys):
+    # Made-up bodies: a client, a client that is no text, and text that is no JSON.
+    members = spark.createDataFrame([('{"Proposal":{"Client":"f01"}}',), ('{"Proposal":{"Client":1}}',), ("{",)], "body string")
+    found = deals.incoming_clients(members)
+    assert [r.client for r in found.collect()] == ["f01"]
+    members.select(parse_body("body")).explain()
+    once = capsys.readouterr().out.lower().count("json")
+    found.explain()
+    assert capsys.readouterr().out.lower().count("json") == once > 0
