@@ -14,8 +14,6 @@ are rejected.
 
 from __future__ import annotations
 
-import re
-import sys
 import unicodedata
 from collections.abc import Iterator
 
@@ -39,16 +37,28 @@ SEGMENT_BYTES = 32_768
 #: A decision is rejected when the second-best encoding is larger by less than this share.
 MIN_MARGIN = 0.002
 
-#: Fractions, circled numbers, Roman numerals and the like, which patterns count as word characters.
-_NUMERALS = "".join(c for c in map(chr, range(sys.maxunicode + 1)) if unicodedata.category(c) in ("No", "Nl"))
-_NOT_LETTERS = re.compile(rf"[\W\d_{_NUMERALS}]+")
+
+class _LettersOrSpaces(dict):
+    """For ``str.translate``: letters stay and all other characters become spaces, each looked up once.
+
+    Fractions, circled numbers, Roman numerals and the like are no letters, though patterns count them as word characters.
+    """
+
+    def __missing__(self, code: int) -> str:
+        char = chr(code)
+        self[code] = char if char.isalnum() and unicodedata.category(char)[0] != "N" else " "
+        return self[code]
+
+
+_LETTERS = _LettersOrSpaces()
+
 # The fast strategy with short matches; windows reach over the dictionary and a segment.
 _PARAMETERS = {"window_log": 18, "hash_log": 16, "chain_log": 16, "min_match": 4, "target_length": 1, "strategy": zstandard.STRATEGY_FAST}
 
 
 def letters_only(text: str) -> str:
     """Lower-case words with single spaces around them."""
-    return f" {_NOT_LETTERS.sub(' ', text.lower()).strip()} "
+    return f" {' '.join(text.lower().translate(_LETTERS).split())} "
 
 
 def learn_dictionaries(labelled: DataFrame, text_column: str = "text", lang_column: str = "lang", sample_texts: int = SAMPLE_TEXTS) -> dict[str, bytes]:
