@@ -323,10 +323,14 @@ def word_runs(chunk: Chunk, words: pa.Array, part_bits: int) -> Iterator[np.ndar
     """For one preceding word, then two and so on: the hashed run of words and token of every token."""
     spelled = words.to_pylist()
     ends = np.cumsum([0, *(len(w) for w in spelled)])
-    here = range_hashes(np.frombuffer(b"".join(spelled), np.uint8), ends[:-1], ends[1:])[chunk.numbers]
-    run = here
+    here = range_hashes(np.frombuffer(b"".join(spelled), np.uint8), ends[:-1], ends[1:])
+    del spelled
+    run = here[chunk.numbers]
     for _ in range(WORDS_BACK):
-        run = mixed(_after(run, chunk.first, 1) * np.uint64(0x9E3779B97F4A7C15) + here)
+        run = _after(run, chunk.first, 1)
+        for at in range(0, len(run), TOKENS_AT_ONCE):  # in place, to save memory
+            some = slice(at, at + TOKENS_AT_ONCE)
+            run[some] = mixed(run[some] * np.uint64(0x9E3779B97F4A7C15) + here[chunk.numbers[some]])
         yield run >> np.uint64(64 - hash_bits_for(part_bits) - part_bits)
 
 
@@ -602,6 +606,7 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
         counts = [
             packed_numbers(counts_in_place(x, own.taught, part[a:b] & ((1 << part_bits) - 1), answers[a:b], part_bits)) for x, a, b in zip(runs, ends, ends[1:])
         ]
+        del runs, own, answers, answered
         raw = lambda name: pa.array([tokens.column(name).to_numpy().tobytes()], pa.binary())
         return pa.table({
             "docs": docs_, "sizes": sizes, "tokens": chunk.column("tokens"), "count": raw("count"), "score": raw("score"), "left_out": raw("left_out"),
@@ -633,13 +638,15 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
                     at = to
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum((found for *_, found in in_place(batches, None)), np.zeros((WORDS_BACK + 1, TRUST_GATES, GAINS)))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], names=["gains"])
-
-    gains = np.zeros((WORDS_BACK + 1, TRUST_GATES, GAINS))
-    for row in placed.mapInArrow(learn, "gains binary").toLocalIterator():
-        gains += np.frombuffer(row["gains"]).reshape(gains.shape)
-    trust = Trust(gains)
+        total = sum((found for *_, found in in_place(batches, None)), np.zeros((WORDS_BACK + 1, TRUST_GATES, GAINS))).ravel()
+        some = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(total[some])], names=["place", "tokens"])
+
+    # All tasks learn at the same time, and Spark adds up what they found: the driver gets one row for each gain.
+    gains = np.zeros((WORDS_BACK + 1) * TRUST_GATES * GAINS)
+    for row in placed.mapInArrow(learn, "place bigint, tokens double").groupBy("place").agg(F.sum("tokens").alias("tokens")).collect():
+        gains[row["place"]] = row["tokens"]
+    trust = Trust(gains.reshape(WORDS_BACK + 1, TRUST_GATES, GAINS))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for docs_, own, count, mixed_ in in_place(batches, trust):
