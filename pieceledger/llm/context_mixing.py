@@ -61,8 +61,10 @@ PRIOR = 0.1
 #: How strongly the first weights are held against the first steps.
 STIFFNESS = 1_000.0
 WORDS_AT_ONCE = 20_000
-#: Tokens of whole texts that are scored together, or a single longer text.
+#: Tokens of whole texts that lie in one row and teach together, or a single longer text.
 TOKENS_AT_ONCE = 500_000
+#: As many are scored together.
+SCORED_AT_ONCE = 100_000
 #: Preceding words in the longest context of whole tokens.
 WORDS_BACK = 2
 #: Letters or tokens whose contexts fill one part of a table of contexts, and bits of a context's hash within a part.
@@ -224,10 +226,11 @@ def spelled_tokens(batches: Iterator[pa.RecordBatch], spell: Spelling, part_bits
             letters = letters_of(words.to_pylist())
             answers = batch.column("answers")[i].values
             table, answers = answers.field("part").to_numpy() >> part_bits, answers.field("counts")
-            paths, starts = [], []
+            followed, starts = [], []
             for order, (keys, place) in enumerate(letter_keys(letters, spell, part_bits)):
                 others = np.concatenate([unpacked_numbers(answers[int(k)].as_py()) for k in np.flatnonzero(table == order)]).view(np.int64)
-                paths.append(others + paths_of(keys, np.bincount(place, counts[letters.token], len(keys)), spell))
+                path = others + paths_of(keys, np.bincount(place, counts[letters.token], len(keys)), spell)
+                followed.append((path[1:].astype(np.float32), (path[:-1] - path[1:]).astype(np.float32)))
                 length = _sizes(keys, spell)
                 starts.append((np.cumsum(length) - length)[place])
             for at in range(0, len(words), WORDS_AT_ONCE):
@@ -236,10 +239,10 @@ def spelled_tokens(batches: Iterator[pa.RecordBatch], spell: Spelling, part_bits
                 letter = np.repeat(np.arange(b - a), size)
                 depth = np.arange(len(letter)) - np.repeat(np.cumsum(size) - size, size)
                 value, same, other = (code[letter] >> (size[letter] - depth - 1)) & 1, [], []
-                for path, start in zip(paths, starts):
+                for (with_same, with_other), start in zip(followed, starts):
                     here = start[a:b][letter] + depth
-                    same.append(path[here + 1].astype(np.float32))
-                    other.append((path[here] - path[here + 1]).astype(np.float32))
+                    same.append(with_same.take(here))
+                    other.append(with_other.take(here))
                 yield words[at : at + WORDS_AT_ONCE], counts[at : at + WORDS_AT_ONCE], Bits(value, letters.token[a:b][letter] - at, depth, same, other)
 
 
@@ -312,6 +315,15 @@ def _chunk(numbers: bytes, sizes: np.ndarray, train: np.ndarray) -> Chunk:
     return Chunk(numbers, first, np.repeat(train, sizes), sizes)
 
 
+def whole_texts(sizes: np.ndarray, limit: int) -> Iterator[tuple[slice, slice]]:
+    """Places of some texts at a time with up to ``limit`` tokens, or of a single longer text, and the places of their tokens."""
+    bounds, at = np.append(0, np.cumsum(sizes)), 0
+    while at < len(sizes):
+        to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + limit, side="right")) - 1)
+        yield slice(at, to), slice(bounds[at], bounds[to])
+        at = to
+
+
 def _after(values: np.ndarray, first: np.ndarray, at_start: int) -> np.ndarray:
     """For every token the value of the one before it in its text."""
     out = np.roll(values, 1)
@@ -596,22 +608,28 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
     )
 
     def gather(chunk: pa.Table, found: pa.Table) -> pa.Table:
-        """Each different token's count and model scores, and for every token how often its runs were counted."""
+        """Some texts a row: each different token's count and model scores, and for every token how often its runs were counted."""
         tokens, answered = found.filter(found.column("runs").is_null()).sort_by("place"), found.filter(found.column("runs").is_valid()).sort_by("place")
         part, answers = answered.column("place").to_numpy(), answered.column("runs").to_pylist()
         ends = np.searchsorted(part >> part_bits, np.arange(WORDS_BACK + 1))
         sizes, docs_ = chunk.column("sizes").combine_chunks(), chunk.column("docs").combine_chunks()
         own = _chunk(chunk.column("tokens")[0].as_py(), sizes.flatten().to_numpy(), docs_.flatten().field("train").to_numpy(zero_copy_only=False))
         runs = word_runs(own, chunk.column("words").combine_chunks().flatten(), part_bits)
-        counts = [
-            packed_numbers(counts_in_place(x, own.taught, part[a:b] & ((1 << part_bits) - 1), answers[a:b], part_bits)) for x, a, b in zip(runs, ends, ends[1:])
-        ]
-        del runs, own, answers, answered
-        raw = lambda name: pa.array([tokens.column(name).to_numpy().tobytes()], pa.binary())
-        return pa.table({
-            "docs": docs_, "sizes": sizes, "tokens": chunk.column("tokens"), "count": raw("count"), "score": raw("score"), "left_out": raw("left_out"),
-            "runs": pa.array([counts], pa.list_(pa.binary())),
-        })
+        parts = list(whole_texts(own.sizes, TOKENS_AT_ONCE))
+        counts = []
+        for x, a, b in zip(runs, ends, ends[1:]):
+            found_ = counts_in_place(x, own.taught, part[a:b] & ((1 << part_bits) - 1), answers[a:b], part_bits)
+            counts.append([packed_numbers(found_[place]) for _, place in parts])
+        del runs, answers, answered
+        values, rows = [tokens.column(name).to_numpy() for name in ("count", "score", "left_out")], []
+        for k, (some, place) in enumerate(parts):
+            used = np.zeros(len(tokens), bool)
+            used[own.numbers[place]] = True
+            numbers = (np.cumsum(used, dtype=np.uint32) - np.uint32(1))[own.numbers[place]]
+            raw = [pa.array([x.tobytes()], pa.binary()) for x in (numbers, *(v[used] for v in values))]
+            lists = [pa.ListArray.from_arrays(pa.array([0, some.stop - some.start], pa.int32()), x.flatten()[some]) for x in (docs_, sizes)]
+            rows.append(pa.table([*lists, *raw, pa.array([[x[k] for x in counts]], pa.list_(pa.binary()))], names=["docs", "sizes", "tokens", "count", "score", "left_out", "runs"]))
+        return pa.concat_tables(rows)
 
     placed = stored(
         chunks.drop("taught").groupBy("chunk").cogroup(known.groupBy("in_chunk"))
@@ -628,14 +646,10 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
                 count = np.frombuffer(batch.column("count")[i].as_py(), np.int64)
                 model = np.frombuffer(batch.column("score" if trust else "left_out")[i].as_py(), np.float32).astype(np.float64)
                 runs = [unpacked_numbers(x.as_py()).view(np.int64) for x in batch.column("runs")[i].values]
-                bounds, at = np.append(0, np.cumsum(whole.sizes)), 0
-                while at < len(docs_):
-                    to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + TOKENS_AT_ONCE, side="right")) - 1)
-                    part = slice(bounds[at], bounds[to])
-                    own = Chunk(whole.numbers[part], whole.first[part], whole.taught[part], whole.sizes[at:to])
+                for some, part in whole_texts(whole.sizes, SCORED_AT_ONCE if trust else TOKENS_AT_ONCE):
+                    own = Chunk(whole.numbers[part], whole.first[part], whole.taught[part], whole.sizes[some])
                     counts = [count[own.numbers], *(x[part] for x in runs)]
-                    yield docs_.slice(at, to - at), own, count, mix_contexts(own, model[own.numbers], counts, n, texts, trust)
-                    at = to
+                    yield docs_[some], own, count, mix_contexts(own, model[own.numbers], counts, n, texts, trust)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum((found for *_, found in in_place(batches, None)), np.zeros((WORDS_BACK + 1, TRUST_GATES, GAINS))).ravel()
