@@ -32,6 +32,7 @@ from pieceledger.functions.epochs import epoch_argument
 from pieceledger.operators import clients, deals, filters, merge, reports
 from pieceledger.plans.import_job import LOOKUP_PARALLELISM, resolve_addresses
 from pieceledger.plans.table_writes import read_report, store_report_once
+from pieceledger.session import cached
 from pieceledger.sources import tables
 from pieceledger.sources.ranged_state import RangedState
 from pieceledger.sources.store import Store, committed, replace_partition
@@ -62,7 +63,7 @@ def all_duplicate_reports(state: DataFrame, as_of_epoch: int) -> DataFrame:
 def land_members(store: Store, members: DataFrame, snapshot_id: int) -> tuple[DataFrame, dict]:
     """Step 1: the snapshot's accepted members as stored typed rows, and how many were read and accepted."""
     counts = Observation()
-    classified = deals.classify_members(members.dropDuplicates(["snapshot_id", "seq"])).persist()
+    classified = cached(deals.classify_members(members.dropDuplicates(["snapshot_id", "seq"])))
     counted = classified.observe(counts, F.count(F.lit(1)).alias("read"), F.count_if(F.col("reject_reason").isNull()).alias("accepted"))
     rejected = counted.filter(F.col("reject_reason").isNotNull()).select("snapshot_id", "seq", "deal_key", "reject_reason")
     replace_partition(rejected, store.quarantine_path, "snapshot_id", snapshot_id)

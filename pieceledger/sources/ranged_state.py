@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from pieceledger.config import DEAL_COLUMNS, DEAL_SCHEMA, STATE_COLUMNS
 from pieceledger.operators.merge import upsert_deals
+from pieceledger.session import cached
 from pieceledger.sources.lookup_layout import lookup_key
 from pieceledger.sources.store import commit_next, committed, latest_committed, partitions, versions
 
@@ -126,7 +127,7 @@ class RangedState:
             return []
         before = self._read(list(now.folders.values())).select("deal_id", F.struct(*STATE_COLUMNS).alias("_before"))
         changed = incoming.join(before, "deal_id", "left").filter(~F.struct(*STATE_COLUMNS).eqNullSafe(F.col("_before")))
-        changed = changed.select(*DEAL_COLUMNS).persist()
+        changed = cached(changed.select(*DEAL_COLUMNS))
         ranges = self._ranges(changed)
         stored = self._read([now.folders[r] for r in ranges if r in now.folders])
         folders = now.folders | self._write(upsert_deals(stored, changed), stored.union(changed), ranges, files)

@@ -115,3 +115,16 @@ def test_the_place_of_a_row_reads_each_column_once(spark):
     """Comparing a text with many ranges must not convert it again for each."""
     rows = spark.createDataFrame([(f"piece{i}", f"client{i % 7}", f"provider{i % 5}") for i in range(50)], list(LOOKUP_COLUMNS))
     assert str(lookup_key(rows)).count("hex(") == len(LOOKUP_COLUMNS)
+
+
+def test_a_small_snapshot_is_landed_in_few_files(spark, data_root, tmp_path):
+    """However many partitions a shuffle may have."""
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "60")
+    try:
+        members = tables.read_table(spark, f"{data_root}/sf0.01", "market_snapshot").filter("snapshot_id = 1")
+        landed, counts = publish_job.land_members(Store(spark, str(tmp_path)), members, 1)
+        assert landed.count() == counts["accepted"] > 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(glob.glob(f"{tmp_path}/landed/snapshot_id=1/*.parquet")) <= spark.sparkContext.defaultParallelism
