@@ -35,6 +35,7 @@ from pieceledger.functions.epochs import epoch_argument
 from pieceledger.operators import clients, deals, filters, merge, reports
 from pieceledger.plans.client_addresses import append_to_mapping
 from pieceledger.plans.table_writes import store_report_once
+from pieceledger.session import cached
 from pieceledger.sources.snapshot_file import read_members
 from pieceledger.sources.store import Store, committed, partitions, replace_partition
 
@@ -61,7 +62,7 @@ def apply_snapshot(store: Store, members: DataFrame, snapshot_id: int) -> tuple[
     The members are counted while the rejected ones are written.  These replace the
     snapshot's quarantine partition, also when a corrected snapshot has none.
     """
-    classified = deals.classify_members(members).persist()
+    classified = cached(deals.classify_members(members))
     counts = Observation()
     counted = classified.observe(
         counts, F.count(F.lit(1)).alias("read"), F.count_if(F.col("reject_reason").isNull()).alias("accepted")
@@ -93,7 +94,7 @@ def resolve_addresses(
     """
     folder = store.lookup_path(run)
     if not committed(store.spark, f"{folder}/requests"):
-        wanted = clients.clients_to_resolve(stored, members, store.read_mapping()).persist()
+        wanted = cached(clients.clients_to_resolve(stored, members, store.read_mapping()))
         steps = -(-wanted.count() // (parallelism * LOOKUPS_PER_CALLER))
         queue = wanted if attach is None else attach(wanted)
         queue = queue.withColumn("step", F.pmod(F.xxhash64("client"), F.lit(max(1, steps))))

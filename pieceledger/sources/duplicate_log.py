@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pieceledger.config import SUM_TYPE
 from pieceledger.operators.filters import active_deals
 from pieceledger.operators.reports import exact_sum
+from pieceledger.session import cached
 from pieceledger.sources.store import committed, partitions
 
 PARTY = ["piece_cid", "client", "provider"]
@@ -119,7 +120,7 @@ class DuplicateLog:
         touched = partitions(self.spark, f"{self.root}/counts/change={step}", "part")
         pieces = changed.select("piece_cid").distinct()
         counts = self._read("counts", _COUNTS, step).filter(F.col("part").isin(touched)).join(pieces, "piece_cid", "semi")
-        counts = _added_up(counts).persist()
+        counts = cached(_added_up(counts))
         rows = pieces.join(piece_rows(counts), "piece_cid", "left").fillna(0)
         rows.write.mode("overwrite").parquet(f"{self.root}/pieces/change={step}")
 

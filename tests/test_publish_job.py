@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import contextlib
 import glob
+import json
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -117,14 +118,20 @@ def test_the_place_of_a_row_reads_each_column_once(spark):
     assert str(lookup_key(rows)).count("hex(") == len(LOOKUP_COLUMNS)
 
 
-def test_a_small_snapshot_is_landed_in_few_files(spark, data_root, tmp_path):
+def test_a_small_snapshot_is_landed_in_few_files(spark, tmp_path):
     """However many partitions a shuffle may have."""
+    # Made-up members: every third one has no proposal.
+    proposal = {"PieceCID": {"/": "piece"}, "PieceSize": 8, "VerifiedDeal": True, "Client": "c", "Provider": "p", "Label": "", "StartEpoch": 1, "EndEpoch": 2,
+                "StoragePricePerEpoch": "0", "ProviderCollateral": "0", "ClientCollateral": "0"}
+    state = {"SectorStartEpoch": 1, "LastUpdatedEpoch": 1, "SlashEpoch": -1}
+    rows = [(1, i, str(i), json.dumps({"State": state} | ({"Proposal": proposal} if i % 3 else {}))) for i in range(600)]
+    members = spark.createDataFrame(rows, "snapshot_id bigint, seq bigint, deal_key string, body string")
     before = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "60")
     try:
-        members = tables.read_table(spark, f"{data_root}/sf0.01", "market_snapshot").filter("snapshot_id = 1")
         landed, counts = publish_job.land_members(Store(spark, str(tmp_path)), members, 1)
-        assert landed.count() == counts["accepted"] > 0
+        assert landed.count() == counts["accepted"] == 400
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
-    assert len(glob.glob(f"{tmp_path}/landed/snapshot_id=1/*.parquet")) <= spark.sparkContext.defaultParallelism
+    for table in ("landed", "quarantine"):
+        assert len(glob.glob(f"{tmp_path}/{table}/snapshot_id=1/*.parquet")) <= spark.sparkContext.defaultParallelism
