@@ -22,8 +22,10 @@ last token, and is learned from the training texts, each token being left out of
 the counts that predict it.  Last comes how often the text itself has used the
 token so far; that part's weight grows with its success.
 
-Texts are kept as chunks of token numbers; every chunk fetches the scores of its
-own tokens, so a word that stands in every text is one row per chunk.
+Texts are kept as chunks of token numbers.  The different tokens of every chunk are
+dealt out by hash too: each part of the vocabulary adds up their counts and later
+answers every chunk with the scores of its own tokens.  Spark moves a few packed rows
+for each chunk and part, never one for each word.
 
 A null text counts as empty: its only token is the end.
 """
@@ -32,6 +34,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +52,8 @@ from pieceledger.session import scratch_folder
 CHUNK_BYTES = 12_000_000
 #: Letters of different tokens that are spelled together.
 BLOCK_LETTERS = 1_000_000
+#: Letters of all chunks' different tokens that fill one part of the vocabulary.
+PART_LETTERS = 4_000_000
 #: Letters of context of each predictor but the last, which sees the word so far.
 CONTEXT_LETTERS = (1, 3, 5)
 ORDERS = len(CONTEXT_LETTERS) + 1
@@ -76,8 +81,8 @@ TRUST_GATES = 32
 #: Steps of the logarithm of how much likelier a context makes a token; the first is for tokens it has never seen.
 GAINS = 80
 
-#: A word ends with a space; the end of a text is the token "\n" alone.
-WORD_END, TEXT_END = 32, b"\n"
+#: A word ends with a space; the end of a text is the token "\n" alone.  So every token of joined ones ends with its only white space.
+WORD_END, TEXT_END = b" \n"
 
 
 class Spelling(NamedTuple):
@@ -114,10 +119,20 @@ class Letters(NamedTuple):
     contexts: list[np.ndarray]
 
 
-def letters_of(words: list[bytes]) -> Letters:
-    sizes = np.array([len(w) + (w != TEXT_END) for w in words], np.int64)
-    value = np.frombuffer(b"".join(w if w == TEXT_END else w + b" " for w in words), np.uint8)
-    token = np.repeat(np.arange(len(words)), sizes)
+def token_ends(value: np.ndarray) -> np.ndarray:
+    """Where each of the joined tokens ends."""
+    return np.flatnonzero((value == WORD_END) | (value == TEXT_END)) + 1
+
+
+def token_hashes(value: np.ndarray) -> np.ndarray:
+    ends = token_ends(value)
+    return range_hashes(value, np.append(0, ends[:-1]), ends)
+
+
+def letters_of(value: np.ndarray) -> Letters:
+    """The letters of joined tokens."""
+    sizes = np.diff(token_ends(value), prepend=0)
+    token = np.repeat(np.arange(len(sizes)), sizes)
     place = np.arange(len(value)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     contexts, h = [], np.zeros(len(value), np.uint64)
     for back in range(1, CONTEXT_LETTERS[-1] + 1):
@@ -209,41 +224,54 @@ def _answer_letters(spell: Spelling):
 
 
 class Bits(NamedTuple):
-    """All bits that spell some tokens: their values, tokens, places in the letter's code, and how often each predictor's context had the same bit and the other one."""
+    """All bits that spell some tokens: their values, tokens, places in the letter's code, and each predictor's logit of the right value (0: unknown context)."""
 
     value: np.ndarray
     token: np.ndarray
     depth: np.ndarray
-    same: list[np.ndarray]
-    other: list[np.ndarray]
+    logits: list[list[np.ndarray]]
+
+
+def _logits(path: np.ndarray, leave_out: bool) -> np.ndarray:
+    """For each step of the paths the logit of going on; ``leave_out`` takes one occurrence of the token itself out of the counts."""
+    same, other = path[1:].astype(np.float32), np.maximum(path[:-1] - path[1:], 0).astype(np.float32)
+    if leave_out:
+        same = np.maximum(same - 1, 0)
+    logit = np.log((same + PRIOR) / (other + PRIOR))
+    logit[(logit == 0) & (same > 0)] = 1e-30  # the context is known, and knows nothing
+    return logit
 
 
-def spelled_tokens(batches: Iterator[pa.RecordBatch], spell: Spelling, part_bits: int) -> Iterator[tuple[pa.Array, np.ndarray, Bits]]:
-    """Some tokens at a time, with their counts and bits."""
+def spelled_tokens(batches: Iterator[pa.RecordBatch], spell: Spelling, part_bits: int, leave_out: tuple[bool, ...]) -> Iterator[tuple[int, np.ndarray, Bits]]:
+    """Some tokens at a time: their block, counts and bits, with logits for each of ``leave_out``."""
+    first_bit = np.cumsum(spell.size) - spell.size
+    depth_of = np.arange(int(spell.size.sum())) - np.repeat(first_bit, spell.size)
+    value_of = ((np.repeat(spell.code, spell.size) >> (np.repeat(spell.size, spell.size) - depth_of - 1)) & 1).astype(np.uint8)
+    depth_of = np.minimum(depth_of, DEPTHS - 1).astype(np.uint8)
     for batch in batches:
         for i in range(len(batch)):
-            words, counts = batch.column("words")[i].values, batch.column("counts")[i].values.to_numpy()
-            letters = letters_of(words.to_pylist())
+            block, counts = batch.column("chunk")[i].as_py(), unpacked_numbers(batch.column("counts")[i].as_py()).view(np.int64)
+            letters = letters_of(np.frombuffer(batch.column("words")[i].as_py(), np.uint8))
             answers = batch.column("answers")[i].values
             table, answers = answers.field("part").to_numpy() >> part_bits, answers.field("counts")
-            followed, starts = [], []
+            logits, starts = [], []
             for order, (keys, place) in enumerate(letter_keys(letters, spell, part_bits)):
                 others = np.concatenate([unpacked_numbers(answers[int(k)].as_py()) for k in np.flatnonzero(table == order)]).view(np.int64)
                 path = others + paths_of(keys, np.bincount(place, counts[letters.token], len(keys)), spell)
-                followed.append((path[1:].astype(np.float32), (path[:-1] - path[1:]).astype(np.float32)))
+                logits.append([_logits(path, x) for x in leave_out])
                 length = _sizes(keys, spell)
                 starts.append((np.cumsum(length) - length)[place])
-            for at in range(0, len(words), WORDS_AT_ONCE):
+            for at in range(0, len(counts), WORDS_AT_ONCE):
                 a, b = np.searchsorted(letters.token, [at, at + WORDS_AT_ONCE])
-                size, code = spell.size[letters.value[a:b]], spell.code[letters.value[a:b]]
-                letter = np.repeat(np.arange(b - a), size)
-                depth = np.arange(len(letter)) - np.repeat(np.cumsum(size) - size, size)
-                value, same, other = (code[letter] >> (size[letter] - depth - 1)) & 1, [], []
-                for (with_same, with_other), start in zip(followed, starts):
-                    here = start[a:b][letter] + depth
-                    same.append(with_same.take(here))
-                    other.append(with_other.take(here))
-                yield words[at : at + WORDS_AT_ONCE], counts[at : at + WORDS_AT_ONCE], Bits(value, letters.token[a:b][letter] - at, depth, same, other)
+                size = spell.size[letters.value[a:b]]
+                before, bits = np.cumsum(size) - size, np.arange(int(size.sum()))
+                step = np.repeat(first_bit[letters.value[a:b]] - before, size) + bits
+                found = [[] for _ in leave_out]
+                for known, start in zip(logits, starts):
+                    here = np.repeat(start[a:b] - before, size) + bits
+                    for x, logit in zip(found, known):
+                        x.append(logit.take(here))
+                yield block, counts[at : at + WORDS_AT_ONCE], Bits(value_of.take(step), np.repeat(letters.token[a:b] - at, size), depth_of.take(step), found)
 
 
 class Mixer:
@@ -255,47 +283,39 @@ class Mixer:
         self.curve = np.zeros((GATES, ORDERS, ORDERS)) + np.eye(ORDERS) * STIFFNESS
         self.followed = np.zeros((GATES, LEVELS, 2))
 
-    def _inputs(self, bits: Bits, leave_out: bool) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        """Logits of the predictors, the gate, and the mixed logit; ``leave_out`` takes one occurrence of the token itself out of the counts."""
-        logits, known = [], np.zeros(len(bits.value), np.int64)
-        sign = (2 * bits.value - 1).astype(np.float32)
-        for same, other in zip(bits.same, bits.other):
-            if leave_out:
-                same = np.maximum(same - 1, 0)
-            known += same + other > 0
-            logits.append(sign * np.log((same + PRIOR) / (other + PRIOR)))
-        gate = known * DEPTHS + np.minimum(bits.depth, DEPTHS - 1)
-        logit = sum(self.weights[:, k].astype(np.float32)[gate] * x for k, x in enumerate(logits))
-        return logits, gate, np.clip(logit, -20, 20)
-
-    @staticmethod
-    def _level(logit: np.ndarray) -> np.ndarray:
-        return np.clip(np.rint(logit * 2) + LEVELS // 2, 0, LEVELS - 1).astype(np.int64)
+    def _inputs(self, bits: Bits, logits: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The gate, the mixed logit of the right value, and the place in the refinement, which goes by the logit of a 1."""
+        known = sum((x != 0).view(np.uint8) for x in logits)
+        gate = (known * np.uint8(DEPTHS) + bits.depth).astype(np.int64)
+        logit = np.clip(sum(self.weights[:, k].astype(np.float32).take(gate) * x for k, x in enumerate(logits)), -20, 20)
+        level = np.clip(np.rint(logit * 2), -(LEVELS // 2), LEVELS // 2) * (bits.value * np.float32(2) - 1)
+        return gate, logit, (gate * LEVELS + level.astype(np.int64) + LEVELS // 2) * 2 + bits.value
 
     def learn(self, bits: Bits, counts: np.ndarray) -> None:
         """One online Newton step over these tokens, weighted by their counts; steps grow smaller as more is seen."""
-        weight = counts.astype(np.float32)[bits.token]
-        x, gate, logit = self._inputs(bits, leave_out=True)
+        (x,), weight = bits.logits, counts.astype(np.float32).take(bits.token)
+        gate, logit, place = self._inputs(bits, x)
         p = 1 / (1 + np.exp(-logit))
-        error, spread = weight * (bits.value - p), weight * p * (1 - p)
+        error = weight * (1 - p)
+        spread = error * p
         slope = np.stack([np.bincount(gate, error * a, GATES) for a in x], axis=1)
         for i in range(ORDERS):
+            scaled = spread * x[i]
             for k in range(i + 1):
-                self.curve[:, i, k] += np.bincount(gate, spread * x[i] * x[k], GATES)
+                self.curve[:, i, k] += np.bincount(gate, scaled * x[k], GATES)
                 self.curve[:, k, i] = self.curve[:, i, k]
         self.weights += np.linalg.solve(self.curve, slope[:, :, None])[:, :, 0]
-        place = (gate * LEVELS + self._level(logit)) * 2 + bits.value
         self.followed += np.bincount(place, weight, GATES * LEVELS * 2).reshape(self.followed.shape)
 
     def score(self, bits: Bits, tokens: int) -> list[np.ndarray]:
-        """log10 of each token's probability, and the same as if the token had been counted once less."""
+        """For each kind of logits log10 of each token's probability."""
         found = []
-        table = ((self.followed[:, :, 1] + 0.5) / (self.followed.sum(axis=2) + 1)).astype(np.float32)
-        for leave_out in (False, True):
-            _, gate, logit = self._inputs(bits, leave_out)
-            p = (3 / (1 + np.exp(-logit)) + table[gate, self._level(logit)]) / 4
-            right = np.log10(np.maximum(np.where(bits.value == 1, p, 1 - p), 1e-12))
-            found.append(np.bincount(bits.token, right, tokens))
+        ones = (self.followed[:, :, 1] + 0.5) / (self.followed.sum(axis=2) + 1)
+        table = np.stack([1 - ones, ones], axis=2).astype(np.float32).ravel()
+        for logits in bits.logits:
+            _, logit, place = self._inputs(bits, logits)
+            p = (3 / (1 + np.exp(-logit)) + table.take(place)) / 4
+            found.append(np.bincount(bits.token, np.log10(np.maximum(p, 1e-12)), tokens))
         return found
 
 
@@ -331,12 +351,8 @@ def _after(values: np.ndarray, first: np.ndarray, at_start: int) -> np.ndarray:
     return out
 
 
-def word_runs(chunk: Chunk, words: pa.Array, part_bits: int) -> Iterator[np.ndarray]:
-    """For one preceding word, then two and so on: the hashed run of words and token of every token."""
-    spelled = words.to_pylist()
-    ends = np.cumsum([0, *(len(w) for w in spelled)])
-    here = range_hashes(np.frombuffer(b"".join(spelled), np.uint8), ends[:-1], ends[1:])
-    del spelled
+def word_runs(chunk: Chunk, here: np.ndarray, part_bits: int) -> Iterator[np.ndarray]:
+    """For one preceding word, then two and so on: the hashed run of words and token of every token; ``here`` are the hashes of the different tokens."""
     run = here[chunk.numbers]
     for _ in range(WORDS_BACK):
         run = _after(run, chunk.first, 1)
@@ -365,7 +381,8 @@ def _send_runs(part_bits: int):
             for i in range(len(batch)):
                 train = batch.column("docs")[i].values.field("train").to_numpy(zero_copy_only=False)
                 chunk = _chunk(batch.column("tokens")[i].as_py(), batch.column("sizes")[i].values.to_numpy(), train)
-                for back, runs in enumerate(word_runs(chunk, batch.column("words")[i].values, part_bits)):
+                hashes = token_hashes(np.frombuffer(batch.column("words")[i].as_py(), np.uint8))
+                for back, runs in enumerate(word_runs(chunk, hashes, part_bits)):
                     runs = runs << np.uint64(1) | chunk.taught  # sorted together, which needs less memory than an order of both
                     runs.sort()
                     taught, runs = (runs & np.uint64(1)).astype(np.uint8), runs >> np.uint64(1)
@@ -454,6 +471,18 @@ def adapt_to_texts(tokens: np.ndarray, sizes: np.ndarray, model: np.ndarray) ->
     return _mixed_log(model, repeated, weight)
 
 
+def _tokens(value: np.ndarray) -> pa.Array:
+    """Joined tokens one by one."""
+    ends = np.append(0, token_ends(value)).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(value)])
+
+
+def _joined(tokens: pa.Array) -> bytes:
+    """The letters of all tokens of an array, one after the other."""
+    ends = np.frombuffer(tokens.buffers()[1], np.int32)[tokens.offset : tokens.offset + len(tokens) + 1]
+    return tokens.buffers()[2][int(ends[0]) : int(ends[-1])].to_pybytes()
+
+
 def _number_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Chunks of texts as numbers of their different tokens, frequent ones first, with each token's count in training texts."""
     chunk, held, size = TaskContext.get().partitionId() << 33, [], 0
@@ -469,8 +498,9 @@ def _number_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         tokens = np.concatenate([rank[place[at + h[5]]] for at, h in zip(starts, held)])
         ids, sizes = pa.concat_arrays([h[0] for h in held]), np.concatenate([h[6] for h in held])
         row = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+        packed = pa.array([packed_numbers(taught[order])], pa.binary())
         return pa.RecordBatch.from_arrays(
-            [pa.array([chunk]), row(ids), row(pa.array(sizes)), pa.array([tokens.tobytes()], pa.binary()), row(words.take(pa.array(order))), row(pa.array(taught[order]))],
+            [pa.array([chunk]), row(ids), row(pa.array(sizes)), pa.array([tokens.tobytes()], pa.binary()), pa.array([_joined(words.take(pa.array(order)))], pa.binary()), packed],
             names=["chunk", "docs", "sizes", "tokens", "words", "taught"],
         )
 
@@ -482,15 +512,16 @@ def _number_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         low = NON_SPACE[text.data]
         low[low == 255] = 0
         start, length = words.start[first], (words.end - words.start)[first]
+        length += 1  # with the space at its end
         ends = np.cumsum(length)
-        letters = low[np.arange(int(length.sum())) + np.repeat(start - ends + length, length)]
-        spelled = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(np.concatenate([[0], ends]).astype(np.int32)), pa.py_buffer(letters)])
+        letters = np.append(low, np.uint8(WORD_END))[np.arange(int(length.sum())) + np.repeat(start - ends + length, length)]
+        letters[ends - 1] = WORD_END
         train = part.column("train").to_numpy(zero_copy_only=False).astype(np.float64)
         uses, taught = np.bincount(place, minlength=len(first)), np.bincount(place, np.repeat(train, per_text), len(first))
         # The end of a text is one more token, numbered behind the words.
         place = np.insert(place, words.first[1:], len(first))
         held.append((
-            part.column("doc"), np.append(hashes, np.uint64(0)), pa.concat_arrays([spelled, pa.array([TEXT_END], pa.binary())]),
+            part.column("doc"), np.append(hashes, np.uint64(0)), _tokens(np.append(letters, np.uint8(TEXT_END))),
             np.append(uses, len(part)), np.append(taught, train.sum()), place, per_text + 1,
         ))
         size += len(text.data)
@@ -501,63 +532,90 @@ def _number_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield flush()
 
 
-def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The vocabulary in blocks of tokens that are spelled together."""
-    block, held, size = TaskContext.get().partitionId() << 33, [], 0
-
-    def flush() -> pa.RecordBatch:
-        rows = pa.Table.from_batches(held).combine_chunks()
-        row = lambda name: pa.ListArray.from_arrays(pa.array([0, len(rows)], pa.int32()), rows.column(name).combine_chunks())
-        return pa.RecordBatch.from_arrays([pa.array([block]), row("word"), row("count"), pa.array([size])], names=["chunk", "words", "counts", "letters"])
-
-    for batch in batches:
-        if len(batch):
-            held.append(batch)
-            size += pc.sum(pc.binary_length(batch.column("word"))).as_py() + len(batch)
-        if size >= BLOCK_LETTERS:
-            yield flush()
-            block, held, size = block + 1, [], 0
-    if held:
-        yield flush()
+def _by_part(hashes: np.ndarray, part_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The part of the vocabulary that each token belongs to, and the order in which a chunk's tokens are dealt out to them."""
+    part = (hashes >> np.uint64(64 - part_bits)).astype(np.int64) if part_bits else np.zeros(len(hashes), np.int64)
+    return part, np.argsort(part, kind="stable")
 
 
-def score_vocabulary(blocks: DataFrame, folder: str) -> DataFrame:
-    """word, count, score (log10 of its probability as it is spelled) and left_out (the same, had it been counted once less).
-
-    ``blocks`` are those of ``_in_blocks``; a count of 0 teaches nothing.  ``folder`` keeps
-    the counts of their contexts, which the result reads.  What the
-    driver gathers has a fixed size: the counts of all letters, and the weights
-    and refinement of each task.
-    """
-    def count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(256)
+def _deal_tokens(part_bits: int):
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every chunk's different tokens and how often its training texts have them, for each part of the vocabulary."""
         for batch in batches:
-            for words, counts in zip(batch.column("words"), batch.column("counts")):
-                found = letters_of(words.as_py())
-                total += np.bincount(found.value, counts.values.to_numpy()[found.token], 256)
-        yield pa.RecordBatch.from_arrays([pa.array([total.tolist()])], names=["seen"])
-
-    seen = blocks.select("words", "counts").mapInArrow(count_letters, "seen array<double>").agg(*(F.sum(F.get("seen", F.lit(i))) for i in range(256))).first()
-    spell = spelling(np.array([x or 0 for x in seen]))
-    part_bits = part_bits_for(blocks.agg(F.sum("letters")).first()[0] or 0)
+            for chunk, words, taught in zip(*(batch.column(x) for x in ("chunk", "words", "taught"))):
+                value = np.frombuffer(words.as_py(), np.uint8)
+                part, order = _by_part(token_hashes(value), part_bits)
+                dealt, taught, part = _tokens(value).take(pa.array(order)), unpacked_numbers(taught.as_py())[order], part[order]
+                cuts = np.flatnonzero(np.diff(part)) + 1
+                rows = [(int(part[a]), chunk.as_py(), _joined(dealt[a:b]), packed_numbers(taught[a:b])) for a, b in zip([0, *cuts], [*cuts, len(part)])]
+                yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), _DEALT)], names=["part", "chunk", "words", "taught"])
+
+    return deal
+
+
+_DEALT = [pa.int64(), pa.int64(), pa.binary(), pa.binary()]
+
+
+def _add_up_tokens(table: pa.Table) -> pa.Table:
+    """One part of the vocabulary: its tokens in blocks that are spelled together, and where each chunk's tokens stand in it."""
+    value = np.frombuffer(b"".join(table.column("words").to_pylist()), np.uint8)
+    own = [unpacked_numbers(x.as_py()) for x in table.column("taught")]
+    _, first, place = np.unique(token_hashes(value), return_index=True, return_inverse=True)
+    counts = np.bincount(place, np.concatenate(own), len(first)).astype(np.int64)
+    words, part = _tokens(value).take(pa.array(first)), table.column("part")[0].as_py()
+    rows = [{"chunk": c.as_py(), "places": packed_numbers(x)} for c, x in zip(table.column("chunk"), np.split(place, np.cumsum([len(x) for x in own])[:-1]))]
+    for k, (some, _) in enumerate(whole_texts(pc.binary_length(words).to_numpy(), BLOCK_LETTERS)):
+        words_ = _joined(words[some])
+        letters = np.frombuffer(words_, np.uint8)
+        weight = np.repeat(counts[some], np.diff(token_ends(letters), prepend=0))
+        rows.append({
+            "chunk": (part << 32) + k, "words": words_, "counts": packed_numbers(counts[some]), "letters": len(letters),
+            "known": int(np.count_nonzero(counts[some])), "seen": np.bincount(letters, weight, 256).tolist(),
+        })
+    kinds = {"chunk": pa.int64(), "places": pa.binary(), "words": pa.binary(), "counts": pa.binary(), "letters": pa.int64(), "known": pa.int64(), "seen": pa.list_(pa.float64())}
+    return pa.Table.from_pylist([{"part": part, **row} for row in rows], pa.schema({"part": pa.int64(), **kinds}))
+
+
+_VOCABULARY = "part bigint, chunk bigint, places binary, words binary, counts binary, letters bigint, known bigint, seen array<double>"
+
+
+def _answer_tokens(table: pa.Table) -> pa.Table:
+    """Answer every chunk with the counts and scores of the tokens it sent to one part of the vocabulary."""
+    asked, blocks = table.filter(table.column("places").is_valid()), table.filter(table.column("places").is_null()).sort_by("chunk")
+    counts = np.concatenate([unpacked_numbers(x.as_py()) for x in blocks.column("counts")])
+    scores = [np.frombuffer(b"".join(blocks.column(name).to_pylist()), np.float32) for name in ("score", "left_out")]
+    places = [unpacked_numbers(x.as_py()).view(np.int64) for x in asked.column("places")]
+    found = [pa.array([packed_numbers(counts[x]) for x in places], pa.binary()), *(pa.array([s[x].tobytes() for x in places], pa.binary()) for s in scores)]
+    return pa.table([asked.column("chunk"), asked.column("part"), *found], names=["chunk", "part", "count", "score", "left_out"])
+
+
+def score_vocabulary(blocks: DataFrame, seen: np.ndarray, size: int, folder: str) -> DataFrame:
+    """For every block its counts, and for its tokens score (log10 of the probability as it is spelled) and left_out (the same, had it been counted once less).
+
+    ``blocks`` are those of ``_add_up_tokens``, with ``size`` letters in all; a count of 0
+    teaches nothing.  ``seen`` has the counts of all letters.  ``folder`` keeps the
+    counts of their contexts, which the result reads.  What the driver gathers has a
+    fixed size: the weights and refinement of each task.
+    """
+    spell, part_bits = spelling(seen), part_bits_for(size)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every block's different contexts and letters, and how often the training texts have them."""
         for batch in batches:
             for chunk, words, counts in zip(*(batch.column(x) for x in ("chunk", "words", "counts"))):
-                letters = letters_of(words.as_py())
-                weight = counts.values.to_numpy()[letters.token]
+                letters = letters_of(np.frombuffer(words.as_py(), np.uint8))
+                weight = unpacked_numbers(counts.as_py())[letters.token]
                 for order, (keys, place) in enumerate(letter_keys(letters, spell, part_bits)):
                     yield _deal(order, chunk.as_py(), keys, np.bincount(place, weight, len(keys)), part_bits, hash_bits_for(part_bits) + 8)
 
     sent = blocks.select("chunk", "words", "counts").mapInArrow(send, "part bigint, chunk bigint, keys binary, counts binary")
     answers = sent.groupBy("part").applyInArrow(_answer_letters(spell), "part bigint, chunk bigint, counts binary")
     by_block = answers.groupBy("chunk").agg(F.array_sort(F.collect_list(F.struct("part", "counts"))).alias("answers"))
-    spelled = stored(blocks.select("chunk", "words", "counts").join(by_block, "chunk"), "spelled-vocabulary", folder)
+    spelled = stored(blocks.select("part", "chunk", "words", "counts").join(by_block, "chunk"), "spelled-vocabulary", folder)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, total = Mixer(), 0
-        for _, counts, bits in spelled_tokens(batches, spell, part_bits):
+        for _, counts, bits in spelled_tokens(batches, spell, part_bits, (True,)):
             own.learn(bits, counts)
             total += int(counts.sum())
         if total:
@@ -570,11 +628,15 @@ def score_vocabulary(blocks: DataFrame, folder: str) -> DataFrame:
         mixer.followed = np.sum([np.frombuffer(r["followed"]) for r in learned], axis=0).reshape(GATES, LEVELS, 2)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for words, counts, bits in spelled_tokens(batches, spell, part_bits):
-            found = [pa.array(x.astype(np.float32)) for x in mixer.score(bits, len(words))]
-            yield pa.RecordBatch.from_arrays([words, pa.array(counts), *found], names=["word", "count", "score", "left_out"])
+        for block, some in groupby(spelled_tokens(batches, spell, part_bits, (False, True)), lambda found: found[0]):
+            counts, scores = [], []
+            for _, count, bits in some:
+                counts.append(count)
+                scores.append(mixer.score(bits, len(count)))
+            packed = [packed_numbers(np.concatenate(counts)), *(np.concatenate(x).astype(np.float32).tobytes() for x in zip(*scores))]
+            yield pa.RecordBatch.from_arrays([pa.array([block >> 32]), pa.array([block]), *(pa.array([x], pa.binary()) for x in packed)], names=["part", "chunk", "counts", "score", "left_out"])
 
-    return spelled.mapInArrow(score, "word binary, count bigint, score float, left_out float")
+    return spelled.mapInArrow(score, "part bigint, chunk bigint, counts binary, score binary, left_out binary")
 
 
 def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -588,42 +650,49 @@ def score_texts(docs: DataFrame, trains: str, id_column: str = "doc_id", text_co
     source = docs.select(doc.alias("doc"), F.coalesce(F.col(trains), F.lit(False)).alias("train"), F.col(text_column).alias("text"))
     kind = source.schema["doc"].dataType.simpleString()
     size = docs.agg(F.sum(F.octet_length(text_column))).first()[0] or 0
-    numbered = source.mapInArrow(_number_tokens, f"chunk bigint, docs array<{kind}>, sizes array<bigint>, tokens binary, words array<binary>, taught array<bigint>")
+    numbered = source.mapInArrow(_number_tokens, f"chunk bigint, docs array<{kind}>, sizes array<bigint>, tokens binary, words binary, taught binary")
     chunks = stored_by(numbered, "chunk", size // CHUNK_BYTES + 1, "token-chunks")
-    uses = chunks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("taught").alias("taught"))))
-    vocabulary = uses.groupBy("word").agg(F.sum("taught").alias("count"))
-    blocks = stored(vocabulary.mapInArrow(_in_blocks, "chunk bigint, words array<binary>, counts array<bigint>, letters bigint"), "vocabulary")
-    totals = blocks.select(F.inline(F.arrays_zip(F.col("words").alias("word"), F.col("counts").alias("count")))).agg(F.sum("count").alias("n"), F.count_if(F.col("count") > 0).alias("v"), F.sum(F.when(F.col("word") == F.lit(TEXT_END), F.col("count"))).alias("texts")).first()
-    n, v, texts = totals["n"] or 0, totals["v"], totals["texts"] or 0
-    spelled = scratch_folder(docs.sparkSession, "spelled-vocabulary")
-    words = chunks.select(F.col("chunk").alias("in_chunk"), F.posexplode("words").alias("place", "word"))
-    fetched = stored(words.join(score_vocabulary(blocks, spelled), "word").drop("word"), "token-scores")
+    word_bits = ((chunks.agg(F.sum(F.length("words"))).first()[0] or 0) // PART_LETTERS).bit_length()
+    dealt = chunks.select("chunk", "words", "taught").mapInArrow(_deal_tokens(word_bits), "part bigint, chunk bigint, words binary, taught binary")
+    vocabulary = stored(dealt.groupBy("part").applyInArrow(_add_up_tokens, _VOCABULARY), "vocabulary")
+    blocks, asked = vocabulary.filter("places IS NULL"), vocabulary.filter("places IS NOT NULL")
+    totals = blocks.agg(F.sum("known"), F.sum("letters"), *(F.sum(F.get("seen", F.lit(i))) for i in range(256))).first()
+    v, letters, *seen = (x or 0 for x in totals)
+    texts = int(seen[TEXT_END])
+    n = texts + int(seen[WORD_END])
+    spelled, none = scratch_folder(docs.sparkSession, "spelled-vocabulary"), F.lit(None).cast("binary")
+    scored = score_vocabulary(blocks, np.array(seen), letters, spelled)
+    both = asked.select("part", "chunk", "places", none.alias("counts"), none.alias("score"), none.alias("left_out")).unionAll(scored.select("part", "chunk", none, "counts", "score", "left_out"))
+    fetched = stored(both.groupBy("part").applyInArrow(_answer_tokens, "chunk bigint, part bigint, count binary, score binary, left_out binary"), "token-scores")
     remove(docs.sparkSession, spelled)
     part_bits = part_bits_for((chunks.agg(F.sum(F.length("tokens"))).first()[0] or 0) // 4)
     runs = chunks.select("chunk", "docs", "sizes", "tokens", "words").mapInArrow(_send_runs(part_bits), "part bigint, chunk bigint, keys binary, counts binary")
     answers = stored(runs.groupBy("part").applyInArrow(_answer_runs, "part bigint, chunk bigint, counts binary"), "run-counts")
-    none = lambda kind: F.lit(None).cast(kind)
-    known = fetched.select("in_chunk", "place", "count", "score", "left_out", none("binary").alias("runs")).unionAll(
-        answers.select("chunk", "part", none("bigint"), none("float"), none("float"), "counts")
-    )
+    known = fetched.withColumn("runs", none).unionAll(answers.select("chunk", "part", none, none, none, "counts")).withColumnRenamed("chunk", "in_chunk")
 
     def gather(chunk: pa.Table, found: pa.Table) -> pa.Table:
         """Some texts a row: each different token's count and model scores, and for every token how often its runs were counted."""
-        tokens, answered = found.filter(found.column("runs").is_null()).sort_by("place"), found.filter(found.column("runs").is_valid()).sort_by("place")
-        part, answers = answered.column("place").to_numpy(), answered.column("runs").to_pylist()
+        tokens, answered = found.filter(found.column("runs").is_null()).sort_by("part"), found.filter(found.column("runs").is_valid()).sort_by("part")
+        part, answers = answered.column("part").to_numpy(), answered.column("runs").to_pylist()
         ends = np.searchsorted(part >> part_bits, np.arange(WORDS_BACK + 1))
         sizes, docs_ = chunk.column("sizes").combine_chunks(), chunk.column("docs").combine_chunks()
         own = _chunk(chunk.column("tokens")[0].as_py(), sizes.flatten().to_numpy(), docs_.flatten().field("train").to_numpy(zero_copy_only=False))
-        runs = word_runs(own, chunk.column("words").combine_chunks().flatten(), part_bits)
+        hashes = token_hashes(np.frombuffer(chunk.column("words")[0].as_py(), np.uint8))
+        runs = word_runs(own, hashes, part_bits)
         parts = list(whole_texts(own.sizes, TOKENS_AT_ONCE))
         counts = []
         for x, a, b in zip(runs, ends, ends[1:]):
             found_ = counts_in_place(x, own.taught, part[a:b] & ((1 << part_bits) - 1), answers[a:b], part_bits)
             counts.append([packed_numbers(found_[place]) for _, place in parts])
         del runs, answers, answered
-        values, rows = [tokens.column(name).to_numpy() for name in ("count", "score", "left_out")], []
+        _, order = _by_part(hashes, word_bits)
+        values, rows = [np.concatenate([unpacked_numbers(x.as_py()).view(np.int64) for x in tokens.column("count")])], []
+        values += [np.frombuffer(b"".join(tokens.column(name).to_pylist()), np.float32) for name in ("score", "left_out")]
+        back = np.empty(len(order), np.int64)
+        back[order] = np.arange(len(order))
+        values = [x[back] for x in values]
         for k, (some, place) in enumerate(parts):
-            used = np.zeros(len(tokens), bool)
+            used = np.zeros(len(hashes), bool)
             used[own.numbers[place]] = True
             numbers = (np.cumsum(used, dtype=np.uint32) - np.uint32(1))[own.numbers[place]]
             raw = [pa.array([x.tobytes()], pa.binary()) for x in (numbers, *(v[used] for v in values))]
